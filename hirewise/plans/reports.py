@@ -97,13 +97,12 @@ def department_hire_counts(
     """Hires of one year per existing department, with the mean over hiring departments.
 
     Only department ids that match a department row count; jobs are not checked.
-    ``mean_hired`` averages ``total_hired`` over the returned rows. The mean is a
-    window over the whole (small, one row per department) result.
+    ``mean_hired`` averages ``total_hired`` over the returned rows; it is a
+    scalar subquery over the per-department counts, not a single-task window.
     """
     counts = _department_counts(hires, departments, year, [])
-    return counts.withColumn(
-        "mean_hired", F.avg("total_hired").over(Window.partitionBy())
-    ).select("id", "department", "total_hired", "mean_hired")
+    mean = counts.select(F.avg("total_hired")).scalar()
+    return counts.select("id", "department", "total_hired", mean.alias("mean_hired"))
 
 
 def _department_counts(hires, departments, year, extra_keys):
@@ -125,10 +124,9 @@ def departments_above_mean(
     sees one row per department. Ordered by total_hired descending, then id.
     """
     counts = _department_counts(hires, departments, year, [])
-    mean = F.avg("total_hired").over(Window.partitionBy())
+    mean = counts.select(F.avg("total_hired")).scalar()
     return (
-        counts.withColumn("mean_hired", mean)
-        .where(F.col("total_hired") > F.col("mean_hired"))
+        counts.where(F.col("total_hired") > mean)
         .select("id", "department", "total_hired")
         .orderBy(F.desc("total_hired"), "id")
     )
@@ -137,9 +135,9 @@ def departments_above_mean(
 def departments_above_mean_all_years(hires: DataFrame, departments: DataFrame) -> DataFrame:
     """For every UTC year, the departments above that year's mean over hiring departments."""
     counts = _department_counts(hires, departments, None, ["year"])
-    mean = F.avg("total_hired").over(Window.partitionBy("year"))
+    means = counts.groupBy("year").agg(F.avg("total_hired").alias("mean_hired"))
     return (
-        counts.withColumn("mean_hired", mean)
+        counts.join(means, "year")
         .where(F.col("total_hired") > F.col("mean_hired"))
         .select(F.col("year").cast("int").alias("year"), "id", "department", "total_hired")
         .orderBy("year", F.desc("total_hired"), "id")
