@@ -93,7 +93,11 @@ def folder_manifest(files: DataFrame, root: str) -> DataFrame:
 
 
 def read_folder_lines(
-    spark: SparkSession, root: str, manifest: DataFrame, line_sep: str | None = None
+    spark: SparkSession,
+    root: str,
+    manifest: DataFrame,
+    line_sep: str | None = None,
+    paths: list[str] | None = None,
 ) -> DataFrame:
     """Every line of every file under the landing root, with its 1-based line number.
 
@@ -110,12 +114,13 @@ def read_folder_lines(
     file.
 
     Returns file_id, line_no, ``raw`` bytes, ``valid_utf8``, ``text`` and the
-    manifest columns. Zero-byte files have no lines.
+    manifest columns. Zero-byte files have no lines. ``paths`` limits the scan
+    to the given files under the root.
     """
     reader = spark.read.format("text").option("recursiveFileLookup", "true")
     if line_sep is not None:
         reader = reader.option("lineSep", line_sep)
-    scanned = reader.load(root).select(
+    scanned = (reader.load(paths) if paths else reader.load(root)).select(
         F.col("value").cast("binary").alias("content"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
