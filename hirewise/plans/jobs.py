@@ -218,3 +218,8 @@ def ignored_dimension_updates(spark: SparkSession, d: str) -> DataFrame:
 def duplicate_landing_files(spark: SparkSession, d: str) -> DataFrame:
     files, lines = read_landing_feed(spark, d)
     return feed_checks.duplicate_landing_files(files, lines)
+
+
+def hires_by_quarter_legacy_dates(spark: SparkSession, d: str, year: int = 2021) -> DataFrame:
+    h, dep, j = _hdj(spark, d)
+    return reports.hires_by_quarter_legacy_dates(h, dep, j, year)

@@ -255,3 +255,30 @@ def departments_above_mean_from_store(spark: SparkSession, store_dir: str, year:
     """The above-mean report over the store in ``store_dir``."""
     h, d, _ = _store(spark, store_dir)
     return departments_above_mean(h, d, year)
+
+
+def hires_by_quarter_legacy_dates(
+    hires: DataFrame, departments: DataFrame, jobs: DataFrame, year: int = 2021
+) -> DataFrame:
+    """The quarterly report with the original store's lenient date reading.
+
+    See :mod:`hirewise.functions.legacy_dates`. Department and job rules are
+    those of :func:`hires_by_quarter`; hires whose text quarter falls outside
+    1-4 still make their (department, job) row appear, with zero counts.
+    """
+    from hirewise.functions.legacy_dates import legacy_quarter, legacy_year
+
+    h = hires.select(
+        "department_id",
+        "job_id",
+        legacy_year(F.col("datetime")).alias("year"),
+        legacy_quarter(F.col("datetime")).alias("quarter"),
+    ).where(F.col("year") == F.lit(year))
+    d = departments.select(F.col("id").alias("department_id"), "department")
+    j = jobs.select(F.col("id").alias("job_id"), "job")
+    joined = h.join(j, "job_id", "inner").join(d, "department_id", "left")
+    return (
+        joined.groupBy("department", "job")
+        .agg(*[F.count_if(F.col("quarter") == q).alias(f"Q{q}") for q in QUARTERS])
+        .orderBy(F.col("department").asc_nulls_first(), F.col("job").asc_nulls_first())
+    )
