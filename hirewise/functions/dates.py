@@ -18,7 +18,9 @@ HIRE_TIME_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(?::(\d{2})(?:\.(\d+))?)?(Z|[+-]\d{2}:\d{2})?)?$"
 )
 
-_CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
+# Strict parse format: optional time, seconds and fraction; the zone is always present.
+_PARSE_FORMAT = "yyyy-MM-dd[['T'][' ']HH:mm[:ss[.SSSSSSSSS]]]XXX"
+_ZONE_AT_END = r"(?:Z|[+-]\d{2}:\d{2})$"
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -35,28 +37,17 @@ def hire_time_matches(text: Column | str) -> Column:
 def hire_timestamp(text: Column | str) -> Column:
     """The instant a hire-time text names, or NULL when it is not a valid hire time.
 
-    The text is rewritten to one canonical form with an explicit zone and parsed
-    with a strict formatter, which rejects impossible dates such as February 30,
-    month 13 or hour 24.
+    The shape is checked with one regular expression; the text, given an
+    explicit ``Z`` when it has no zone, is then parsed with a strict formatter
+    that rejects impossible dates such as February 30, month 13 or hour 24.
+    Fractions beyond nanoseconds are cut to nine digits before parsing.
     """
     t = _col(text)
-    date = F.regexp_extract(t, HIRE_TIME_PATTERN, 1)
-    hm = F.regexp_extract(t, HIRE_TIME_PATTERN, 2)
-    sec = F.regexp_extract(t, HIRE_TIME_PATTERN, 3)
-    frac = F.regexp_extract(t, HIRE_TIME_PATTERN, 4)
-    zone = F.regexp_extract(t, HIRE_TIME_PATTERN, 5)
-    canonical = F.concat(
-        date,
-        F.lit("T"),
-        F.when(hm == "", F.lit("00:00")).otherwise(hm),
-        F.lit(":"),
-        F.when(sec == "", F.lit("00")).otherwise(sec),
-        F.when(frac == "", F.lit("")).otherwise(F.concat(F.lit("."), F.substring(frac, 1, 9))),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
-    )
-    return F.when(
-        hire_time_matches(t), F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT))
-    )
+    zoned = F.when(t.rlike(_ZONE_AT_END), t).otherwise(F.concat(t, F.lit("Z")))
+    trimmed = F.when(
+        zoned.rlike(r"\.\d{10}"), F.regexp_replace(zoned, r"(\.\d{9})\d+", "$1")
+    ).otherwise(zoned)
+    return F.when(hire_time_matches(t), F.try_to_timestamp(trimmed, F.lit(_PARSE_FORMAT)))
 
 
 def utc_year(ts: Column | str) -> Column:

@@ -178,14 +178,16 @@ def shared_dimension_names(dimension: DataFrame, dimension_name: str, name_colum
     )
 
 
-def column_distinct_estimates(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL values per column (HyperLogLog++), in one pass.
+def column_distinct_estimates(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL values per column, in one pass.
 
-    With the default relative standard deviation of 1% the estimate stays well
-    inside 5% of the exact count.
+    Uses mergeable HyperLogLog sketches (``hll_sketch_agg``): each task builds
+    a fixed-size sketch per column and only the sketches are shuffled. With
+    2^14 buckets the relative standard error is about 0.8%, so estimates stay
+    well inside 5% of the exact count.
     """
     est = df.agg(
-        *[F.approx_count_distinct(c, rsd).alias(c) for c in df.columns]
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).alias(c) for c in df.columns]
     )
     rows = [
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("distinct_estimate"))
