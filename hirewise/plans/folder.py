@@ -23,7 +23,7 @@ between files, not the number of drops.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirewise.functions.csv_records import line_effect, parse_record
@@ -34,45 +34,104 @@ from hirewise.sources.landing import read_folder_lines, target_table
 from hirewise.sources.tables import TABLES, read_table
 
 
+def _compose(has_const, value, parity) -> Column:
+    """Apply a composed line effect to a start state: constant, or start XOR parity."""
+    return lambda start: F.when(has_const, value).otherwise(start != parity)
+
+
 def quoted_records(lines: DataFrame) -> DataFrame:
     """Records of valid UTF-8 files under standard CSV quoting.
 
-    ``lines`` are LF-split lines (file_id, line_no, text, valid_utf8). Returns
-    file_id, line_no (the record's first line) and fields; blank records are
-    dropped. The record state is computed with running windows per file.
+    ``lines`` are LF-split lines (file_id, split, line_no, text, valid_utf8).
+    Returns file_id, line_no (the record's first line) and fields; blank
+    records are dropped.
+
+    Whether a line starts a record depends on the quote state left by all
+    lines before it. Each line's effect on the state is constant, identity or
+    negation, and effects compose: the composition is the last constant,
+    flipped by the parity of negations since. Running windows compose the
+    effects inside each file split (bounded by the split size); a small table
+    with one row per split carries the state, and the start line of a record
+    that is still open, across split boundaries. No window holds a whole file.
     """
     bad_files = lines.where(~F.col("valid_utf8")).select("file_id").distinct()
-    good = lines.join(bad_files, "file_id", "left_anti").select("file_id", "line_no", "text")
+    good = lines.join(bad_files, "file_id", "left_anti").select("file_id", "split", "line_no", "text")
     from_out, from_in = line_effect(F.col("text"))
-    w = Window.partitionBy("file_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    is_const = from_out == from_in
-    is_neg = from_out & ~from_in
+    in_split = Window.partitionBy("file_id", "split").orderBy("line_no")
+    upto = in_split.rowsBetween(Window.unboundedPreceding, 0)
     s = good.select(
-        "file_id",
-        "line_no",
-        "text",
-        is_const.alias("is_const"),
+        "file_id", "split", "line_no", "text",
+        (from_out == from_in).alias("is_const"),
         from_out.alias("const_value"),
-        F.sum(is_neg.cast("int")).over(w).alias("negs"),
+        (from_out & ~from_in).cast("int").alias("neg"),
     )
-    s = s.withColumn(
+    s = s.withColumn("negs", F.sum("neg").over(upto)).withColumn(
         "last_const",
-        F.last(F.when(F.col("is_const"), F.struct("const_value", "negs")), ignorenulls=True).over(w),
-    )
-    base = F.coalesce(F.col("last_const.const_value"), F.lit(False))
-    flips = (F.col("negs") - F.coalesce(F.col("last_const.negs"), F.lit(0))) % 2 == 1
-    s = s.withColumn("inside_after", base != flips)
-    order = Window.partitionBy("file_id").orderBy("line_no")
-    s = s.withColumn("starts", ~F.coalesce(F.lag("inside_after").over(order), F.lit(False)))
-    s = s.withColumn("record", F.sum(F.col("starts").cast("long")).over(w))
-    records = s.groupBy("file_id", "record").agg(
-        F.min("line_no").alias("line_no"),
+        F.last(F.when(F.col("is_const"), F.struct("const_value", "negs")), ignorenulls=True).over(upto),
+    )
+    # Effect of the split's lines up to this one: constant c, or start XOR p.
+    s = s.select(
+        "*",
+        F.col("last_const").isNotNull().alias("g_const"),
+        ((F.col("last_const.const_value")) != ((F.col("negs") - F.col("last_const.negs")) % 2 == 1)).alias("g_value"),
+        (F.col("negs") % 2 == 1).alias("g_parity"),
+    )
+    # One row per split: the effect of all its lines.
+    last_in_split = Window.partitionBy("file_id", "split").orderBy(F.desc("line_no"))
+    per_split = (
+        s.withColumn("_r", F.row_number().over(last_in_split))
+        .where(F.col("_r") == 1)
+        .select("file_id", "split", "g_const", "g_value", "g_parity")
+    )
+    across = Window.partitionBy("file_id").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    per_split = per_split.select(
+        "file_id", "split",
+        F.sum(F.col("g_parity").cast("int")).over(across).alias("negs_before"),
+        F.last(
+            F.when(F.col("g_const"), F.struct(
+                F.col("g_value").alias("v"),
+                F.sum(F.col("g_parity").cast("int")).over(
+                    Window.partitionBy("file_id").orderBy("split").rowsBetween(Window.unboundedPreceding, 0)
+                ).alias("n"),
+            )),
+            ignorenulls=True,
+        ).over(across).alias("const_before"),
+    )
+    # State entering each split: the last constant split's value flipped by
+    # the parity of the identity/negation splits after it (outside at file start).
+    start = (
+        F.coalesce(F.col("const_before.v"), F.lit(False))
+        != ((F.coalesce(F.col("negs_before"), F.lit(0)) - F.coalesce(F.col("const_before.n"), F.lit(0))) % 2 == 1)
+    )
+    per_split = per_split.select("file_id", "split", start.alias("split_start"))
+    s = s.join(per_split, ["file_id", "split"])
+    after = _compose(F.col("g_const"), F.col("g_value"), F.col("g_parity"))(F.col("split_start"))
+    s = s.withColumn("inside_after", after)
+    s = s.withColumn(
+        "starts", ~F.coalesce(F.lag("inside_after").over(in_split), F.col("split_start"))
+    )
+    # Record start line: the last start at or before the line, looking into
+    # earlier splits when the split opens inside a record.
+    s = s.withColumn("start_in_split", F.max(F.when(F.col("starts"), F.col("line_no"))).over(upto))
+    split_last_start = s.groupBy("file_id", "split").agg(
+        F.max(F.when(F.col("starts"), F.col("line_no"))).alias("last_start")
+    )
+    carried = split_last_start.select(
+        "file_id", "split",
+        F.max("last_start").over(across).alias("carried_start"),
+    )
+    s = s.join(carried, ["file_id", "split"]).withColumn(
+        "record_line", F.coalesce("start_in_split", "carried_start")
+    )
+    records = s.groupBy("file_id", "record_line").agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))), lambda x: x["text"]),
             "\n",
         ).alias("text"),
     )
-    parsed = records.select("file_id", "line_no", parse_record("text").alias("fields"))
+    parsed = records.select(
+        "file_id", F.col("record_line").alias("line_no"), parse_record("text").alias("fields")
+    )
     return parsed.where(F.size("fields") > 0)
 
 

@@ -113,8 +113,9 @@ def read_folder_lines(
     per split) gives each split its starting line. No window ever holds a whole
     file.
 
-    Returns file_id, line_no, ``raw`` bytes, ``valid_utf8``, ``text`` and the
-    manifest columns. Zero-byte files have no lines. ``paths`` limits the scan
+    Returns file_id, split (the start offset of the file split holding the
+    line), line_no, ``raw`` bytes, ``valid_utf8``, ``text`` and the manifest
+    columns. Zero-byte files have no lines. ``paths`` limits the scan
     to the given files under the root.
     """
     reader = spark.read.format("text").option("recursiveFileLookup", "true")
@@ -137,6 +138,7 @@ def read_folder_lines(
     )
     numbered = scanned.join(offsets, ["path", "block"]).select(
         "path",
+        F.col("block").alias("split"),
         (F.col("start") + F.col("mono") - F.col("mono0") + F.lit(1)).alias("line_no"),
         "content",
     )
