@@ -34,21 +34,33 @@ ENDS_INSIDE_FROM_INSIDE = (
 
 
 def line_effect(text: Column) -> tuple[Column, Column]:
-    """(ends inside when starting outside, ends inside when starting inside)."""
-    return text.rlike(ENDS_INSIDE_FROM_OUTSIDE), text.rlike(ENDS_INSIDE_FROM_INSIDE)
+    """(ends inside when starting outside, ends inside when starting inside).
+
+    A line without a double quote leaves the state as it is, so the regular
+    expressions only run on lines that hold one.
+    """
+    has_quote = text.contains('"')
+    from_out = F.when(has_quote, text.rlike(ENDS_INSIDE_FROM_OUTSIDE)).otherwise(F.lit(False))
+    from_in = F.when(has_quote, text.rlike(ENDS_INSIDE_FROM_INSIDE)).otherwise(F.lit(True))
+    return from_out, from_in
 
 
 def _make_parser():
     # Built inside a function so the worker receives the code itself and
     # needs nothing but the standard library and pandas.
+    # A carriage return inside a record is data here, not a line end; the
+    # parser is given a stand-in character for it and the fields get it back.
+    stand_in = "\ue000"
+
     def parse(records: pd.Series) -> pd.Series:
         out = []
         for r in records:
             if r is None:
                 out.append(None)
                 continue
-            rows = list(csv.reader([r]))
-            out.append(rows[0] if rows else [])
+            rows = list(csv.reader([r.replace("\r", stand_in)]))
+            fields = rows[0] if rows else []
+            out.append([f.replace(stand_in, "\r") for f in fields])
         return pd.Series(out)
 
     return F.pandas_udf(parse, T.ArrayType(T.StringType()))

@@ -23,6 +23,8 @@ between files, not the number of drops.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ from hirewise.plans.load_log import run_load
 from hirewise.sources.landing import read_folder_lines, target_table
 from hirewise.sources.tables import TABLES, read_table
 
+_log = logging.getLogger(__name__)
+
 
 def _compose(has_const, value, parity) -> Column:
     """Apply a composed line effect to a start state: constant, or start XOR parity."""
@@ -57,6 +61,16 @@ def quoted_records(lines: DataFrame) -> DataFrame:
     bad_files = lines.where(~F.col("valid_utf8")).select("file_id").distinct()
     good = lines.join(bad_files, "file_id", "left_anti").select("file_id", "split", "line_no", "text")
     from_out, from_in = line_effect(F.col("text"))
+    good = good.withColumn("from_out", from_out).withColumn("from_in", from_in)
+    # Only a line that can end inside quotes when it starts outside can make a
+    # record span lines. Files without such a line take each line as one
+    # record; only the others go through the state composition below.
+    spanning = good.groupBy("file_id").agg(F.bool_or("from_out").alias("_s")).where(F.col("_s"))
+    simple = good.join(spanning, "file_id", "left_anti").select(
+        "file_id", F.col("line_no").alias("record_line"), "text"
+    )
+    good = good.join(spanning.select("file_id"), "file_id", "left_semi")
+    from_out, from_in = F.col("from_out"), F.col("from_in")
     in_split = Window.partitionBy("file_id", "split").orderBy("line_no")
     upto = in_split.rowsBetween(Window.unboundedPreceding, 0)
     s = good.select(
@@ -77,11 +91,10 @@ def quoted_records(lines: DataFrame) -> DataFrame:
         (F.col("negs") % 2 == 1).alias("g_parity"),
     )
     # One row per split: the effect of all its lines.
-    last_in_split = Window.partitionBy("file_id", "split").orderBy(F.desc("line_no"))
     per_split = (
-        s.withColumn("_r", F.row_number().over(last_in_split))
-        .where(F.col("_r") == 1)
-        .select("file_id", "split", "g_const", "g_value", "g_parity")
+        s.groupBy("file_id", "split")
+        .agg(F.max_by(F.struct("g_const", "g_value", "g_parity"), "line_no").alias("g"))
+        .select("file_id", "split", "g.*")
     )
     across = Window.partitionBy("file_id").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     per_split = per_split.select(
@@ -128,11 +141,17 @@ def quoted_records(lines: DataFrame) -> DataFrame:
             F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))), lambda x: x["text"]),
             "\n",
         ).alias("text"),
+    ).unionByName(simple)
+    # Records without a quote split at every comma on the JVM; only quoted
+    # records go through the Python CSV parser.
+    quoted = F.col("text").contains('"')
+    plain = records.where(~quoted & (F.col("text") != "")).select(
+        "file_id", F.col("record_line").alias("line_no"), F.split("text", ",", -1).alias("fields")
     )
-    parsed = records.select(
+    parsed = records.where(quoted).select(
         "file_id", F.col("record_line").alias("line_no"), parse_record("text").alias("fields")
     )
-    return parsed.where(F.size("fields") > 0)
+    return plain.unionByName(parsed.where(F.size("fields") > 0))
 
 
 def plan_folder_load(
@@ -221,29 +240,42 @@ def plan_folder_load(
     return new_rows, status
 
 
+_NO_CUT = 1 << 62
+
+
 def _settle(spark: SparkSession, files: DataFrame, cand: DataFrame) -> DataFrame:
-    """The true cut of every file (NULL: no bad record), settled in waves."""
-    settled = spark.createDataFrame([], "file_id bigint, cut bigint")
-    files = files.checkpoint(eager=True)
-    while True:
-        open_files = files.join(settled, "file_id", "left_anti")
-        if open_files.isEmpty():
-            return settled
-        loaders = (
-            cand.join(settled, "file_id")
-            .where(F.col("cut").isNull() | (F.col("line_no") < F.col("cut")))
-            .groupBy("table", "id")
-            .agg(F.min("ford").alias("first_loader"))
+    """The true cut of every file (NULL: no bad record), settled in waves.
+
+    Each file keeps two bounds on its cut: every candidate before ``lo`` is
+    certainly loaded, every line from ``hi`` on certainly is not. A candidate
+    in between conflicts for certain when an earlier file certainly loads its
+    id, and is unknown while an earlier file still holds that id between its
+    own bounds. ``hi`` only falls and ``lo`` only rises; a file is settled
+    when they meet. The earliest open file always settles, and certainly
+    loaded prefixes settle later files before their own files are done.
+    """
+    bounds = files.select(
+        "file_id",
+        F.lit(0).cast("bigint").alias("lo"),
+        F.coalesce(F.col("local_cut"), F.lit(_NO_CUT)).cast("bigint").alias("hi"),
+    ).checkpoint(eager=True)
+    waves = 0
+    while not bounds.where(F.col("lo") < F.col("hi")).isEmpty():
+        waves += 1
+        c = cand.join(F.broadcast(bounds), "file_id")
+        zone_rows = (F.col("line_no") >= F.col("lo")) & (F.col("line_no") < F.col("hi"))
+        loaders = c.where(F.col("line_no") < F.col("lo")).groupBy("table", "id").agg(
+            F.min("ford").alias("first_loader")
         )
-        open_cand = cand.join(open_files.select("file_id"), "file_id", "left_semi")
-        holders = open_cand.groupBy("table", "id").agg(F.min("ford").alias("first_open"))
+        holders = c.where(zone_rows).groupBy("table", "id").agg(F.min("ford").alias("first_holder"))
         probe = (
-            open_cand.join(loaders, ["table", "id"], "left")
+            c.where(zone_rows)
+            .join(loaders, ["table", "id"], "left")
             .join(holders, ["table", "id"], "left")
             .withColumn("certain", F.coalesce(F.col("first_loader") < F.col("ford"), F.lit(False)))
             .withColumn(
                 "unknown",
-                ~F.col("certain") & F.coalesce(F.col("first_open") < F.col("ford"), F.lit(False)),
+                ~F.col("certain") & F.coalesce(F.col("first_holder") < F.col("ford"), F.lit(False)),
             )
             .groupBy("file_id")
             .agg(
@@ -251,16 +283,16 @@ def _settle(spark: SparkSession, files: DataFrame, cand: DataFrame) -> DataFrame
                 F.min(F.when(F.col("unknown"), F.col("line_no"))).alias("u"),
             )
         )
-        step = open_files.join(probe, "file_id", "left").withColumn(
-            "cut",
-            F.when(F.col("p").isNull(), F.col("local_cut"))
-            .when(F.col("local_cut").isNull(), F.col("p"))
-            .otherwise(F.least("p", "local_cut")),
-        )
-        done = step.where(
-            F.col("u").isNull() | (F.col("cut").isNotNull() & (F.col("u") > F.col("cut")))
-        ).select("file_id", "cut")
-        settled = settled.unionByName(done).checkpoint(eager=True)
+        nb = bounds.join(probe, "file_id", "left")
+        hi = F.least(F.col("hi"), F.coalesce(F.col("p"), F.lit(_NO_CUT)))
+        lo = F.when(
+            F.col("lo") >= F.col("hi"), F.col("lo")
+        ).otherwise(F.least(F.coalesce(F.col("u"), F.lit(_NO_CUT)), hi))
+        bounds = nb.select("file_id", lo.alias("lo"), hi.alias("hi")).checkpoint(eager=True)
+    _log.info("folder load settled in %d waves", waves)
+    return bounds.select(
+        "file_id", F.when(F.col("hi") < F.lit(_NO_CUT), F.col("hi")).alias("cut")
+    )
 
 
 def folder_load(
@@ -278,8 +310,10 @@ def folder_load(
     """
 
     def plan(pending: DataFrame):
-        lines = read_folder_lines(spark, landing_root, manifest, line_sep="\n", paths=paths).join(
-            pending.select("file_id"), "file_id", "left_semi"
+        lines = (
+            read_folder_lines(spark, landing_root, manifest, line_sep="\n", paths=paths)
+            .join(pending.select("file_id"), "file_id", "left_semi")
+            .checkpoint(eager=True)
         )
         bad_utf8 = lines.where(~F.col("valid_utf8")).select("file_id").distinct()
         records = quoted_records(lines).checkpoint(eager=True)
