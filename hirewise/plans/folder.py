@@ -302,14 +302,22 @@ def folder_load(
     store_dir: str,
     log_dir: str,
     paths: list[str] | None = None,
+    prepared: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Load every drop under the landing root into the store; returns all file statuses.
 
     Rerunning after a stop continues from the durable log and gives the same
-    tables as one uninterrupted run.
+    tables as one uninterrupted run. ``prepared`` may pass in the already
+    assembled ``(records, bad_utf8_files)`` of the landing folder.
     """
 
     def plan(pending: DataFrame):
+        if prepared is not None:
+            records, bad_utf8 = prepared
+            keep = pending.select("file_id")
+            records = records.join(keep, "file_id", "left_semi")
+            bad_utf8 = bad_utf8.join(keep, "file_id", "left_semi")
+            return plan_folder_load(spark, records, bad_utf8, pending, store_dir)
         lines = (
             read_folder_lines(spark, landing_root, manifest, line_sep="\n", paths=paths)
             .join(pending.select("file_id"), "file_id", "left_semi")
@@ -326,3 +334,10 @@ def quoted_csv_source(spark: SparkSession, landing_root: str, manifest: DataFram
     """Records of every landing file under standard CSV quoting (file_id, line_no, fields)."""
     lines = read_folder_lines(spark, landing_root, manifest, line_sep="\n")
     return quoted_records(lines)
+
+
+def assemble_folder(spark: SparkSession, landing_root: str, manifest: DataFrame):
+    """Quoted records of the landing folder and the files with invalid UTF-8, checkpointed."""
+    lines = read_folder_lines(spark, landing_root, manifest, line_sep="\n").checkpoint(eager=True)
+    bad_utf8 = lines.where(~F.col("valid_utf8")).select("file_id").distinct()
+    return quoted_records(lines).checkpoint(eager=True), bad_utf8

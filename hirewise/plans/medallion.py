@@ -20,9 +20,9 @@ from hirewise.functions.dates import with_hire_time
 from hirewise.operators.quality import impute_hires
 from hirewise.operators.store import assert_store_keys
 from hirewise.plans import reports
-from hirewise.plans.folder import folder_load, quoted_records
+from hirewise.plans.folder import assemble_folder, folder_load
 from hirewise.plans.jobs import write_silver_hires
-from hirewise.sources.landing import read_folder_lines, target_table
+from hirewise.sources.landing import target_table
 from hirewise.sources.tables import read_table
 
 
@@ -41,11 +41,14 @@ def build(
     routed = manifest.select("file_id", "file_name", target_table("file_name").alias("table")).where(
         F.col("table").isNotNull()
     )
-    lines = read_folder_lines(spark, landing_root, manifest, line_sep="\n")
-    bronze = quoted_records(lines).join(routed, "file_id")
+    records, bad_utf8 = assemble_folder(spark, landing_root, manifest)
+    bronze = records.join(routed, "file_id")
     bronze.write.mode("overwrite").parquet(os.path.join(lake_dir, "bronze", "records.parquet"))
 
-    folder_load(spark, landing_root, manifest, store_dir, os.path.join(lake_dir, "_load_log"))
+    folder_load(
+        spark, landing_root, manifest, store_dir, os.path.join(lake_dir, "_load_log"),
+        prepared=(records, bad_utf8),
+    )
     assert_store_keys(spark, store_dir)
     hires = read_table(spark, store_dir, "hired_employees")
     write_silver_hires(
