@@ -201,8 +201,10 @@ def plan_folder_load(
     loaded = cand.join(settled, "file_id").where(
         F.col("cut").isNull() | (F.col("line_no") < F.col("cut"))
     ).select("file_id", "line_no")
-    full = records.join(loaded, ["file_id", "line_no"], "left_semi").join(
-        m.select("file_id", "table"), "file_id"
+    full = (
+        records.join(loaded, ["file_id", "line_no"], "left_semi")
+        .join(m.select("file_id", "table"), "file_id")
+        .checkpoint(eager=True)
     )
     new_rows = {}
     for t in ("departments", "jobs"):
@@ -264,14 +266,13 @@ def _settle(spark: SparkSession, files: DataFrame, cand: DataFrame) -> DataFrame
         waves += 1
         c = cand.join(F.broadcast(bounds), "file_id")
         zone_rows = (F.col("line_no") >= F.col("lo")) & (F.col("line_no") < F.col("hi"))
-        loaders = c.where(F.col("line_no") < F.col("lo")).groupBy("table", "id").agg(
-            F.min("ford").alias("first_loader")
+        per_id = c.groupBy("table", "id").agg(
+            F.min(F.when(F.col("line_no") < F.col("lo"), F.col("ford"))).alias("first_loader"),
+            F.min(F.when(zone_rows, F.col("ford"))).alias("first_holder"),
         )
-        holders = c.where(zone_rows).groupBy("table", "id").agg(F.min("ford").alias("first_holder"))
         probe = (
             c.where(zone_rows)
-            .join(loaders, ["table", "id"], "left")
-            .join(holders, ["table", "id"], "left")
+            .join(per_id, ["table", "id"], "left")
             .withColumn("certain", F.coalesce(F.col("first_loader") < F.col("ford"), F.lit(False)))
             .withColumn(
                 "unknown",
