@@ -97,12 +97,11 @@ def department_hire_counts(
     """Hires of one year per existing department, with the mean over hiring departments.
 
     Only department ids that match a department row count; jobs are not checked.
-    ``mean_hired`` averages ``total_hired`` over the returned rows; it is a
-    scalar subquery over the per-department counts, not a single-task window.
+    ``mean_hired`` averages ``total_hired`` over the returned rows.
     """
-    counts = _department_counts(hires, departments, year, [])
-    mean = counts.select(F.avg("total_hired")).scalar()
-    return counts.select("id", "department", "total_hired", mean.alias("mean_hired"))
+    return _counts_with_mean(hires, departments, year).select(
+        "id", "department", "total_hired", "mean_hired"
+    )
 
 
 def _department_counts(hires, departments, year, extra_keys):
@@ -114,6 +113,17 @@ def _department_counts(hires, departments, year, extra_keys):
     )
 
 
+def _counts_with_mean(hires, departments, year):
+    """Per (year, department) counts with the year's mean over hiring departments.
+
+    The hires are scanned once: the mean is a window over the aggregated
+    counts, partitioned by year, so each window partition holds at most one row
+    per department (bounded by the dimension table), never hire rows.
+    """
+    counts = _department_counts(hires, departments, year, ["year"])
+    return counts.withColumn("mean_hired", F.avg("total_hired").over(Window.partitionBy("year")))
+
+
 def departments_above_mean(
     hires: DataFrame, departments: DataFrame, year: int = 2021
 ) -> DataFrame:
@@ -123,10 +133,9 @@ def departments_above_mean(
     is strict. Hires are counted per department id before the join, so the join
     sees one row per department. Ordered by total_hired descending, then id.
     """
-    counts = _department_counts(hires, departments, year, [])
-    mean = counts.select(F.avg("total_hired")).scalar()
     return (
-        counts.where(F.col("total_hired") > mean)
+        _counts_with_mean(hires, departments, year)
+        .where(F.col("total_hired") > F.col("mean_hired"))
         .select("id", "department", "total_hired")
         .orderBy(F.desc("total_hired"), "id")
     )
@@ -134,10 +143,8 @@ def departments_above_mean(
 
 def departments_above_mean_all_years(hires: DataFrame, departments: DataFrame) -> DataFrame:
     """For every UTC year, the departments above that year's mean over hiring departments."""
-    counts = _department_counts(hires, departments, None, ["year"])
-    means = counts.groupBy("year").agg(F.avg("total_hired").alias("mean_hired"))
     return (
-        counts.join(means, "year")
+        _counts_with_mean(hires, departments, None)
         .where(F.col("total_hired") > F.col("mean_hired"))
         .select(F.col("year").cast("int").alias("year"), "id", "department", "total_hired")
         .orderBy("year", F.desc("total_hired"), "id")
