@@ -178,3 +178,23 @@ def duplicate_landing_files(files: DataFrame, lines: DataFrame) -> DataFrame:
         .where(F.col("file_id") != F.col("first_file_id"))
         .select("file_id", "first_file_id")
     )
+
+
+def landing_drop_summary(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per drop: files, files routed to a table, zero-byte files, lines and arrival window.
+
+    Lines are counted per file first (one row per file), then rolled up per
+    drop, so a file holding a large share of the lines is reduced in parallel.
+    """
+    from hirewise.sources.landing import target_table
+
+    per_file = lines.groupBy("file_id").agg(F.count("*").alias("n_lines"))
+    f = files.join(per_file, "file_id", "left")
+    return f.groupBy("drop_id", "drop_name").agg(
+        F.count("*").alias("files"),
+        F.count_if(target_table("file_name").isNotNull()).alias("routed_files"),
+        F.count_if(F.col("n_lines").isNull()).alias("empty_files"),
+        F.coalesce(F.sum("n_lines"), F.lit(0)).cast("bigint").alias("lines"),
+        F.min("arrived_at").alias("first_arrival"),
+        F.max("arrived_at").alias("last_arrival"),
+    )

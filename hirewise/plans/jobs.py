@@ -223,3 +223,12 @@ def duplicate_landing_files(spark: SparkSession, d: str) -> DataFrame:
 def hires_by_quarter_legacy_dates(spark: SparkSession, d: str, year: int = 2021) -> DataFrame:
     h, dep, j = _hdj(spark, d)
     return reports.hires_by_quarter_legacy_dates(h, dep, j, year)
+
+
+def hire_year_shift(spark: SparkSession, d: str) -> DataFrame:
+    return reports.hire_year_shift(read_table(spark, d, "hired_employees"))
+
+
+def landing_drop_summary(spark: SparkSession, d: str) -> DataFrame:
+    files, lines = read_landing_feed(spark, d)
+    return feed_checks.landing_drop_summary(files, lines)

@@ -2,7 +2,8 @@
 
 A run stages the rows it will add to each table and one status row per file
 under ``<log_dir>/staged/<run>``, then appends to the store the staged rows
-whose ids are not stored yet, then appends the statuses to
+whose ids are not stored yet, checks that none of those ids is now stored
+twice (a load that leaves repeated keys fails), then appends the statuses to
 ``<log_dir>/status.parquet``, which commits the run. On restart, any staged
 run that was not committed is finished first (its appends skip rows already
 written), and files with a committed status are never loaded again. One writer
@@ -47,7 +48,12 @@ def read_status(spark: SparkSession, log_dir: str) -> DataFrame:
     return spark.createDataFrame([], STATUS_SCHEMA)
 
 
+class KeyViolation(Exception):
+    """A load left an id in the store more than once; its run is not committed."""
+
+
 def commit(spark: SparkSession, stage: str, store_dir: str, log_dir: str) -> None:
+    """Append a staged run's rows, check their keys, then commit its statuses."""
     for t, spec in TABLES.items():
         staged_path = os.path.join(stage, t)
         if not path_exists(spark, staged_path):
@@ -58,6 +64,19 @@ def commit(spark: SparkSession, stage: str, store_dir: str, log_dir: str) -> Non
             *[F.col(f.name).cast(f.dataType) for f in spec.schema.fields]
         )
         missing.write.mode("append").parquet(table_path(store_dir, t))
+        # Only the ids this run wrote can have become repeated by it.
+        repeated = (
+            read_table(spark, store_dir, t)
+            .select("id")
+            .join(staged.select("id"), "id", "left_semi")
+            .groupBy("id")
+            .count()
+            .where(F.col("count") > 1)
+            .limit(20)
+            .collect()
+        )
+        if repeated:
+            raise KeyViolation(f"{t}: ids stored more than once: {[r['id'] for r in repeated]}")
     spark.read.parquet(os.path.join(stage, "status")).write.mode("append").parquet(
         os.path.join(log_dir, "status.parquet")
     )

@@ -289,3 +289,17 @@ def hires_by_quarter_legacy_dates(
         .agg(*[F.count_if(F.col("quarter") == q).alias(f"Q{q}") for q in QUARTERS])
         .orderBy(F.col("department").asc_nulls_first(), F.col("job").asc_nulls_first())
     )
+
+
+def hire_year_shift(hires: DataFrame) -> DataFrame:
+    """Hires whose UTC year differs from the year written in the text.
+
+    An offset such as ``+05:00`` on a New Year's night moves the instant into
+    the previous UTC year while the quarter stays with the written month; these
+    are the hires the year rule moves between yearly reports.
+    """
+    ts = hire_timestamp("datetime")
+    written = F.substring("datetime", 1, 4).try_cast("int")
+    return hires.select(
+        "id", "datetime", written.alias("written_year"), utc_year(ts).alias("utc_year")
+    ).where(F.col("utc_year").isNotNull() & (F.col("utc_year") != F.col("written_year")))

@@ -97,3 +97,20 @@ def test_quoted_source_records(spark, scratch):
     assert (5, 2) not in got and got[(5, 3)] == ["9", "B"]
     assert (16, 1) not in got
     assert got[(8, 2)] == ["14", ""]
+
+
+def test_load_fails_when_it_would_repeat_a_key(spark, scratch):
+    import pytest
+
+    from hirewise.plans.load_log import KeyViolation, commit
+    from hirewise.sources.tables import table_path
+
+    st = make_store(spark, os.path.join(scratch, "store"), jobs=[(1, "A")])
+    stage = os.path.join(scratch, "stage")
+    spark.createDataFrame([(2, "B")], "id bigint, job string").write.parquet(os.path.join(stage, "jobs"))
+    spark.createDataFrame([(9, "loaded", None, 1)], "file_id bigint, status string, line_no bigint, rows_added bigint").write.parquet(os.path.join(stage, "status"))
+    # A second writer slips the same id in between staging and commit.
+    spark.createDataFrame([(2, "C"), (2, "D")], "id bigint, job string").write.mode("append").parquet(table_path(st, "jobs"))
+    with pytest.raises(KeyViolation):
+        commit(spark, stage, st, os.path.join(scratch, "log"))
+    assert not os.path.exists(os.path.join(scratch, "log", "status.parquet"))
