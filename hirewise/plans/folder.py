@@ -172,14 +172,19 @@ def plan_folder_load(
     first_in_file = rec.where(F.col("id").isNotNull()).groupBy("file_id", "id").agg(
         F.min("line_no").alias("first_line")
     )
+    # Store ids that the incoming records mention: the store's id column is
+    # semi-joined with the (much smaller) set of incoming ids, never deduplicated whole.
+    incoming = rec.where(F.col("id").isNotNull()).select("table", "id").distinct()
     stored = None
     for t in TABLES:
-        s = read_table(spark, store_dir, t).select(F.lit(t).alias("table"), "id")
-        stored = s if stored is None else stored.unionByName(s)
-    stored = stored.distinct().withColumn("in_store", F.lit(True))
+        s_ids = read_table(spark, store_dir, t).select(F.lit(t).alias("table"), "id")
+        stored = s_ids if stored is None else stored.unionByName(s_ids)
+    hits = stored.join(incoming, ["table", "id"], "left_semi").distinct().withColumn(
+        "in_store", F.lit(True)
+    )
     rec = (
         rec.join(first_in_file, ["file_id", "id"], "left")
-        .join(stored, ["table", "id"], "left")
+        .join(hits, ["table", "id"], "left")
         .withColumn(
             "local_bad",
             F.col("shape_bad")

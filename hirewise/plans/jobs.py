@@ -158,12 +158,16 @@ def silver_hires(spark: SparkSession, d: str) -> DataFrame:
 
 
 def write_silver_hires(silver: DataFrame, path: str) -> None:
-    """Write silver hires partitioned by hire_year, one set of files per year partition.
+    """Write silver hires partitioned by hire_year.
 
-    The repartition on hire_year keeps the number of files per year bounded by
-    the shuffle partitions instead of one file per task per year.
+    Rows are range-partitioned on (hire_year, id) first: sampled range bounds
+    split a large year across many equally sized tasks, while each task still
+    holds one or two years, so the write makes few files per year and no task
+    writes a whole year.
     """
-    silver.repartition("hire_year").write.mode("overwrite").partitionBy("hire_year").parquet(path)
+    silver.repartitionByRange("hire_year", "id").write.mode("overwrite").partitionBy(
+        "hire_year"
+    ).parquet(path)
 
 
 # Store ---------------------------------------------------------------------
