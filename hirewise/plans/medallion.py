@@ -16,8 +16,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirewise.functions.dates import with_hire_time
-from hirewise.operators.quality import impute_hires
+from hirewise.functions.dates import hire_timestamp, text_quarter, utc_year, with_hire_time
+from hirewise.operators.quality import IMPUTE_DEFAULTS
 from hirewise.operators.store import assert_store_keys
 from hirewise.plans import reports
 from hirewise.plans.folder import assemble_folder, folder_load
@@ -26,6 +26,33 @@ from hirewise.sources.landing import target_table
 from hirewise.sources.tables import read_table
 
 
+def imputed_year_hires(silver_hires: DataFrame, year: int) -> DataFrame:
+    """Silver hires of one year after imputation, reduced to what the reports need.
+
+    Imputation fills a NULL or empty hire time with a fixed date and NULL keys
+    with 0, and is applied here on the way to gold. The parsed year and
+    quarter come from silver, so the year filter prunes the ``hire_year``
+    partitions: only the year asked for is read, plus the partition of hires
+    without a readable time, whose imputed date may fall in that year.
+    """
+    default = F.lit(IMPUTE_DEFAULTS["datetime"])
+    default_year = utc_year(hire_timestamp(default))
+    default_quarter = text_quarter(default)
+    missing = F.col("datetime").isNull() | (F.col("datetime") == "")
+    return (
+        silver_hires.where((F.col("hire_year") == F.lit(year)) | F.col("hire_year").isNull())
+        .select(
+            F.coalesce("department_id", F.lit(IMPUTE_DEFAULTS["department_id"]).cast("bigint")).alias(
+                "department_id"
+            ),
+            F.coalesce("job_id", F.lit(IMPUTE_DEFAULTS["job_id"]).cast("bigint")).alias("job_id"),
+            F.when(missing, default_year).otherwise(F.col("hire_year")).alias("year"),
+            F.when(missing, default_quarter).otherwise(F.col("hire_quarter")).alias("quarter"),
+        )
+        .where(F.col("year") == F.lit(year))
+    )
+
+
 def build(
     spark: SparkSession,
     landing_root: str,
@@ -55,16 +82,23 @@ def build(
         with_hire_time(hires), os.path.join(lake_dir, "silver", "hired_employees.parquet")
     )
 
-    gold_hires = impute_hires(hires)
+
+    silver_path = os.path.join(lake_dir, "silver", "hired_employees.parquet")
     departments = read_table(spark, store_dir, "departments")
     jobs = read_table(spark, store_dir, "jobs")
+    counted = imputed_year_hires(spark.read.parquet(silver_path), year)
     quarterly = os.path.join(lake_dir, "gold", "hires_by_quarter.parquet")
     above = os.path.join(lake_dir, "gold", "departments_above_mean.parquet")
-    reports.hires_by_quarter(gold_hires, departments, jobs, year).write.mode("overwrite").parquet(
-        quarterly
-    )
-    reports.departments_above_mean(gold_hires, departments, year).write.mode("overwrite").parquet(
-        above
+    reports.quarterly_from_counted(counted, departments, jobs, ["department", "job"]).orderBy(
+        F.col("department").asc_nulls_first(), F.col("job").asc_nulls_first()
+    ).write.mode("overwrite").parquet(quarterly)
+    (
+        reports.counts_with_mean_from_counted(counted, departments)
+        .where(F.col("total_hired") > F.col("mean_hired"))
+        .select("id", "department", "total_hired")
+        .orderBy(F.desc("total_hired"), "id")
+        .write.mode("overwrite")
+        .parquet(above)
     )
     return spark.read.parquet(quarterly).orderBy(
         F.col("department").asc_nulls_first(), F.col("job").asc_nulls_first()

@@ -50,7 +50,12 @@ def _quarter_long(hires, departments, jobs, year, keys):
 
 
 def _quarter_wide(hires, departments, jobs, year, keys):
-    h = counted_hires(hires, year)
+    return quarterly_from_counted(counted_hires(hires, year), departments, jobs, keys)
+
+
+def quarterly_from_counted(counted: DataFrame, departments: DataFrame, jobs: DataFrame, keys):
+    """Quarter counts per ``keys`` from hires already reduced to department_id, job_id, quarter."""
+    h = counted
     d = departments.select(F.col("id").alias("department_id"), "department")
     j = jobs.select(F.col("id").alias("job_id"), "job")
     joined = h.join(j, "job_id", "inner").join(d, "department_id", "left")
@@ -105,7 +110,12 @@ def department_hire_counts(
 
 
 def _department_counts(hires, departments, year, extra_keys):
-    h = counted_hires(hires, year)
+    return department_counts_from_counted(counted_hires(hires, year), departments, extra_keys)
+
+
+def department_counts_from_counted(counted: DataFrame, departments: DataFrame, extra_keys):
+    """Hires per existing department (and ``extra_keys``) from already counted hires."""
+    h = counted
     per_id = h.groupBy(*extra_keys, "department_id").agg(F.count("*").alias("total_hired"))
     d = departments.select(F.col("id"), "department")
     return per_id.join(d, per_id["department_id"] == d["id"], "inner").select(
@@ -114,13 +124,17 @@ def _department_counts(hires, departments, year, extra_keys):
 
 
 def _counts_with_mean(hires, departments, year):
+    return counts_with_mean_from_counted(counted_hires(hires, year), departments)
+
+
+def counts_with_mean_from_counted(counted: DataFrame, departments: DataFrame) -> DataFrame:
     """Per (year, department) counts with the year's mean over hiring departments.
 
     The hires are scanned once: the mean is a window over the aggregated
     counts, partitioned by year, so each window partition holds at most one row
     per department (bounded by the dimension table), never hire rows.
     """
-    counts = _department_counts(hires, departments, year, ["year"])
+    counts = department_counts_from_counted(counted, departments, ["year"])
     return counts.withColumn("mean_hired", F.avg("total_hired").over(Window.partitionBy("year")))
 
 
