@@ -114,3 +114,16 @@ def test_load_fails_when_it_would_repeat_a_key(spark, scratch):
     with pytest.raises(KeyViolation):
         commit(spark, stage, st, os.path.join(scratch, "log"))
     assert not os.path.exists(os.path.join(scratch, "log", "status.parquet"))
+
+
+def test_upload_keeping_hire_ids(spark, scratch):
+    root = os.path.join(scratch, "landing")
+    manifest = make_landing(spark, root, [
+        (1, 1, "hired_employees.csv", b"50,A," + T + b",1,1\n40,B," + T + b",1,1\n50,C," + T + b",1,1\n"),
+        (2, 2, "hired_employees.csv", b"50,A," + T + b",1,1\n7,D," + T + b",1,1\n"),
+        (3, 3, "hired_employees.csv", b"8,E," + T + b",1,1\nx,F," + T + b",1,1\n"),
+    ])
+    st = make_store(spark, os.path.join(scratch, "store"), hires=[(7, "S", "2021-01-01", 1, 1)])
+    status = {r.file_id: (r.status, r.line_no, r.rows_added) for r in upload_files(spark, root, manifest, st, os.path.join(scratch, "log"), keep_ids=True).collect()}
+    assert status == {1: ("loaded", None, 2), 2: ("loaded", None, 0), 3: ("rejected", 2, 0)}
+    assert [(h[0], h[1]) for h in rows(spark, st, "hired_employees")] == [(7, "S"), (40, "B"), (50, "A")]
