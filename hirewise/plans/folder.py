@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from hirewise.functions.csv_records import line_effect, parse_record
 from hirewise.functions.integers import strict_bigint
 from hirewise.functions.lines import field
-from hirewise.plans.load_log import run_load
+from hirewise.plans.load_log import require_folder, run_load
 from hirewise.sources.landing import read_folder_lines, target_table
 from hirewise.sources.tables import TABLES, read_table
 
@@ -317,6 +317,8 @@ def folder_load(
     assembled ``(records, bad_utf8_files)`` of the landing folder.
     """
 
+    require_folder(spark, landing_root)
+
     def plan(pending: DataFrame):
         if prepared is not None:
             records, bad_utf8 = prepared

@@ -41,6 +41,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def require_folder(spark: SparkSession, path: str) -> None:
+    """Raise when the landing folder does not exist (an empty folder is fine)."""
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"landing folder does not exist: {path}")
+
+
 def read_status(spark: SparkSession, log_dir: str) -> DataFrame:
     path = os.path.join(log_dir, "status.parquet")
     if path_exists(spark, path):

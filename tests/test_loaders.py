@@ -127,3 +127,16 @@ def test_upload_keeping_hire_ids(spark, scratch):
     status = {r.file_id: (r.status, r.line_no, r.rows_added) for r in upload_files(spark, root, manifest, st, os.path.join(scratch, "log"), keep_ids=True).collect()}
     assert status == {1: ("loaded", None, 2), 2: ("loaded", None, 0), 3: ("rejected", 2, 0)}
     assert [(h[0], h[1]) for h in rows(spark, st, "hired_employees")] == [(7, "S"), (40, "B"), (50, "A")]
+
+
+def test_missing_folder_raises_and_empty_folder_loads_nothing(spark, scratch):
+    import pytest
+
+    empty = os.path.join(scratch, "empty")
+    os.makedirs(empty)
+    manifest = make_landing(spark, empty, [])
+    st = make_store(spark, os.path.join(scratch, "store"))
+    assert folder_load(spark, empty, manifest, st, os.path.join(scratch, "l1")).count() == 0
+    assert upload_files(spark, empty, manifest, st, os.path.join(scratch, "l2")).count() == 0
+    with pytest.raises(FileNotFoundError):
+        folder_load(spark, os.path.join(scratch, "missing"), manifest, st, os.path.join(scratch, "l3"))
