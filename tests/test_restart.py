@@ -49,3 +49,39 @@ def test_restart_after_a_stop_in_the_commit(spark, scratch, monkeypatch, loader)
         assert rows(spark, st, t) == rows(spark, clean, t)
     loader(spark, root, manifest, st, log)
     assert rows(spark, st, "hired_employees") == rows(spark, clean, "hired_employees")
+
+
+def test_stream_restart_replays_a_finished_batch_once(spark, scratch, monkeypatch):
+    from pyspark.errors import StreamingQueryException
+
+    import hirewise.streaming.landing as landing_stream
+
+    root = os.path.join(scratch, "landing")
+    manifest = make_landing(spark, root, FILES)
+    stored = [(100, "S", "2021-01-01", 1, 1)]
+    clean = make_store(spark, os.path.join(scratch, "clean"), hires=stored)
+    folder_load(spark, root, manifest, clean, os.path.join(scratch, "l0"))
+
+    st = make_store(spark, os.path.join(scratch, "store"), hires=stored)
+    log = os.path.join(scratch, "log")
+    real = landing_stream._batch_loader
+    calls = {"n": 0}
+
+    def dying_loader(*args):
+        load = real(*args)
+
+        def run(paths):
+            load(paths)
+            calls["n"] += 1
+            if calls["n"] == 2:
+                raise Stop()  # the batch's files are loaded, the batch is not recorded
+
+        return run
+
+    monkeypatch.setattr(landing_stream, "_batch_loader", dying_loader)
+    with pytest.raises((StreamingQueryException, Stop)):
+        landing_stream.run_landing_stream(spark, root, manifest, st, log, "folder", 6)
+    monkeypatch.undo()
+    landing_stream.run_landing_stream(spark, root, manifest, st, log, "folder", 6)
+    for t in TABLES:
+        assert rows(spark, st, t) == rows(spark, clean, t)
