@@ -70,10 +70,16 @@ def commit(spark: SparkSession, stage: str, store_dir: str, log_dir: str) -> Non
             *[F.col(f.name).cast(f.dataType) for f in spec.schema.fields]
         )
         missing.write.mode("append").parquet(table_path(store_dir, t))
-        # Only the ids this run wrote can have become repeated by it.
+        # Only the ids this run wrote can have become repeated by it. Their
+        # range is pushed down to the Parquet scan, so row groups holding
+        # other ids (most of a large store) are skipped by their statistics.
+        lo, hi = staged.agg(F.min("id"), F.max("id")).first()
+        if lo is None:
+            continue
         repeated = (
             read_table(spark, store_dir, t)
             .select("id")
+            .where(F.col("id").between(lo, hi))
             .join(staged.select("id"), "id", "left_semi")
             .groupBy("id")
             .count()

@@ -38,19 +38,24 @@ def _batch_loader(spark, landing_root, manifest, store_dir, log_dir, rules, max_
     m = folder_manifest(manifest, landing_root)
 
     def load(paths: list[str] | None):
-        if paths is not None:
-            rel = [p for p in paths]
-            pending_manifest = m.where(F.col("rel_path").isin(rel)).drop("rel_path")
-            scan_paths = [os.path.join(landing_root, p) for p in rel]
-        else:
-            pending_manifest = manifest
-            scan_paths = None
+        if paths is None:
+            # Closing pass: only files that still have no status (zero-byte
+            # files, which the file source does not list), one row per file.
+            done = read_status(spark, log_dir).select("file_id")
+            rest = m.join(done, "file_id", "left_anti").select("rel_path")
+            paths = [r[0] for r in rest.collect()]
+            if not paths:
+                return
+        pending_manifest = m.where(F.col("rel_path").isin(paths)).drop("rel_path")
+        scan_paths = [os.path.join(landing_root, p) for p in paths]
         if rules == "folder":
 
             def plan(pending: DataFrame):
-                lines = read_folder_lines(
-                    spark, landing_root, manifest, line_sep="\n", paths=scan_paths
-                ).join(pending.select("file_id"), "file_id", "left_semi")
+                lines = (
+                    read_folder_lines(spark, landing_root, manifest, line_sep="\n", paths=scan_paths)
+                    .join(pending.select("file_id"), "file_id", "left_semi")
+                    .checkpoint(eager=True)
+                )
                 bad = lines.where(~F.col("valid_utf8")).select("file_id").distinct()
                 records = folder_plans.quoted_records(lines).checkpoint(eager=True)
                 return folder_plans.plan_folder_load(spark, records, bad, pending, store_dir)
@@ -58,8 +63,10 @@ def _batch_loader(spark, landing_root, manifest, store_dir, log_dir, rules, max_
         else:
 
             def plan(pending: DataFrame):
-                lines = read_folder_lines(spark, landing_root, manifest, paths=scan_paths).join(
-                    pending.select("file_id"), "file_id", "left_semi"
+                lines = (
+                    read_folder_lines(spark, landing_root, manifest, paths=scan_paths)
+                    .join(pending.select("file_id"), "file_id", "left_semi")
+                    .checkpoint(eager=True)
                 )
                 return upload_plans.plan_upload(spark, lines, pending, store_dir, max_lines)
 
