@@ -60,6 +60,7 @@ class KeyViolation(Exception):
 
 def commit(spark: SparkSession, stage: str, store_dir: str, log_dir: str) -> None:
     """Append a staged run's rows, check their keys, then commit its statuses."""
+    written = []
     for t, spec in TABLES.items():
         staged_path = os.path.join(stage, t)
         if not path_exists(spark, staged_path):
@@ -70,30 +71,47 @@ def commit(spark: SparkSession, stage: str, store_dir: str, log_dir: str) -> Non
             *[F.col(f.name).cast(f.dataType) for f in spec.schema.fields]
         )
         missing.write.mode("append").parquet(table_path(store_dir, t))
-        # Only the ids this run wrote can have become repeated by it. Their
-        # range is pushed down to the Parquet scan, so row groups holding
-        # other ids (most of a large store) are skipped by their statistics.
-        lo, hi = staged.agg(F.min("id"), F.max("id")).first()
-        if lo is None:
-            continue
-        repeated = (
-            read_table(spark, store_dir, t)
-            .select("id")
-            .where(F.col("id").between(lo, hi))
-            .join(staged.select("id"), "id", "left_semi")
-            .groupBy("id")
-            .count()
-            .where(F.col("count") > 1)
-            .limit(20)
-            .collect()
-        )
-        if repeated:
-            raise KeyViolation(f"{t}: ids stored more than once: {[r['id'] for r in repeated]}")
+        written.append((t, staged.select(F.lit(t).alias("table"), "id")))
+    _check_keys(spark, store_dir, written)
     spark.read.parquet(os.path.join(stage, "status")).write.mode("append").parquet(
         os.path.join(log_dir, "status.parquet")
     )
 
 
+def _check_keys(spark: SparkSession, store_dir: str, written: list) -> None:
+    """Fail when any id this run wrote is now stored more than once.
+
+    Only the written ids can have become repeated by the run. Each table's
+    scan is limited to the written id range, which Parquet row-group
+    statistics use to skip most of a large store.
+    """
+    if not written:
+        return
+    staged = written[0][1]
+    for _, df in written[1:]:
+        staged = staged.unionByName(df)
+    ranges = {r["table"]: (r["lo"], r["hi"]) for r in staged.groupBy("table").agg(
+        F.min("id").alias("lo"), F.max("id").alias("hi")).collect() if r["lo"] is not None}
+    stored = None
+    for t, (lo, hi) in ranges.items():
+        s = read_table(spark, store_dir, t).select(F.lit(t).alias("table"), "id").where(
+            F.col("id").between(lo, hi)
+        )
+        stored = s if stored is None else stored.unionByName(s)
+    if stored is None:
+        return
+    repeated = (
+        stored.join(staged, ["table", "id"], "left_semi")
+        .groupBy("table", "id")
+        .count()
+        .where(F.col("count") > 1)
+        .limit(20)
+        .collect()
+    )
+    if repeated:
+        raise KeyViolation(f"ids stored more than once: {[(r['table'], r['id']) for r in repeated]}")
+
+
 def run_load(
     spark: SparkSession,
     manifest: DataFrame,
