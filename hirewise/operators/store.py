@@ -8,8 +8,6 @@ meant for one writer at a time.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,12 +174,3 @@ def copy_store(spark: SparkSession, source_dir: str, target_dir: str) -> None:
         read_table(spark, source_dir, t).write.mode("errorifexists").parquet(
             table_path(target_dir, t)
         )
-
-
-def store_exists(spark: SparkSession, store_dir: str) -> bool:
-    return all(_exists(spark, table_path(store_dir, t)) for t in TABLES)
-
-
-def ensure_dir(path: str) -> str:
-    os.makedirs(path, exist_ok=True)
-    return path

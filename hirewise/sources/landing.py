@@ -14,6 +14,7 @@ Two views of the same data are supported.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -146,7 +147,7 @@ def read_folder_lines(
     rel = F.url_decode(F.regexp_extract("path", r"^(?:file:)?/*(.*)$", 1))
     root_clean = root.rstrip("/").lstrip("/")
     numbered = numbered.withColumn(
-        "rel_path", F.regexp_replace(rel, "^" + _regex_quote(root_clean) + "/", "")
+        "rel_path", F.regexp_replace(rel, "^" + re.escape(root_clean) + "/", "")
     ).drop("path")
     out = numbered.join(m, "rel_path", "inner")
     raw = F.col("content")
@@ -162,12 +163,6 @@ def read_folder_lines(
     )
 
 
-def _regex_quote(s: str) -> str:
-    import re
-
-    return re.escape(s)
-
-
 def plain_csv_lines(lines: DataFrame) -> DataFrame:
     """The plain CSV view: lines of valid UTF-8 files, split at every comma.
 
