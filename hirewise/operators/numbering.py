@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirewise.session import ensure_checkpoint_dir
+
 _INDEX_MASK = (1 << 33) - 1
 
 
@@ -21,6 +23,7 @@ def with_row_number(df: DataFrame, order: list[Column | str], name: str = "row_n
     folder so that the per-partition counts and the numbering come from one
     and the same evaluation.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order)
     local = ordered.select(
         "*",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hirewise.operators.numbering import with_row_number
 from hirewise.operators.quality import key_violations
+from hirewise.session import ensure_checkpoint_dir
 from hirewise.sources.tables import TABLES, read_table, table_path
 
 
@@ -78,6 +79,7 @@ def append_strict(spark: SparkSession, store_dir: str, table: str, batch: DataFr
     On rejection raises :class:`AppendRejected` carrying the offending ids and
     writes nothing. Returns the number of rows appended.
     """
+    ensure_checkpoint_dir(spark)
     spec = TABLES[table]
     batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
     stored = read_table(spark, store_dir, table).select(spec.key)
@@ -108,6 +110,7 @@ def insert_if_absent(
     a large share of the batch is still reduced in parallel. Returns the rows
     that were written.
     """
+    ensure_checkpoint_dir(spark)
     spec = TABLES[table]
     cols = spec.columns
     key = spec.key
@@ -141,6 +144,7 @@ def append_generated_ids(
     a single-task window (see :func:`with_row_number`). Returns the appended
     rows with any extra batch columns (such as file and line) kept.
     """
+    ensure_checkpoint_dir(spark)
     spec = TABLES[table]
     stored_max = read_table(spark, store_dir, table).agg(F.max(spec.key)).collect()[0][0] or 0
     numbered = with_row_number(batch.drop(spec.key), order, "_k")

@@ -32,6 +32,7 @@ from hirewise.functions.csv_records import line_effect, parse_record
 from hirewise.functions.integers import strict_bigint
 from hirewise.functions.lines import field
 from hirewise.plans.load_log import require_folder, run_load
+from hirewise.session import ensure_checkpoint_dir
 from hirewise.sources.landing import read_folder_lines, target_table
 from hirewise.sources.tables import TABLES, read_table
 
@@ -158,6 +159,7 @@ def plan_folder_load(
     spark: SparkSession, records: DataFrame, bad_utf8: DataFrame, manifest: DataFrame, store_dir: str
 ):
     """Rows each table gains and one status row per file; nothing is written."""
+    ensure_checkpoint_dir(spark)
     m = manifest.select(
         "file_id", "drop_id", "arrived_at", target_table("file_name").alias("table")
     )
@@ -318,6 +320,7 @@ def folder_load(
     """
 
     require_folder(spark, landing_root)
+    ensure_checkpoint_dir(spark)
 
     def plan(pending: DataFrame):
         if prepared is not None:
@@ -346,6 +349,7 @@ def quoted_csv_source(spark: SparkSession, landing_root: str, manifest: DataFram
 
 def assemble_folder(spark: SparkSession, landing_root: str, manifest: DataFrame):
     """Quoted records of the landing folder and the files with invalid UTF-8, checkpointed."""
+    ensure_checkpoint_dir(spark)
     lines = read_folder_lines(spark, landing_root, manifest, line_sep="\n").checkpoint(eager=True)
     bad_utf8 = lines.where(~F.col("valid_utf8")).select("file_id").distinct()
     return quoted_records(lines).checkpoint(eager=True), bad_utf8

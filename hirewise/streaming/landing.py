@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from hirewise.plans import folder as folder_plans
 from hirewise.plans import upload as upload_plans
 from hirewise.plans.load_log import read_status, require_folder, run_load
+from hirewise.session import ensure_checkpoint_dir
 from hirewise.sources.landing import folder_manifest, read_folder_lines
 
 
@@ -93,6 +94,7 @@ def run_landing_stream(
     load log under ``log_dir``; calling again after a stop resumes.
     """
     require_folder(spark, landing_root)
+    ensure_checkpoint_dir(spark)
     load = _batch_loader(spark, landing_root, manifest, store_dir, log_dir, rules, max_lines)
     root = landing_root.rstrip("/")
     reader = (
