@@ -53,3 +53,24 @@ def test_mean_reports_scan_hires_once(tables):
         plan = _plan(df)
         assert plan.count("hired_employees.parquet") == 1
         assert "SinglePartition" not in plan
+
+
+def test_gold_reads_only_the_year_partitions(spark, scratch):
+    from hirewise.functions.dates import with_hire_time
+    from hirewise.plans.jobs import write_silver_hires
+    from hirewise.plans.medallion import imputed_year_hires
+
+    hires = spark.createDataFrame(
+        [(1, "a", "2021-03-01", 1, 1), (2, "b", "2020-05-01", 1, 1), (3, "c", "", None, 1)],
+        "id bigint, name string, datetime string, department_id bigint, job_id bigint",
+    )
+    path = os.path.join(scratch, "silver")
+    write_silver_hires(with_hire_time(hires), path)
+    df = imputed_year_hires(spark.read.parquet(path), 2021)
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [((hire_year" in text and "= 2021)" in text
+    assert [tuple(r) for r in df.collect()] == [(1, 1, 2021, 1)]
+    assert sorted(tuple(r) for r in imputed_year_hires(spark.read.parquet(path), 2020).collect()) == [
+        (0, 1, 2020, 4),
+        (1, 1, 2020, 2),
+    ]
