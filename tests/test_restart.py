@@ -51,7 +51,8 @@ def test_restart_after_a_stop_in_the_commit(spark, scratch, monkeypatch, loader)
     assert rows(spark, st, "hired_employees") == rows(spark, clean, "hired_employees")
 
 
-def test_stream_restart_replays_a_finished_batch_once(spark, scratch, monkeypatch):
+@pytest.mark.parametrize("rules", ["folder", "upload"])
+def test_stream_restart_replays_a_finished_batch_once(spark, scratch, monkeypatch, rules):
     from pyspark.errors import StreamingQueryException
 
     import hirewise.streaming.landing as landing_stream
@@ -60,7 +61,8 @@ def test_stream_restart_replays_a_finished_batch_once(spark, scratch, monkeypatc
     manifest = make_landing(spark, root, FILES)
     stored = [(100, "S", "2021-01-01", 1, 1)]
     clean = make_store(spark, os.path.join(scratch, "clean"), hires=stored)
-    folder_load(spark, root, manifest, clean, os.path.join(scratch, "l0"))
+    batch_load = folder_load if rules == "folder" else upload_files
+    expected = sorted(tuple(r) for r in batch_load(spark, root, manifest, clean, os.path.join(scratch, "l0")).collect())
 
     st = make_store(spark, os.path.join(scratch, "store"), hires=stored)
     log = os.path.join(scratch, "log")
@@ -80,8 +82,9 @@ def test_stream_restart_replays_a_finished_batch_once(spark, scratch, monkeypatc
 
     monkeypatch.setattr(landing_stream, "_batch_loader", dying_loader)
     with pytest.raises((StreamingQueryException, Stop)):
-        landing_stream.run_landing_stream(spark, root, manifest, st, log, "folder", 6)
+        landing_stream.run_landing_stream(spark, root, manifest, st, log, rules, 6)
     monkeypatch.undo()
-    landing_stream.run_landing_stream(spark, root, manifest, st, log, "folder", 6)
+    status = landing_stream.run_landing_stream(spark, root, manifest, st, log, rules, 6)
+    assert sorted(tuple(r) for r in status.collect()) == expected
     for t in TABLES:
         assert rows(spark, st, t) == rows(spark, clean, t)
