@@ -137,19 +137,21 @@ def read_folder_lines(
     offsets = splits.select(
         "path", "block", "mono0", F.coalesce(F.sum("n").over(per_path), F.lit(0)).alias("start")
     )
-    numbered = scanned.join(offsets, ["path", "block"]).select(
-        "path",
-        F.col("block").alias("split"),
-        (F.col("start") + F.col("mono") - F.col("mono0") + F.lit(1)).alias("line_no"),
-        "content",
-    )
+    # Files are matched to the manifest on this small table (one row per
+    # split), so the lines themselves are never shuffled by file path.
     m = folder_manifest(manifest, root)
     rel = F.url_decode(F.regexp_extract("path", r"^(?:file:)?/*(.*)$", 1))
     root_clean = root.rstrip("/").lstrip("/")
-    numbered = numbered.withColumn(
+    offsets = offsets.withColumn(
         "rel_path", F.regexp_replace(rel, "^" + re.escape(root_clean) + "/", "")
-    ).drop("path")
-    out = numbered.join(m, "rel_path", "inner")
+    ).join(m, "rel_path", "inner")
+    out = scanned.join(offsets, ["path", "block"]).select(
+        *[c for c in m.columns if c != "rel_path"],
+        "rel_path",
+        F.col("block").alias("split"),
+        (F.col("start") + F.col("mono") - F.col("mono0") + F.lit(1)).alias("line_no"),
+        "content",
+    )
     raw = F.col("content")
     if line_sep is not None:
         raw = strip_trailing_cr(raw)
