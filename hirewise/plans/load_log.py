@@ -4,10 +4,11 @@ A run stages the rows it will add to each table and one status row per file
 under ``<log_dir>/staged/<run>``, then appends to the store the staged rows
 whose ids are not stored yet, checks that none of those ids is now stored
 twice (a load that leaves repeated keys fails), then appends the statuses to
-``<log_dir>/status.parquet``, which commits the run. On restart, any staged
-run that was not committed is finished first (its appends skip rows already
-written), and files with a committed status are never loaded again. One writer
-at a time is assumed.
+``<log_dir>/status.parquet``, which commits the run, and finally leaves a
+``_COMMITTED`` marker in the run folder. On restart, any staged run without a
+marker is checked and, if its statuses are missing, finished first (its
+appends skip rows already written); files with a committed status are never
+loaded again. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -34,6 +35,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def mark_committed(spark: SparkSession, stage: str) -> None:
+    """Leave an empty ``_COMMITTED`` file in a run folder whose statuses are committed."""
+    fs, p = _fs(spark, os.path.join(stage, "_COMMITTED"))
+    fs.create(p, True).close()
+
+
+def is_marked_committed(spark: SparkSession, stage: str) -> bool:
+    return path_exists(spark, os.path.join(stage, "_COMMITTED"))
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -126,18 +137,24 @@ def run_load(
     """
     staged_root = os.path.join(log_dir, "staged")
     done = read_status(spark, log_dir)
-    for run in list_dirs(spark, staged_root):
+    runs = list_dirs(spark, staged_root)
+    for run in runs:
         stage = os.path.join(staged_root, run)
+        # Committed runs carry a marker, so a long-lived log is not re-read.
+        if is_marked_committed(spark, stage) or not path_exists(spark, os.path.join(stage, "status")):
+            continue
         staged_status = spark.read.parquet(os.path.join(stage, "status"))
         if not staged_status.join(done, "file_id", "left_anti").isEmpty():
             commit(spark, stage, store_dir, log_dir)
             done = read_status(spark, log_dir)
+        mark_committed(spark, stage)
     pending = manifest.join(done.select("file_id"), "file_id", "left_anti")
     if not pending.isEmpty():
-        stage = os.path.join(staged_root, f"run-{len(list_dirs(spark, staged_root)):06d}")
+        stage = os.path.join(staged_root, f"run-{len(runs):06d}")
         new_rows, status = plan(pending)
         for t, df in new_rows.items():
             df.write.mode("overwrite").parquet(os.path.join(stage, t))
         status.write.mode("overwrite").parquet(os.path.join(stage, "status"))
         commit(spark, stage, store_dir, log_dir)
+        mark_committed(spark, stage)
     return read_status(spark, log_dir)
