@@ -41,11 +41,15 @@ def counted_hires(hires: DataFrame, year: int | None = 2021) -> DataFrame:
     return out
 
 
-def _quarter_long(hires, departments, jobs, year, keys):
-    h = counted_hires(hires, year)
+def _with_names(counted: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Counted hires with job title (unmatched jobs dropped) and department name (NULL if unmatched)."""
     d = departments.select(F.col("id").alias("department_id"), "department")
     j = jobs.select(F.col("id").alias("job_id"), "job")
-    joined = h.join(j, "job_id", "inner").join(d, "department_id", "left")
+    return counted.join(j, "job_id", "inner").join(d, "department_id", "left")
+
+
+def _quarter_long(hires, departments, jobs, year, keys):
+    joined = _with_names(counted_hires(hires, year), departments, jobs)
     return joined.groupBy(*keys).agg(F.count("*").alias("employees"))
 
 
@@ -55,11 +59,7 @@ def _quarter_wide(hires, departments, jobs, year, keys):
 
 def quarterly_from_counted(counted: DataFrame, departments: DataFrame, jobs: DataFrame, keys):
     """Quarter counts per ``keys`` from hires already reduced to department_id, job_id, quarter."""
-    h = counted
-    d = departments.select(F.col("id").alias("department_id"), "department")
-    j = jobs.select(F.col("id").alias("job_id"), "job")
-    joined = h.join(j, "job_id", "inner").join(d, "department_id", "left")
-    return joined.groupBy(*keys).agg(
+    return _with_names(counted, departments, jobs).groupBy(*keys).agg(
         *[F.count_if(F.col("quarter") == q).alias(f"Q{q}") for q in QUARTERS]
     )
 

@@ -88,7 +88,7 @@ def feed_lines(files: DataFrame, lines: DataFrame, routed_only: bool = True) ->
     )
 
 
-def folder_manifest(files: DataFrame, root: str) -> DataFrame:
+def folder_manifest(files: DataFrame) -> DataFrame:
     """The manifest with each file's path relative to the landing root."""
     return files.withColumn("rel_path", F.concat_ws("/", "drop_name", "file_name"))
 
@@ -139,7 +139,7 @@ def read_folder_lines(
     )
     # Files are matched to the manifest on this small table (one row per
     # split), so the lines themselves are never shuffled by file path.
-    m = folder_manifest(manifest, root)
+    m = folder_manifest(manifest)
     rel = F.url_decode(F.regexp_extract("path", r"^(?:file:)?/*(.*)$", 1))
     root_clean = root.rstrip("/").lstrip("/")
     offsets = offsets.withColumn(

@@ -36,7 +36,7 @@ _BINARY_FILE_SCHEMA = T.StructType(
 
 
 def _batch_loader(spark, landing_root, manifest, store_dir, log_dir, rules, max_lines):
-    m = folder_manifest(manifest, landing_root)
+    m = folder_manifest(manifest)
 
     def load(paths: list[str] | None):
         if paths is None:

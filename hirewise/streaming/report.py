@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirewise.plans.reports import QUARTERS, counted_hires
+from hirewise.plans.reports import counted_hires, quarterly_from_counted
 from hirewise.sources.tables import HIRED_EMPLOYEES, read_table, table_path
 
 
@@ -32,17 +32,9 @@ def run_incremental_quarterly_report(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     hires = reader.parquet(table_path(store_dir, "hired_employees"))
-    d = read_table(spark, store_dir, "departments").select(
-        F.col("id").alias("department_id"), "department"
-    )
-    j = read_table(spark, store_dir, "jobs").select(F.col("id").alias("job_id"), "job")
-    h = counted_hires(hires, year)
-    counts = (
-        h.join(j, "job_id", "inner")
-        .join(d, "department_id", "left")
-        .groupBy("department", "job")
-        .agg(*[F.count_if(F.col("quarter") == q).alias(f"Q{q}") for q in QUARTERS])
-    )
+    d = read_table(spark, store_dir, "departments")
+    j = read_table(spark, store_dir, "jobs")
+    counts = quarterly_from_counted(counted_hires(hires, year), d, j, ["department", "job"])
     out_path = os.path.join(report_dir, "hires_by_quarter.parquet")
 
     def write(batch: DataFrame, batch_id: int) -> None:
