@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirewise.llm import line_dedup, simhash
+from hirewise.llm import decontaminate, line_dedup, mixing, sharding, simhash, toxicity
 from hirewise.llm.tables import read_table
 
 
@@ -19,3 +19,53 @@ def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Line counts and the hash of what is left of every document without widely shared lines."""
     kept = line_dedup.dedup_lines(read_table(spark, folder, "documents"), min_chars=40, min_docs=5)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+LAYOUT = ["source", "lang", "n_chars", "doc_id"]  # the columns readers filter documents by
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus as a mixture of its sources, as even as showing no document more than twice allows."""
+    mixed = mixing.mix_sources(read_table(spark, folder, "documents"), max_epochs=2.0)
+    return mixed.select("row.doc_id", "row.source", "epoch", "place", "weight")
+
+
+def curve_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards along a Hilbert curve over source, language, length and key."""
+    docs = read_table(spark, folder, "documents")
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select(
+        *LAYOUT, (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    runs = sharding.hilbert_runs(rows, LAYOUT, "doc_id", shards=16)
+    return runs.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "curve",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item or an edited copy of one, with the passage and its score."""
+    return decontaminate.benchmark_matches(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = 10_000) -> DataFrame:
+    """Texts with a toxicity label, from at most ``most`` labels outside the held-out fifth of keys."""
+    taught = labels.where(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) != 0).where("toxic IS NOT NULL")
+    picked = taught.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(most)
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside the held-out fifth of keys."""
+    docs = read_table(spark, folder, "documents")
+    scores = toxicity.score_toxicity(docs, labelled_texts(docs, read_table(spark, folder, "labels")))
+    return scores.select(
+        "doc_id",
+        (F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "terms",
+    )
