@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirewise.llm import decontaminate, line_dedup, mixing, sharding, simhash, toxicity
+from hirewise.llm import decontaminate, html_text, line_dedup, mixing, sharding, simhash, toxicity, url_filter
 from hirewise.llm.tables import read_table
 
 
@@ -69,3 +69,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
         "terms",
     )
+
+
+URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its address, its redirects and its canonical link."""
+    judged = url_filter.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "inherited")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    texts = html_text.extract_main_text(read_table(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"), "path")
