@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirewise.llm import decontaminate, html_text, line_dedup, mixing, sharding, simhash, toxicity, url_filter
+from hirewise.llm import (
+    decontaminate,
+    html_text,
+    language_id,
+    line_dedup,
+    mixing,
+    sharding,
+    simhash,
+    toxicity,
+    url_filter,
+)
 from hirewise.llm.tables import read_table
 
 
@@ -84,3 +94,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page and its length in characters."""
     texts = html_text.extract_main_text(read_table(spark, folder, "pages"))
     return texts.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"), "path")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from all but a held-out third of keys."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    found = language_id.identify_languages(docs.select("doc_id", "text"), docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
