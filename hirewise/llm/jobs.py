@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hirewise.llm import (
     decontaminate,
+    edit_fingerprint,
     html_text,
     language_id,
     line_dedup,
@@ -16,7 +17,7 @@ from hirewise.llm import (
     toxicity,
     url_filter,
 )
-from hirewise.llm.tables import read_table
+from hirewise.llm.tables import read_table, saved
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,3 +103,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
     found = language_id.identify_languages(docs.select("doc_id", "text"), docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and the group of near copies it is in."""
+    compared = saved(edit_fingerprint.compare_with_next(read_table(spark, folder, "documents")), "edits")
+    groups = edit_fingerprint.edit_groups(compared.select(F.col("doc_id").alias("id"), "fingerprint"))
+    return compared.join(groups, "fingerprint").select(*compared.columns, "group_id")

@@ -110,14 +110,14 @@ def write_order(docs: DataFrame, columns: list[str], key: str, shards: int, bits
     rows = docs.select(*dict.fromkeys([key, *columns]))
     runs = hilbert_runs(rows, columns, key, shards, bits)
     firsts = [r[1] for r in runs.groupBy("shard").agg(F.min(F.struct("curve", key))).collect()]
-    curve = curve_position(docs, columns, bits)
+    others = docs.drop("shard")
     if not firsts:
-        return docs.withColumn("shard", F.lit(0))
-    at = F.struct(F.col("_curve").alias("curve"), F.col(key).alias("key"))
+        return others.withColumn("shard", F.lit(0))
     kind = docs.schema[key].dataType
     starts = [F.struct(F.lit(f[0]).alias("curve"), F.lit(f[1]).cast(kind).alias("key")) for f in firsts]
-    shard = sum((F.when(at >= s, 1).otherwise(0) for s in starts), F.lit(-1))
-    return (
-        docs.withColumn("_curve", curve).withColumn("shard", F.greatest(shard, F.lit(0)))
-        .repartitionByRange("shard", "_curve", key).sortWithinPartitions("shard", "_curve", key).drop("_curve")
+    placed = docs.select(
+        F.struct(*others.columns).alias("row"), curve_position(docs, columns, bits).alias("curve"), F.col(key).alias("key")
     )
+    shard = sum((F.when(F.struct("curve", "key") >= s, 1).otherwise(0) for s in starts), F.lit(-1))
+    ordered = placed.withColumn("shard", F.greatest(shard, F.lit(0))).repartitionByRange("shard", "curve", "key")
+    return ordered.sortWithinPartitions("shard", "curve", "key").select("row.*", "shard")

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirewise.llm.components import connected_components
+from hirewise.llm.linking import near_links
 from hirewise.llm.tables import saved
 
 HASH_SEED = 42
@@ -88,24 +89,6 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     keys = F.array(*[
         F.struct(F.lit(i).alias("segment"), _segment("fp", *s).alias("value")) for i, s in enumerate(SEGMENTS)
     ])
-    segments = prints.select("fp", "n", F.explode(keys).alias("key"))
-    # Saved, so that the join can split a segment value that many fingerprints share.
-    common = saved(
-        segments.groupBy("key")
-        .agg(F.max(F.struct("n", "fp")).alias("common"), F.count("*").alias("size"))
-        .where("size > 1").drop("size"),
-        "common",
-    )
-    ties = (
-        segments.join(common, "key")
-        .select("fp", "common", F.col("common.fp").alias("hub"))
-        .where(_distance("fp", "hub") <= max_bits)
-        .groupBy("fp").agg(F.max("common")["fp"].alias("hub"))
-    )
-    tied = saved(
-        prints.join(ties, "fp", "left").select("fp", F.coalesce("hub", "fp").alias("hub")), "fingerprints"
-    )
-
     # Two fingerprints that differ by max_bits cannot differ by more than radius bits in every segment.
     share, rest = divmod(max_bits + 1, len(SEGMENTS))
     radii = [share - 1 + (i < rest) for i in range(len(SEGMENTS))]
@@ -114,11 +97,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
         for i, ((first, width), radius) in enumerate(zip(SEGMENTS, radii, strict=True))
         for mask in _ball(width, radius)
     ])
-    probes = tied.select(F.col("fp").alias("a"), F.col("hub").alias("hub_a"), F.explode(looked_up).alias("key"))
-    table = tied.select(F.col("fp").alias("b"), F.col("hub").alias("hub_b"), F.explode(keys).alias("key"))
-    near = (F.col("a") < F.col("b")) & (F.col("hub_a") != F.col("hub_b")) & (_distance("a", "b") <= max_bits)
-    pairs = probes.join(table, (probes["key"] == table["key"]) & near).select("a", "b")
-    return pairs.union(tied.where("fp <> hub").select("fp", "hub"))
+    return near_links(prints, keys, looked_up, lambda a, b: _distance(a, b) <= max_bits)
 
 
 def simhash_groups(
@@ -154,8 +133,8 @@ def drop_near_copies(
     apart by key and all stay.
     """
     groups = simhash_groups(docs.select(key, text), key, text, shingle_words, max_bits)
-    first = groups.where(F.col(key) == F.col("component_id")).select(F.col(key).alias("_first")).distinct()
-    kept = docs.join(first, F.col(key) == F.col("_first")).drop("_first")
-    turn = Window.partitionBy(key).orderBy(key)
-    once = kept.withColumn("_turn", F.row_number().over(turn)).where("_turn = 1").drop("_turn")
-    return once.union(docs.where(F.col(key).isNull()))
+    first = groups.where(F.col(key) == F.col("component_id")).select(F.col(key).alias("id")).distinct()
+    rows = docs.select(F.col(key).alias("id"), F.struct("*").alias("row"))
+    turn = F.row_number().over(Window.partitionBy("id").orderBy("id"))
+    once = rows.join(first, "id").withColumn("turn", turn).where("turn = 1")
+    return once.select("row.*").union(docs.where(F.col(key).isNull()))
