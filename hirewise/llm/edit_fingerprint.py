@@ -29,7 +29,7 @@ from hirewise.llm.tables import saved
 SLOTS = 256
 CLASSES = 64  # characters are told apart by 6 hashed bits
 STRIDE = 64  # steps between looks for texts that have ended
-BANDS, BAND_BYTES = 12, 3
+BANDS, BAND_BYTES = 16, 4
 
 
 class Walk:
@@ -98,10 +98,9 @@ def edit_fingerprint(text: Column) -> Column:
 
 
 def _bits_apart(a: str, b: str) -> Column:
-    parts = [
-        F.bit_count(F.conv(F.substring(a, i, 15), 16, 10).cast("bigint").bitwiseXOR(F.conv(F.substring(b, i, 15), 16, 10).cast("bigint")))
-        for i in range(1, SLOTS // 4 + 1, 15)
-    ]
+    """Differing bits of two binary fingerprints, seven bytes at a time."""
+    number = lambda c, i: F.conv(F.hex(F.substring(c, i, 7)), 16, 10).cast("bigint")
+    parts = [F.bit_count(number(a, i).bitwiseXOR(number(b, i))) for i in range(1, SLOTS // 8 + 1, 7)]
     return sum(parts[1:], parts[0])
 
 
@@ -109,7 +108,7 @@ def edit_groups(prints: DataFrame, min_likeness: float = 0.9) -> DataFrame:
     """Group equal and nearly equal fingerprints.
 
     ``prints`` has (``id``, ``fingerprint``). Fingerprints meet if they agree on
-    one of 12 samples of 24 bits, and are linked if their likeness is
+    one of 16 samples of 32 bits, and are linked if their likeness is
     ``min_likeness`` or more. Returns (``fingerprint``, ``group_id``: the smallest
     id reachable over links), one row per fingerprint.
     """
@@ -119,14 +118,14 @@ def edit_groups(prints: DataFrame, min_likeness: float = 0.9) -> DataFrame:
     rng = np.random.default_rng(3)
     samples = [sorted(rng.choice(SLOTS // 8, BAND_BYTES, replace=False).tolist()) for _ in range(BANDS)]
     bands = F.array(*[
-        F.xxhash64(F.lit(i), *[F.substring("fp", 2 * byte + 1, 2) for byte in sample]) for i, sample in enumerate(samples)
+        F.xxhash64(F.lit(i), *[F.substring("fp", byte + 1, 1) for byte in sample]) for i, sample in enumerate(samples)
     ])
     most = int((1 - min_likeness) * SLOTS / 2)
     near = lambda a, b: _bits_apart(a, b) <= most
-    links = near_links(distinct.select(F.col("fingerprint").alias("fp"), "n"), bands, bands, near, same=True)
+    links = near_links(distinct.select(F.unhex("fingerprint").alias("fp"), "n"), bands, bands, near, same=True)
     roots = connected_components(links.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b")))
     rooted = saved(
-        distinct.withColumn("node", F.xxhash64("fingerprint")).join(roots, "node", "left")
+        distinct.withColumn("node", F.xxhash64(F.unhex("fingerprint"))).join(roots, "node", "left")
         .select("fingerprint", "first", F.coalesce("root", "node").alias("root")),
         "rooted",
     )
