@@ -16,12 +16,8 @@ an unquoted field are literal.
 
 from __future__ import annotations
 
-import csv
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 _QUOTED = r'"(?:[^"]|"")*+'
 _FIELD = r'(?:"(?:[^"]|"")*+"[^,]*|[^",][^,]*|)'
@@ -45,26 +41,16 @@ def line_effect(text: Column) -> tuple[Column, Column]:
     return from_out, from_in
 
 
-def _make_parser():
-    # Built inside a function so the worker receives the code itself and
-    # needs nothing but the standard library and pandas.
-    # A carriage return inside a record is data here, not a line end; the
-    # parser is given a stand-in character for it and the fields get it back.
-    stand_in = "\ue000"
+# The fields of a record that a comma was put before, and the parts of a quoted one.
+_ALL_FIELDS = r',("(?:[^"]|"")*+(?:"[^,]*)?|[^",][^,]*|)'
+_QUOTED_PARTS = r'^"((?:[^"]|"")*+)(?:"([^,]*))?\z'
 
-    def parse(records: pd.Series) -> pd.Series:
-        out = []
-        for r in records:
-            if r is None:
-                out.append(None)
-                continue
-            rows = list(csv.reader([r.replace("\r", stand_in)]))
-            fields = rows[0] if rows else []
-            out.append([f.replace(stand_in, "\r") for f in fields])
-        return pd.Series(out)
 
-    return F.pandas_udf(parse, T.ArrayType(T.StringType()))
+def parse_record(text: Column) -> Column:
+    """Fields of one non-empty CSV record, without their quotes; fields may be of any length."""
 
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.regexp_extract(field, _QUOTED_PARTS, 1), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, _QUOTED_PARTS, 2))).otherwise(field)
 
-parse_record = _make_parser()
-"""Fields of one CSV record (quotes removed); an empty record gives []."""
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_ALL_FIELDS), F.lit(1)), unquoted)

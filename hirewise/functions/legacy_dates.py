@@ -6,7 +6,7 @@ elsewhere in this package:
 
 * ``YYYY-MM-DD``, optionally followed by ``T`` or spaces and ``HH:MM``, optional
   ``:SS`` and fraction, then an optional ``Z``/``z`` or ``+HH:MM``/``-HH:MM``;
-  surrounding spaces are allowed;
+  spaces may follow but not lead, and a bare date takes no zone;
 * days 01-31 are accepted in every month and roll over (``2021-02-30`` is
   2 March), hours run to 24;
 * a bare number is a Julian day number;
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 # Accepted date-and-time text, with groups for each part.
 LEGACY_PATTERN = (
-    r"^ *(\d{4})-(\d{2})-(\d{2})(?:(?:T| +)(\d{2}):(\d{2})(?::(\d{2})(\.\d*)?)?)? *"
-    r"([Zz]|[+-]\d{2}:\d{2})? *$"
+    r"^(\d{4})-(\d{2})-(\d{2})[ T]*(?:(\d{2}):(\d{2})(?::(\d{2})(\.\d*)?)? *"
+    r"([Zz]|[+-]\d{2}:\d{2})? *)?\z"
 )
 JULIAN_PATTERN = r"^ *[+-]?(?:\d+\.?\d*|\.\d+) *$"
 # Julian day number of 1970-01-01T00:00:00 UTC.

@@ -144,26 +144,35 @@ def quoted_records(lines: DataFrame) -> DataFrame:
         ).alias("text"),
     ).unionByName(simple)
     # Records without a quote split at every comma on the JVM; only quoted
-    # records go through the Python CSV parser.
+    # records need the quoting rules.
     quoted = F.col("text").contains('"')
     plain = records.where(~quoted & (F.col("text") != "")).select(
         "file_id", F.col("record_line").alias("line_no"), F.split("text", ",", -1).alias("fields")
     )
     parsed = records.where(quoted).select(
-        "file_id", F.col("record_line").alias("line_no"), parse_record("text").alias("fields")
+        "file_id", F.col("record_line").alias("line_no"), parse_record(F.col("text")).alias("fields")
     )
     return plain.unionByName(parsed.where(F.size("fields") > 0))
 
 
 def plan_folder_load(
-    spark: SparkSession, records: DataFrame, bad_utf8: DataFrame, manifest: DataFrame, store_dir: str
+    spark: SparkSession,
+    records: DataFrame,
+    bad_utf8: DataFrame,
+    manifest: DataFrame,
+    store_dir: str,
+    all_files: DataFrame | None = None,
 ):
-    """Rows each table gains and one status row per file; nothing is written."""
+    """Rows each table gains and one status row per file of ``manifest``; nothing is written.
+
+    A drop's place in the order is that of its earliest file in ``all_files``,
+    some of which may have been loaded before.
+    """
     ensure_checkpoint_dir(spark)
     m = manifest.select(
         "file_id", "drop_id", "arrived_at", target_table("file_name").alias("table")
     )
-    drops = m.groupBy("drop_id").agg(F.min("arrived_at").alias("drop_at"))
+    drops = (manifest if all_files is None else all_files).groupBy("drop_id").agg(F.min("arrived_at").alias("drop_at"))
     m = m.join(drops, "drop_id").withColumn("ford", F.struct("drop_at", "drop_id"))
     routed = m.where(F.col("table").isNotNull()).join(bad_utf8, "file_id", "left_anti")
     rec = records.join(routed.select("file_id", "table", "ford"), "file_id")
@@ -271,7 +280,7 @@ def _settle(spark: SparkSession, files: DataFrame, cand: DataFrame) -> DataFrame
     waves = 0
     while not bounds.where(F.col("lo") < F.col("hi")).isEmpty():
         waves += 1
-        c = cand.join(F.broadcast(bounds), "file_id")
+        c = cand.join(bounds, "file_id")
         zone_rows = (F.col("line_no") >= F.col("lo")) & (F.col("line_no") < F.col("hi"))
         per_id = c.groupBy("table", "id").agg(
             F.min(F.when(F.col("line_no") < F.col("lo"), F.col("ford"))).alias("first_loader"),
@@ -328,7 +337,7 @@ def folder_load(
             keep = pending.select("file_id")
             records = records.join(keep, "file_id", "left_semi")
             bad_utf8 = bad_utf8.join(keep, "file_id", "left_semi")
-            return plan_folder_load(spark, records, bad_utf8, pending, store_dir)
+            return plan_folder_load(spark, records, bad_utf8, pending, store_dir, manifest)
         lines = (
             read_folder_lines(spark, landing_root, manifest, line_sep="\n", paths=paths)
             .join(pending.select("file_id"), "file_id", "left_semi")
@@ -336,7 +345,7 @@ def folder_load(
         )
         bad_utf8 = lines.where(~F.col("valid_utf8")).select("file_id").distinct()
         records = quoted_records(lines).checkpoint(eager=True)
-        return plan_folder_load(spark, records, bad_utf8, pending, store_dir)
+        return plan_folder_load(spark, records, bad_utf8, pending, store_dir, manifest)
 
     return run_load(spark, manifest, store_dir, log_dir, plan)
 

@@ -23,22 +23,30 @@ from hirewise.sources.tables import read_table
 QUARTERS = (1, 2, 3, 4)
 
 
+def _written_near(year: int) -> F.Column:
+    """A range of text that holds every hire time of the UTC year; Parquet skips the rest.
+
+    An offset moves a time into another year by less than a day.
+    """
+    return (F.col("datetime") >= f"{year - 1:04d}-12-30") & (F.col("datetime") < f"{year + 1:04d}-01-03")
+
+
 def counted_hires(hires: DataFrame, year: int | None = 2021) -> DataFrame:
     """Hires with a valid hire time, with ``year`` (UTC) and ``quarter`` (from the text).
 
     With ``year`` set, only that year's hires are kept.
     """
     ts = hire_timestamp("datetime")
+    if year is not None:
+        hires = hires.where(_written_near(year))
     out = hires.select(
         "id",
         "department_id",
         "job_id",
         utc_year(ts).alias("year"),
         text_quarter("datetime").alias("quarter"),
-    ).where(F.col("year").isNotNull())
-    if year is not None:
-        out = out.where(F.col("year") == F.lit(year))
-    return out
+    )
+    return out.where(F.col("year").isNotNull() if year is None else F.col("year") == F.lit(year))
 
 
 def _with_names(counted: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -214,7 +222,7 @@ def hires_enriched(hires: DataFrame, departments: DataFrame, jobs: DataFrame) ->
 def hires_of_year(hires: DataFrame, year: int = 2021) -> DataFrame:
     """Hires whose hire time is valid and falls in the UTC year, unchanged."""
     ts = hire_timestamp("datetime")
-    return hires.where(utc_year(ts) == F.lit(year))
+    return hires.where(_written_near(year)).where(utc_year(ts) == F.lit(year))
 
 
 def report_coverage(

@@ -14,7 +14,6 @@ Two views of the same data are supported.
 from __future__ import annotations
 
 import os
-import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -88,6 +87,23 @@ def feed_lines(files: DataFrame, lines: DataFrame, routed_only: bool = True) ->
     )
 
 
+def path_below(spark: SparkSession, root: str, path: F.Column, encoded: bool = True) -> F.Column:
+    """A file's path relative to ``root``, whichever way the root is written.
+
+    ``root`` may be plain, relative or have a scheme. ``encoded`` says that
+    ``path`` is a URL, as in Spark's file metadata. A path outside the root is
+    an error, so that no file is lost unnoticed.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    top = system.makeQualified(folder).toUri().getPath().rstrip("/") + "/"
+    plain = F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?", "")
+    if encoded:
+        plain = F.url_decode(F.replace(plain, F.lit("+"), F.lit("%2B")))
+    outside = F.raise_error(F.concat(F.lit(f"not below {top}: "), path))
+    return F.when(plain.startswith(top), F.substring(plain, len(top) + 1, 1 << 30)).otherwise(outside)
+
+
 def folder_manifest(files: DataFrame) -> DataFrame:
     """The manifest with each file's path relative to the landing root."""
     return files.withColumn("rel_path", F.concat_ws("/", "drop_name", "file_name"))
@@ -140,11 +156,7 @@ def read_folder_lines(
     # Files are matched to the manifest on this small table (one row per
     # split), so the lines themselves are never shuffled by file path.
     m = folder_manifest(manifest)
-    rel = F.url_decode(F.regexp_extract("path", r"^(?:file:)?/*(.*)$", 1))
-    root_clean = root.rstrip("/").lstrip("/")
-    offsets = offsets.withColumn(
-        "rel_path", F.regexp_replace(rel, "^" + re.escape(root_clean) + "/", "")
-    ).join(m, "rel_path", "inner")
+    offsets = offsets.withColumn("rel_path", path_below(spark, root, F.col("path"))).join(m, "rel_path", "inner")
     out = scanned.join(offsets, ["path", "block"]).select(
         *[c for c in m.columns if c != "rel_path"],
         "rel_path",

@@ -22,7 +22,7 @@ from hirewise.plans import folder as folder_plans
 from hirewise.plans import upload as upload_plans
 from hirewise.plans.load_log import read_status, require_folder, run_load
 from hirewise.session import ensure_checkpoint_dir
-from hirewise.sources.landing import folder_manifest, read_folder_lines
+from hirewise.sources.landing import folder_manifest, path_below, read_folder_lines
 
 
 _BINARY_FILE_SCHEMA = T.StructType(
@@ -59,7 +59,7 @@ def _batch_loader(spark, landing_root, manifest, store_dir, log_dir, rules, max_
                 )
                 bad = lines.where(~F.col("valid_utf8")).select("file_id").distinct()
                 records = folder_plans.quoted_records(lines).checkpoint(eager=True)
-                return folder_plans.plan_folder_load(spark, records, bad, pending, store_dir)
+                return folder_plans.plan_folder_load(spark, records, bad, pending, store_dir, manifest)
 
         else:
 
@@ -101,18 +101,15 @@ def run_landing_stream(
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", "36500d")  # by default files a week older than the newest are skipped
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.load(root).select("path")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rel = F.url_decode(F.regexp_extract("path", r"^(?:file:)?/*(.*)$", 1))
-        prefix = root.lstrip("/") + "/"
-        paths = [
-            r[0][len(prefix):] if r[0].startswith(prefix) else r[0]
-            for r in batch.select(rel.alias("p")).distinct().collect()
-        ]
+        rel = path_below(spark, root, F.col("path"), encoded=False)
+        paths = [r[0] for r in batch.select(rel.alias("p")).distinct().collect()]
         if paths:
             load(paths)
 

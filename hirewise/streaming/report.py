@@ -28,7 +28,8 @@ def run_incremental_quarterly_report(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the report stream over the hires present now; returns the report, ordered."""
-    reader = spark.readStream.schema(HIRED_EMPLOYEES.schema)
+    # By default the file source skips files a week older than the newest one.
+    reader = spark.readStream.schema(HIRED_EMPLOYEES.schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     hires = reader.parquet(table_path(store_dir, "hired_employees"))
