@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hirewise.operators.numbering import with_row_number
 from hirewise.operators.quality import key_violations
 from hirewise.session import ensure_checkpoint_dir
-from hirewise.sources.tables import TABLES, read_table, table_path
+from hirewise.sources.tables import TABLES, read_table, stored_keys, table_path
 
 
 class AppendRejected(Exception):
@@ -82,19 +82,19 @@ def append_strict(spark: SparkSession, store_dir: str, table: str, batch: DataFr
     ensure_checkpoint_dir(spark)
     spec = TABLES[table]
     batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
-    stored = read_table(spark, store_dir, table).select(spec.key)
+    # Materialised first, so that the rows checked are the rows written.
+    batch = batch.checkpoint(eager=True)
     repeated = (
         batch.groupBy(spec.key)
         .agg(F.count("*").alias("n"))
         .where(F.col(spec.key).isNull() | (F.col("n") > 1))
         .select(spec.key)
     )
-    taken = batch.select(spec.key).join(stored, spec.key, "left_semi")
+    taken = stored_keys(spark, store_dir, table, batch.select(spec.key))
     offending = repeated.unionByName(taken).distinct()
     sample = [r[0] for r in offending.limit(20).collect()]
     if sample:
         raise AppendRejected(table, offending, sample)
-    batch = batch.checkpoint(eager=True)
     n = batch.count()
     batch.write.mode("append").parquet(table_path(store_dir, table))
     return n
@@ -121,8 +121,9 @@ def insert_if_absent(
         .groupBy(key)
         .agg(F.min_by(F.struct(*others), rank).alias("_row"))
         .select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
+        .checkpoint(eager=True)
     )
-    stored = read_table(spark, store_dir, table).select(key)
+    stored = stored_keys(spark, store_dir, table, firsts.select(key))
     new_rows = firsts.join(stored, key, "left_anti").select(
         *[F.col(f.name).cast(f.dataType) for f in spec.schema.fields]
     )

@@ -1,9 +1,9 @@
 """Durable progress for loaders that append to the store.
 
 A run stages the rows it will add to each table and one status row per file
-under ``<log_dir>/staged/<run>``, then appends to the store the staged rows
-whose ids are not stored yet, checks that none of those ids is now stored
-twice (a load that leaves repeated keys fails), then appends the statuses to
+under ``<log_dir>/staged/<run>``, checks that no id would be stored twice (such
+a load fails and leaves the store as it was), then appends to the store the
+staged rows whose ids are not stored yet, then appends the statuses to
 ``<log_dir>/status.parquet``, which commits the run, and finally leaves a
 ``_COMMITTED`` marker in the run folder. On restart, any staged run without a
 marker is checked and, if its statuses are missing, finished first (its
@@ -19,7 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirewise.sources.tables import TABLES, read_table, table_path
+from hirewise.session import ensure_checkpoint_dir
+from hirewise.sources.tables import TABLES, stored_keys, table_path
 
 STATUS_SCHEMA = "file_id bigint, status string, line_no bigint, rows_added bigint"
 
@@ -66,63 +67,31 @@ def read_status(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 class KeyViolation(Exception):
-    """A load left an id in the store more than once; its run is not committed."""
+    """A load would leave an id in the store more than once; nothing of it is written."""
 
 
 def commit(spark: SparkSession, stage: str, store_dir: str, log_dir: str) -> None:
-    """Append a staged run's rows, check their keys, then commit its statuses."""
-    written = []
+    """Check a staged run's keys, append its rows, then commit its statuses."""
+    ensure_checkpoint_dir(spark)
+    missing = {}
     for t, spec in TABLES.items():
         staged_path = os.path.join(stage, t)
         if not path_exists(spark, staged_path):
             continue
-        staged = spark.read.parquet(staged_path).select(*spec.columns)
-        stored = read_table(spark, store_dir, t).select("id")
-        missing = staged.join(stored, "id", "left_anti").select(
-            *[F.col(f.name).cast(f.dataType) for f in spec.schema.fields]
-        )
-        missing.write.mode("append").parquet(table_path(store_dir, t))
-        written.append((t, staged.select(F.lit(t).alias("table"), "id")))
-    _check_keys(spark, store_dir, written)
+        staged = spark.read.parquet(staged_path).select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
+        held = stored_keys(spark, store_dir, t, staged.select("id")).checkpoint(eager=True)
+        missing[t] = staged.join(held, "id", "left_anti").select(*spec.columns)
+        ids = held.unionByName(missing[t].select("id"))
+        repeated = [r["id"] for r in ids.groupBy("id").count().where("count > 1").limit(20).collect()]
+        if repeated:
+            raise KeyViolation(f"{t}: ids would be stored more than once, such as {repeated}")
+    for t, rows in missing.items():
+        rows.write.mode("append").parquet(table_path(store_dir, t))
     spark.read.parquet(os.path.join(stage, "status")).write.mode("append").parquet(
         os.path.join(log_dir, "status.parquet")
     )
 
 
-def _check_keys(spark: SparkSession, store_dir: str, written: list) -> None:
-    """Fail when any id this run wrote is now stored more than once.
-
-    Only the written ids can have become repeated by the run. Each table's
-    scan is limited to the written id range, which Parquet row-group
-    statistics use to skip most of a large store.
-    """
-    if not written:
-        return
-    staged = written[0][1]
-    for _, df in written[1:]:
-        staged = staged.unionByName(df)
-    ranges = {r["table"]: (r["lo"], r["hi"]) for r in staged.groupBy("table").agg(
-        F.min("id").alias("lo"), F.max("id").alias("hi")).collect() if r["lo"] is not None}
-    stored = None
-    for t, (lo, hi) in ranges.items():
-        s = read_table(spark, store_dir, t).select(F.lit(t).alias("table"), "id").where(
-            F.col("id").between(lo, hi)
-        )
-        stored = s if stored is None else stored.unionByName(s)
-    if stored is None:
-        return
-    repeated = (
-        stored.join(staged, ["table", "id"], "left_semi")
-        .groupBy("table", "id")
-        .count()
-        .where(F.col("count") > 1)
-        .limit(20)
-        .collect()
-    )
-    if repeated:
-        raise KeyViolation(f"ids stored more than once: {[(r['table'], r['id']) for r in repeated]}")
-
-
 def run_load(
     spark: SparkSession,
     manifest: DataFrame,

@@ -11,6 +11,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -81,3 +82,14 @@ def read_table(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
 def read_parquet_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read any Parquet table ``<tables_dir>/<name>.parquet`` with its stored schema."""
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+
+
+def stored_keys(spark: SparkSession, tables_dir: str, name: str, ids: DataFrame) -> DataFrame:
+    """The rows' ``id`` of a stored table that are among ``ids``, as often as they are stored.
+
+    Only the range of ``ids`` is scanned, and a small ``ids`` is broadcast, so a
+    large store is not shuffled. ``ids`` is read twice and should be materialised.
+    """
+    low, high = ids.agg(F.min("id"), F.max("id")).first()
+    stored = read_table(spark, tables_dir, name).select("id")
+    return stored.where(F.lit(False) if low is None else F.col("id").between(low, high)).join(ids, "id", "left_semi")

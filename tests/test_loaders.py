@@ -114,6 +114,7 @@ def test_load_fails_when_it_would_repeat_a_key(spark, scratch):
     with pytest.raises(KeyViolation):
         commit(spark, stage, st, os.path.join(scratch, "log"))
     assert not os.path.exists(os.path.join(scratch, "log", "status.parquet"))
+    assert rows(spark, st, "jobs") == [(1, "A"), (2, "C"), (2, "D")]
 
 
 def test_upload_keeping_hire_ids(spark, scratch):
