@@ -357,8 +357,8 @@ def quoted_csv_source(spark: SparkSession, landing_root: str, manifest: DataFram
 
 
 def assemble_folder(spark: SparkSession, landing_root: str, manifest: DataFrame):
-    """Quoted records of the landing folder and the files with invalid UTF-8, checkpointed."""
+    """All lines of the landing folder, its quoted records and the files with invalid UTF-8, checkpointed."""
     ensure_checkpoint_dir(spark)
     lines = read_folder_lines(spark, landing_root, manifest, line_sep="\n").checkpoint(eager=True)
     bad_utf8 = lines.where(~F.col("valid_utf8")).select("file_id").distinct()
-    return quoted_records(lines).checkpoint(eager=True), bad_utf8
+    return lines, quoted_records(lines).checkpoint(eager=True), bad_utf8

@@ -1,7 +1,7 @@
 """Bronze, silver and gold build over the landing folder and the store.
 
-* bronze: every line of a routed landing file as a CSV record, with its file,
-  table and line number, fields kept as raw strings;
+* bronze: every line of a routed landing file as it came, with its file, table
+  and line number, blank and unreadable lines included;
 * silver: the typed, keyed store after the folder loader has taken every drop,
   with hires also written with their parsed hire time, partitioned by
   ``hire_year``; the keys are checked after the load;
@@ -68,9 +68,10 @@ def build(
     routed = manifest.select("file_id", "file_name", target_table("file_name").alias("table")).where(
         F.col("table").isNotNull()
     )
-    records, bad_utf8 = assemble_folder(spark, landing_root, manifest)
-    bronze = records.join(routed, "file_id")
-    bronze.write.mode("overwrite").parquet(os.path.join(lake_dir, "bronze", "records.parquet"))
+    lines, records, bad_utf8 = assemble_folder(spark, landing_root, manifest)
+    # Every line as it came, blank and unreadable ones included.
+    bronze = lines.select("file_id", "line_no", "raw", "valid_utf8").join(routed, "file_id")
+    bronze.write.mode("overwrite").parquet(os.path.join(lake_dir, "bronze", "lines.parquet"))
 
     folder_load(
         spark, landing_root, manifest, store_dir, os.path.join(lake_dir, "_load_log"),
@@ -78,15 +79,13 @@ def build(
     )
     assert_store_keys(spark, store_dir)
     hires = read_table(spark, store_dir, "hired_employees")
-    write_silver_hires(
-        with_hire_time(hires), os.path.join(lake_dir, "silver", "hired_employees.parquet")
-    )
-
-
+    silver = with_hire_time(hires)
     silver_path = os.path.join(lake_dir, "silver", "hired_employees.parquet")
+    write_silver_hires(silver, silver_path)
+
     departments = read_table(spark, store_dir, "departments")
     jobs = read_table(spark, store_dir, "jobs")
-    counted = imputed_year_hires(spark.read.parquet(silver_path), year)
+    counted = imputed_year_hires(spark.read.schema(silver.schema).parquet(silver_path), year)
     quarterly = os.path.join(lake_dir, "gold", "hires_by_quarter.parquet")
     above = os.path.join(lake_dir, "gold", "departments_above_mean.parquet")
     reports.quarterly_from_counted(counted, departments, jobs, ["department", "job"]).orderBy(

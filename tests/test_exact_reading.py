@@ -11,6 +11,7 @@ from hirewise.functions.csv_records import parse_record
 from hirewise.functions.integers import strict_bigint
 from hirewise.functions.legacy_dates import legacy_year
 from hirewise.plans.folder import folder_load, quoted_csv_source
+from hirewise.plans.medallion import build
 from hirewise.plans.reports import counted_hires
 from hirewise.streaming.landing import run_landing_stream
 from hirewise.streaming.report import run_incremental_quarterly_report
@@ -103,3 +104,17 @@ def test_stream_takes_drops_in_order_of_their_first_file(spark, scratch):
     run_landing_stream(spark, root, files, stores[0], os.path.join(scratch, "log1"), max_files_per_trigger=2)
     folder_load(spark, root, files, stores[1], os.path.join(scratch, "log2"))
     assert rows(spark, stores[0], "jobs") == rows(spark, stores[1], "jobs") == [(1, "early")]
+
+
+def test_bronze_holds_every_routed_line_and_a_store_may_lack_hires(spark, scratch):
+    root = os.path.join(scratch, "landing")
+    files = make_landing(
+        spark, root,
+        [(1, 1, "jobs.csv", b"1,A\n\nbad\n"), (2, 1, "departments.csv", b"1,\xff\n2,B\n"), (3, 1, "notes.txt", b"-\n")],
+    )
+    store, lake = make_store(spark, os.path.join(scratch, "store")), os.path.join(scratch, "lake")
+    assert build(spark, root, files, store, lake).count() == 0
+    bronze = spark.read.parquet(os.path.join(lake, "bronze", "lines.parquet")).collect()
+    assert sorted((r["file_id"], r["line_no"], bytes(r["raw"])) for r in bronze) == [
+        (1, 1, b"1,A"), (1, 2, b""), (1, 3, b"bad"), (2, 1, b"1,\xff"), (2, 2, b"2,B"),
+    ]
