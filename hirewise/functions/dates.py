@@ -50,10 +50,14 @@ def hire_timestamp(text: Column | str) -> Column:
     return F.when(hire_time_matches(t), F.try_to_timestamp(trimmed, F.lit(_PARSE_FORMAT)))
 
 
+def utc_date(ts: Column | str) -> Column:
+    """Calendar day of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
 def utc_year(ts: Column | str) -> Column:
     """Calendar year of an instant in UTC, whatever the session time zone."""
-    day = F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int")
-    return F.year(F.date_from_unix_date(day))
+    return F.year(utc_date(ts))
 
 
 def text_quarter(text: Column | str) -> Column:

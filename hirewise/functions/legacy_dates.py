@@ -4,9 +4,10 @@ The original store kept hire times as text and took the year with its SQL
 date functions. That reading is more lenient than the hire-time rule used
 elsewhere in this package:
 
-* ``YYYY-MM-DD``, optionally followed by ``T`` or spaces and ``HH:MM``, optional
-  ``:SS`` and fraction, then an optional ``Z``/``z`` or ``+HH:MM``/``-HH:MM``;
-  spaces may follow but not lead, and a bare date takes no zone;
+* ``YYYY-MM-DD``, optionally followed by any run of ``T`` and white space, even
+  none, and ``HH:MM``, optional ``:SS`` and fraction, then an optional ``Z``/``z``
+  or ``+HH:MM``/``-HH:MM``; ASCII white space may stand before the zone and at
+  the end but not lead, and a bare date takes no zone;
 * days 01-31 are accepted in every month and roll over (``2021-02-30`` is
   2 March), hours run to 24;
 * a bare number is a Julian day number;
@@ -24,10 +25,10 @@ from pyspark.sql import functions as F
 
 # Accepted date-and-time text, with groups for each part.
 LEGACY_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})[ T]*(?:(\d{2}):(\d{2})(?::(\d{2})(\.\d*)?)? *"
-    r"([Zz]|[+-]\d{2}:\d{2})? *)?\z"
+    r"^(\d{4})-(\d{2})-(\d{2})[\t-\r T]*(?:(\d{2}):(\d{2})(?::(\d{2})(\.\d+)?)?[\t-\r ]*"
+    r"([Zz]|[+-]\d{2}:\d{2})?[\t-\r ]*)?\z"
 )
-JULIAN_PATTERN = r"^ *[+-]?(?:\d+\.?\d*|\.\d+) *$"
+JULIAN_PATTERN = r"^[+-]?(?:\d+\.?\d*|\.\d+)[\t-\r ]*\z"
 # Julian day number of 1970-01-01T00:00:00 UTC.
 UNIX_EPOCH_JULIAN_DAY = 2440587.5
 
@@ -59,7 +60,7 @@ def legacy_hire_seconds(text: Column) -> Column:
     day = F.date_add(first, d - 1)
     days = F.unix_date(day).try_cast("double")
     secs = days * 86400 + hh * 3600 + mi * 60 + ss + frac - off * 60
-    julian = F.trim(text).try_cast("double")
+    julian = F.regexp_extract(text, r"^[+-]?[\d.]+", 0).try_cast("double")
     jsecs = (julian - F.lit(UNIX_EPOCH_JULIAN_DAY)) * 86400
     now = F.unix_micros(F.current_timestamp()) / 1e6
     return (

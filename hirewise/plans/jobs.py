@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hirewise.functions.dates import with_hire_time
 from hirewise.operators import quality, store
-from hirewise.plans import feed_checks, reports
+from hirewise.plans import feed_checks, history, reports
 from hirewise.session import new_work_dir
 from hirewise.sources.landing import read_landing_feed, route_by_file_name
 from hirewise.sources.tables import read_table
@@ -84,6 +84,15 @@ def dimension_rows_without_hires(spark: SparkSession, d: str, year: int = 2021)
     return reports.dimension_rows_without_hires(h, dep, j, year)
 
 
+def hiring_trend(spark: SparkSession, d: str) -> DataFrame:
+    h, dep, _ = _hdj(spark, d)
+    return reports.hiring_trend(h, dep)
+
+
+def hires_by_quarter_drift(spark: SparkSession, d: str, year: int = 2021) -> DataFrame:
+    return reports.hires_by_quarter_drift(*_hdj(spark, d), year)
+
+
 # Data quality --------------------------------------------------------------
 
 
@@ -219,6 +228,11 @@ def ignored_dimension_updates(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def dimension_history(spark: SparkSession, d: str) -> DataFrame:
+    files, lines = read_landing_feed(spark, d)
+    return history.dimension_history(read_table(spark, d, "departments"), read_table(spark, d, "jobs"), files, lines)
+
+
 def duplicate_landing_files(spark: SparkSession, d: str) -> DataFrame:
     files, lines = read_landing_feed(spark, d)
     return feed_checks.duplicate_landing_files(files, lines)

@@ -17,7 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirewise.functions.dates import hire_timestamp, text_quarter, utc_year
+from hirewise.functions.dates import hire_timestamp, text_quarter, utc_date, utc_year
+from hirewise.functions.legacy_dates import legacy_quarter, legacy_year
+from hirewise.session import ensure_checkpoint_dir
 from hirewise.sources.tables import read_table
 
 QUARTERS = (1, 2, 3, 4)
@@ -295,8 +297,6 @@ def hires_by_quarter_legacy_dates(
     those of :func:`hires_by_quarter`; hires whose text quarter falls outside
     1-4 still make their (department, job) row appear, with zero counts.
     """
-    from hirewise.functions.legacy_dates import legacy_quarter, legacy_year
-
     h = hires.select(
         "department_id",
         "job_id",
@@ -313,6 +313,55 @@ def hires_by_quarter_legacy_dates(
     )
 
 
+def hires_by_quarter_drift(
+    hires: DataFrame, departments: DataFrame, jobs: DataFrame, year: int = 2021
+) -> DataFrame:
+    """How the quarterly report changes under the original store's lenient date reading.
+
+    One row per department name, job title and quarter with a hire under either
+    reading: ``strict_hires``, ``legacy_hires`` and their ``difference``. Hires
+    that either reading puts outside quarters 1 to 4 are left out.
+    """
+    time = F.col("datetime")
+    strict = F.when(utc_year(hire_timestamp(time)) == year, text_quarter(time))
+    legacy = F.when(legacy_year(time) == year, legacy_quarter(time))
+    read = hires.select("department_id", "job_id", strict.alias("strict"), legacy.alias("legacy"))
+    # Both readings take the quarter from the same characters, so a hire has one quarter or none.
+    quartered = read.withColumn("quarter", F.coalesce("strict", "legacy")).where(F.col("quarter").isin(*QUARTERS))
+    counts = _with_names(quartered, departments, jobs).groupBy("department", "job", "quarter").agg(
+        F.count("strict").alias("strict_hires"), F.count("legacy").alias("legacy_hires")
+    )
+    return counts.withColumn("difference", F.col("legacy_hires") - F.col("strict_hires"))
+
+
+def hiring_trend(hires: DataFrame, departments: DataFrame) -> DataFrame:
+    """Hires per department and month, with the running total and the same month a year before.
+
+    Every department with a hire gets every month from the first to the last in
+    which any department hired, by the UTC time of the hire. ``hires_year_before``
+    is NULL for the first twelve months. Windows run over months, never over hires.
+    """
+    ensure_checkpoint_dir(hires.sparkSession)
+    month = F.trunc(utc_date(hire_timestamp("datetime")), "MM")
+    per_id = hires.groupBy("department_id", month.alias("month")).agg(F.count("*").alias("hires")).where("month IS NOT NULL")
+    counts = per_id.join(
+        departments.select(F.col("id").alias("department_id"), "department"), "department_id"
+    ).checkpoint(eager=True)
+    first, last = counts.agg(F.min("month"), F.max("month")).first()
+    span = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))
+    months = counts.select("department_id", "department").distinct().withColumn("month", F.explode(span))
+    full = months.join(counts.select("department_id", "month", "hires"), ["department_id", "month"], "left").fillna(0, ["hires"])
+    by_month = Window.partitionBy("department_id").orderBy("month")
+    return full.select(
+        F.col("department_id").alias("id"),
+        "department",
+        "month",
+        "hires",
+        F.sum("hires").over(by_month).alias("total_hires"),
+        F.lag("hires", 12).over(by_month).alias("hires_year_before"),
+    )
+
+
 def hire_year_shift(hires: DataFrame) -> DataFrame:
     """Hires whose UTC year differs from the year written in the text.
 
