@@ -33,7 +33,7 @@ from hirewise.functions.integers import strict_bigint
 from hirewise.functions.lines import field
 from hirewise.plans.load_log import require_folder, run_load
 from hirewise.session import ensure_checkpoint_dir
-from hirewise.sources.landing import read_folder_lines, target_table
+from hirewise.sources.landing import list_landing_files, read_folder_lines, target_table
 from hirewise.sources.tables import TABLES, read_table
 
 _log = logging.getLogger(__name__)
@@ -179,7 +179,8 @@ def plan_folder_load(
     n = F.size("fields")
     rid = strict_bigint(field("fields", 1))
     shape_bad = F.when(F.col("table") == "hired_employees", n != 5).otherwise(n < 2)
-    rec = rec.withColumn("id", rid).withColumn("shape_bad", shape_bad | rid.isNull())
+    rec = rec.withColumn("id", rid).withColumn("wrong_width", shape_bad).withColumn("shape_bad", shape_bad | rid.isNull())
+    read = rec
     first_in_file = rec.where(F.col("id").isNotNull()).groupBy("file_id", "id").agg(
         F.min("line_no").alias("first_line")
     )
@@ -237,8 +238,19 @@ def plan_folder_load(
         "file_id",
     )
     added = loaded.groupBy("file_id").agg(F.count("*").alias("rows_added"))
+    wanted = F.when(F.col("table") == "hired_employees", F.lit("5 fields")).otherwise(F.lit("at least 2 fields"))
+    fault = (
+        F.when(F.col("wrong_width"), F.format_string("line %d has %d fields, not %s", "line_no", F.size("fields"), wanted))
+        .when(F.col("id").isNull(), F.format_string("line %d: id '%s' is not an integer", "line_no", field("fields", 1)))
+        .otherwise(F.format_string("line %d: id %d is taken already", "line_no", "id"))
+    )
+    # One row per file: its first bad record.
+    faults = read.join(settled.select("file_id", F.col("cut").alias("line_no")), ["file_id", "line_no"]).select(
+        "file_id", fault.alias("fault")
+    )
     status = (
         m.join(settled, "file_id", "left")
+        .join(faults, "file_id", "left")
         .join(added, "file_id", "left")
         .join(bad_utf8.withColumn("bad", F.lit(True)), "file_id", "left")
         .select(
@@ -249,6 +261,10 @@ def plan_folder_load(
             .when(F.coalesce("rows_added", F.lit(0)) == 0, F.lit("rejected"))
             .otherwise(F.lit("partial"))
             .alias("status"),
+            F.when(F.col("table").isNull(), F.lit("no table takes a file of this name"))
+            .when(F.col("bad"), F.lit("not valid UTF-8"))
+            .otherwise(F.col("fault"))
+            .alias("reason"),
             F.when(F.col("table").isNotNull() & F.col("bad").isNull(), F.col("cut"))
             .cast("bigint")
             .alias("line_no"),
@@ -318,7 +334,6 @@ def folder_load(
     manifest: DataFrame,
     store_dir: str,
     log_dir: str,
-    paths: list[str] | None = None,
     prepared: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Load every drop under the landing root into the store; returns all file statuses.
@@ -339,7 +354,7 @@ def folder_load(
             bad_utf8 = bad_utf8.join(keep, "file_id", "left_semi")
             return plan_folder_load(spark, records, bad_utf8, pending, store_dir, manifest)
         lines = (
-            read_folder_lines(spark, landing_root, manifest, line_sep="\n", paths=paths)
+            read_folder_lines(spark, landing_root, manifest, line_sep="\n")
             .join(pending.select("file_id"), "file_id", "left_semi")
             .checkpoint(eager=True)
         )
@@ -350,10 +365,36 @@ def folder_load(
     return run_load(spark, manifest, store_dir, log_dir, plan)
 
 
+def load_plain_folder(spark: SparkSession, landing_root: str, store_dir: str, log_dir: str) -> DataFrame:
+    """Load all CSV files below a folder by the rules of :func:`folder_load`, without a manifest.
+
+    Each folder that holds files is one drop; drops are loaded by name, in byte
+    order. Returns the load log: one row per file, with the ``reason`` why it
+    was not loaded whole.
+    """
+    require_folder(spark, landing_root)
+    found = list_landing_files(spark, landing_root)
+    status = folder_load(spark, landing_root, found, store_dir, log_dir)
+    return found.join(status, "file_id").select(
+        F.col("drop_name").alias("folder"), "file_name", "status", "reason", "line_no", "rows_added"
+    )
+
+
+def load_status_summary(manifest: DataFrame, status: DataFrame) -> DataFrame:
+    """Files and stored rows per drop and load status, with the drop's first arrival."""
+    drops = manifest.groupBy("drop_id").agg(F.min("arrived_at").alias("first_arrived_at"))
+    counts = manifest.select("file_id", "drop_id").join(status, "file_id").groupBy("drop_id", "status").agg(
+        F.count("*").alias("files"), F.sum("rows_added").alias("rows_added")
+    )
+    return counts.join(drops, "drop_id").select("drop_id", "status", "first_arrived_at", "files", "rows_added")
+
+
 def quoted_csv_source(spark: SparkSession, landing_root: str, manifest: DataFrame) -> DataFrame:
-    """Records of every landing file under standard CSV quoting (file_id, line_no, fields)."""
-    lines = read_folder_lines(spark, landing_root, manifest, line_sep="\n")
-    return quoted_records(lines)
+    """Records of every landing file under standard CSV quoting (file_id, line_no, fields).
+
+    LF, CR LF and a lone CR end a line; inside quotes each is read as a line feed.
+    """
+    return quoted_records(read_folder_lines(spark, landing_root, manifest))
 
 
 def assemble_folder(spark: SparkSession, landing_root: str, manifest: DataFrame):

@@ -5,7 +5,8 @@ under ``<log_dir>/staged/<run>``, checks that no id would be stored twice (such
 a load fails and leaves the store as it was), then appends to the store the
 staged rows whose ids are not stored yet, then appends the statuses to
 ``<log_dir>/status.parquet``, which commits the run, and finally leaves a
-``_COMMITTED`` marker in the run folder. On restart, any staged run without a
+``_COMMITTED`` marker in the run folder. A plan may stage further tables, such
+as a quarantine, which stay in the run folders (see :func:`staged_rows`). On restart, any staged run without a
 marker is checked and, if its statuses are missing, finished first (its
 appends skip rows already written); files with a committed status are never
 loaded again. One writer at a time is assumed.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from hirewise.session import ensure_checkpoint_dir
 from hirewise.sources.tables import TABLES, stored_keys, table_path
 
-STATUS_SCHEMA = "file_id bigint, status string, line_no bigint, rows_added bigint"
+STATUS_SCHEMA = "file_id bigint, status string, reason string, line_no bigint, rows_added bigint"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -46,6 +47,19 @@ def is_marked_committed(spark: SparkSession, stage: str) -> bool:
     return path_exists(spark, os.path.join(stage, "_COMMITTED"))
 
 
+def is_staged(spark: SparkSession, stage: str) -> bool:
+    """Whether a run folder is complete: its statuses are written last."""
+    return path_exists(spark, os.path.join(stage, "status", "_SUCCESS"))
+
+
+def staged_rows(spark: SparkSession, log_dir: str, name: str, schema: str) -> DataFrame:
+    """A table that loads keep beside the store, over all committed runs."""
+    root = os.path.join(log_dir, "staged")
+    stages = [os.path.join(root, run) for run in list_dirs(spark, root)]
+    paths = [os.path.join(s, name) for s in stages if is_marked_committed(spark, s)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -102,7 +116,8 @@ def run_load(
     """Load every manifest file without a committed status; returns all statuses.
 
     ``plan(pending_manifest)`` returns the rows to add per table and the
-    status rows, computed against the store as it stands.
+    status rows, computed against the store as it stands. A status says in
+    ``reason`` why a file was not loaded whole.
     """
     staged_root = os.path.join(log_dir, "staged")
     done = read_status(spark, log_dir)
@@ -110,7 +125,7 @@ def run_load(
     for run in runs:
         stage = os.path.join(staged_root, run)
         # Committed runs carry a marker, so a long-lived log is not re-read.
-        if is_marked_committed(spark, stage) or not path_exists(spark, os.path.join(stage, "status")):
+        if is_marked_committed(spark, stage) or not is_staged(spark, stage):
             continue
         staged_status = spark.read.parquet(os.path.join(stage, "status"))
         if not staged_status.join(done, "file_id", "left_anti").isEmpty():

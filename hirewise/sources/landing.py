@@ -18,6 +18,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 from hirewise.functions.lines import as_text, split_fields, strip_bom, strip_trailing_cr
 from hirewise.sources.tables import FILE_ROUTES
@@ -106,17 +108,54 @@ def path_below(spark: SparkSession, root: str, path: F.Column, encoded: bool = T
 
 def folder_manifest(files: DataFrame) -> DataFrame:
     """The manifest with each file's path relative to the landing root."""
-    return files.withColumn("rel_path", F.concat_ws("/", "drop_name", "file_name"))
+    folder = F.when(F.col("drop_name") == "", "").otherwise(F.concat("drop_name", F.lit("/")))
+    return files.withColumn("rel_path", F.concat(folder, "file_name"))
 
 
-def read_folder_lines(
-    spark: SparkSession,
-    root: str,
-    manifest: DataFrame,
-    line_sep: str | None = None,
-    paths: list[str] | None = None,
-) -> DataFrame:
-    """Every line of every file under the landing root, with its 1-based line number.
+def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """A manifest made from the files below ``root``, zero-byte ones included.
+
+    A file's id is a hash of its path, so it stays the same from run to run.
+    The folder's name serves as the drop's id and all files count as arrived at
+    once, so drops follow each other by name. Files and folders whose name
+    begins with ``_`` or ``.`` are left out, as in all of Spark's readers.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    top = system.makeQualified(folder).toUri().getPath().rstrip("/") + "/"
+    listing = system.listFiles(folder, True)
+    found = []
+    while listing.hasNext():
+        path = listing.next().getPath().toUri().getPath()[len(top) :]
+        if not any(part.startswith(("_", ".")) for part in path.split("/")):
+            found.append(os.path.split(path))
+    names = spark.createDataFrame(found, "drop_name string, file_name string")
+    return names.select(
+        F.xxhash64("drop_name", "file_name").alias("file_id"),
+        F.col("drop_name").alias("drop_id"),
+        "drop_name",
+        "file_name",
+        F.lit(0).cast("timestamp").alias("arrived_at"),
+    )
+
+
+def scan_folder(reader: DataFrameReader | DataStreamReader, root: str, line_sep: str | None = None) -> DataFrame:
+    """The text lines below ``root`` with their file's path and the start of their file split."""
+    reader = reader.format("text").option("recursiveFileLookup", "true")
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
+    return reader.load(root).select(
+        "value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block")
+    )
+
+
+def read_folder_lines(spark: SparkSession, root: str, manifest: DataFrame, line_sep: str | None = None) -> DataFrame:
+    """Every line of every file under the landing root (see :func:`number_lines`)."""
+    return number_lines(scan_folder(spark.read, root, line_sep), root, manifest, line_sep)
+
+
+def number_lines(scan: DataFrame, root: str, manifest: DataFrame, line_sep: str | None = None) -> DataFrame:
+    """The lines of :func:`scan_folder` with their file and 1-based line number.
 
     ``line_sep=None`` ends lines at LF, CR LF or CR; ``line_sep="\\n"`` ends them
     at LF only and removes one trailing CR (so CR LF also ends a line). A final
@@ -132,17 +171,10 @@ def read_folder_lines(
 
     Returns file_id, split (the start offset of the file split holding the
     line), line_no, ``raw`` bytes, ``valid_utf8``, ``text`` and the manifest
-    columns. Zero-byte files have no lines. ``paths`` limits the scan
-    to the given files under the root.
+    columns. Zero-byte files have no lines.
     """
-    reader = spark.read.format("text").option("recursiveFileLookup", "true")
-    if line_sep is not None:
-        reader = reader.option("lineSep", line_sep)
-    scanned = (reader.load(paths) if paths else reader.load(root)).select(
-        F.col("value").cast("binary").alias("content"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("mono"),
+    scanned = scan.select(
+        F.col("value").cast("binary").alias("content"), "path", "block", F.monotonically_increasing_id().alias("mono")
     )
     splits = scanned.groupBy("path", "block").agg(
         F.min("mono").alias("mono0"), F.count("*").alias("n")
@@ -156,7 +188,7 @@ def read_folder_lines(
     # Files are matched to the manifest on this small table (one row per
     # split), so the lines themselves are never shuffled by file path.
     m = folder_manifest(manifest)
-    offsets = offsets.withColumn("rel_path", path_below(spark, root, F.col("path"))).join(m, "rel_path", "inner")
+    offsets = offsets.withColumn("rel_path", path_below(scan.sparkSession, root, F.col("path"))).join(m, "rel_path", "inner")
     out = scanned.join(offsets, ["path", "block"]).select(
         *[c for c in m.columns if c != "rel_path"],
         "rel_path",

@@ -28,10 +28,6 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
-    @property
-    def min_fields(self) -> int:
-        return len(self.schema.fields)
-
 
 DEPARTMENTS = TableSpec(
     "departments",
@@ -79,11 +75,6 @@ def read_table(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
     return spark.read.schema(spec.schema).parquet(table_path(store_dir, table))
 
 
-def read_parquet_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read any Parquet table ``<tables_dir>/<name>.parquet`` with its stored schema."""
-    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
-
-
 def stored_keys(spark: SparkSession, tables_dir: str, name: str, ids: DataFrame) -> DataFrame:
     """The rows' ``id`` of a stored table that are among ``ids``, as often as they are stored.
 

@@ -1,13 +1,11 @@
 """Landing-area streams: files are loaded as they arrive, surviving stops and restarts.
 
-The landing folder is read with Spark's file stream source (``binaryFile``
-with only the path selected, so file contents are not read by the source).
-The source delivers new files oldest first by modification time, which is the
-file's arrival. Each micro-batch resolves its paths to manifest files and runs
-the batch loader on just those files through the durable load log, so a
-replayed micro-batch never applies a file twice. Zero-byte files carry no data
-and are not listed by the source; a closing pass over the manifest gives them
-their status once the stream has drained.
+The landing folder is read as a stream of text lines. The source delivers new
+files oldest first by modification time, which is the file's arrival. Each
+micro-batch's lines are matched to their manifest files and loaded through the
+durable load log, so a replayed micro-batch never applies a file twice.
+Zero-byte files have no lines; a closing pass gives them their status once the
+stream has drained. Lines and paths stay in DataFrames throughout.
 """
 
 from __future__ import annotations
@@ -16,62 +14,45 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hirewise.plans import folder as folder_plans
 from hirewise.plans import upload as upload_plans
 from hirewise.plans.load_log import read_status, require_folder, run_load
 from hirewise.session import ensure_checkpoint_dir
-from hirewise.sources.landing import folder_manifest, path_below, read_folder_lines
+from hirewise.sources.landing import folder_manifest, number_lines, path_below, scan_folder
 
+LINE_ENDS = {"folder": "\n", "upload": None}  # as the batch loaders read files
 
-_BINARY_FILE_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType(), False),
-        T.StructField("modificationTime", T.TimestampType(), False),
-        T.StructField("length", T.LongType(), False),
-        T.StructField("content", T.BinaryType(), True),
-    ]
-)
 
+def _without_lines(spark: SparkSession, landing_root: str, manifest: DataFrame, log_dir: str) -> DataFrame:
+    """Files without a status that hold no byte; files that came after the stream ended are left to the next."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing_root)
+    filled = listed.select(path_below(spark, landing_root, F.col("path"), encoded=False).alias("rel_path"))
+    waiting = folder_manifest(manifest).join(read_status(spark, log_dir).select("file_id"), "file_id", "left_anti")
+    return waiting.join(filled, "rel_path", "left_anti").select(*manifest.columns)
 
-def _batch_loader(spark, landing_root, manifest, store_dir, log_dir, rules, max_lines):
-    m = folder_manifest(manifest)
-
-    def load(paths: list[str] | None):
-        if paths is None:
-            # Closing pass: only files that still have no status (zero-byte
-            # files, which the file source does not list), one row per file.
-            done = read_status(spark, log_dir).select("file_id")
-            rest = m.join(done, "file_id", "left_anti").select("rel_path")
-            paths = [r[0] for r in rest.collect()]
-            if not paths:
-                return
-        pending_manifest = m.where(F.col("rel_path").isin(paths)).drop("rel_path")
-        scan_paths = [os.path.join(landing_root, p) for p in paths]
-        if rules == "folder":
-
-            def plan(pending: DataFrame):
-                lines = (
-                    read_folder_lines(spark, landing_root, manifest, line_sep="\n", paths=scan_paths)
-                    .join(pending.select("file_id"), "file_id", "left_semi")
-                    .checkpoint(eager=True)
-                )
-                bad = lines.where(~F.col("valid_utf8")).select("file_id").distinct()
-                records = folder_plans.quoted_records(lines).checkpoint(eager=True)
-                return folder_plans.plan_folder_load(spark, records, bad, pending, store_dir, manifest)
 
+def _batch_loader(spark, landing_root, manifest, store_dir, log_dir, rules, max_lines):
+    """A function that loads the files of one micro-batch, or with None those without lines."""
+    line_sep = LINE_ENDS[rules]
+
+    def load(batch: DataFrame | None):
+        scan = scan_folder(spark.read, landing_root, line_sep).where(F.lit(False)) if batch is None else batch
+        lines = number_lines(scan, landing_root, manifest, line_sep).checkpoint(eager=True)
+        if batch is None:
+            files = _without_lines(spark, landing_root, manifest, log_dir)
         else:
+            files = manifest.join(lines.select("file_id"), "file_id", "left_semi")
 
-            def plan(pending: DataFrame):
-                lines = (
-                    read_folder_lines(spark, landing_root, manifest, paths=scan_paths)
-                    .join(pending.select("file_id"), "file_id", "left_semi")
-                    .checkpoint(eager=True)
-                )
-                return upload_plans.plan_upload(spark, lines, pending, store_dir, max_lines)
+        def plan(pending: DataFrame):
+            own = lines.join(pending.select("file_id"), "file_id", "left_semi")
+            if rules == "upload":
+                return upload_plans.plan_upload(spark, own, pending, store_dir, max_lines)
+            bad = own.where(~F.col("valid_utf8")).select("file_id").distinct()
+            records = folder_plans.quoted_records(own).checkpoint(eager=True)
+            return folder_plans.plan_folder_load(spark, records, bad, pending, store_dir, manifest)
 
-        run_load(spark, pending_manifest, store_dir, log_dir, plan)
+        run_load(spark, files, store_dir, log_dir, plan)
 
     return load
 
@@ -96,25 +77,13 @@ def run_landing_stream(
     require_folder(spark, landing_root)
     ensure_checkpoint_dir(spark)
     load = _batch_loader(spark, landing_root, manifest, store_dir, log_dir, rules, max_lines)
-    root = landing_root.rstrip("/")
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .option("maxFileAge", "36500d")  # by default files a week older than the newest are skipped
-    )
+    # By default files a week older than the newest are skipped.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.load(root).select("path")
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rel = path_below(spark, root, F.col("path"), encoded=False)
-        paths = [r[0] for r in batch.select(rel.alias("p")).distinct().collect()]
-        if paths:
-            load(paths)
-
     query = (
-        stream.writeStream.foreachBatch(each_batch)
+        scan_folder(reader, landing_root.rstrip("/"), LINE_ENDS[rules])
+        .writeStream.foreachBatch(lambda batch, _: load(batch))
         .option("checkpointLocation", os.path.join(log_dir, "_stream"))
         .trigger(availableNow=True)
         .start()
