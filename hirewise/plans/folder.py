@@ -286,8 +286,11 @@ def _settle(spark: SparkSession, files: DataFrame, cand: DataFrame) -> DataFrame
     id, and is unknown while an earlier file still holds that id between its
     own bounds. ``hi`` only falls and ``lo`` only rises; a file is settled
     when they meet. The earliest open file always settles, and certainly
-    loaded prefixes settle later files before their own files are done.
+    loaded prefixes settle later files before their own files are done. Only
+    ids that several files hold can conflict, so the waves read no others.
     """
+    shared = cand.groupBy("table", "id").count().where("count > 1")  # a file holds a candidate's id once
+    contested = cand.join(shared, ["table", "id"], "left_semi").checkpoint(eager=True)
     bounds = files.select(
         "file_id",
         F.lit(0).cast("bigint").alias("lo"),
@@ -296,7 +299,7 @@ def _settle(spark: SparkSession, files: DataFrame, cand: DataFrame) -> DataFrame
     waves = 0
     while not bounds.where(F.col("lo") < F.col("hi")).isEmpty():
         waves += 1
-        c = cand.join(bounds, "file_id")
+        c = contested.join(bounds, "file_id")
         zone_rows = (F.col("line_no") >= F.col("lo")) & (F.col("line_no") < F.col("hi"))
         per_id = c.groupBy("table", "id").agg(
             F.min(F.when(F.col("line_no") < F.col("lo"), F.col("ford"))).alias("first_loader"),

@@ -169,14 +169,11 @@ def silver_hires(spark: SparkSession, d: str) -> DataFrame:
 def write_silver_hires(silver: DataFrame, path: str) -> None:
     """Write silver hires partitioned by hire_year.
 
-    Rows are range-partitioned on (hire_year, id) first: sampled range bounds
-    split a large year across many equally sized tasks, while each task still
-    holds one or two years, so the write makes few files per year and no task
-    writes a whole year.
+    Rebalancing brings a year together and splits a large one over several
+    tasks by its measured size, so files are neither tiny nor huge and each hire
+    time is parsed once.
     """
-    silver.repartitionByRange("hire_year", "id").write.mode("overwrite").partitionBy(
-        "hire_year"
-    ).parquet(path)
+    silver.hint("rebalance", "hire_year").write.mode("overwrite").partitionBy("hire_year").parquet(path)
 
 
 # Store ---------------------------------------------------------------------

@@ -4,7 +4,7 @@
   and line number, blank and unreadable lines included;
 * silver: the typed, keyed store after the folder loader has taken every drop,
   with hires also written with their parsed hire time, partitioned by
-  ``hire_year``; the keys are checked after the load;
+  ``hire_year``; the loader checks the keys it adds;
 * gold: the 2021 quarterly and above-mean reports over imputed silver hires.
   Imputation happens on the way to gold and is never written back to silver.
 """
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from hirewise.functions.dates import hire_timestamp, text_quarter, utc_year, with_hire_time
 from hirewise.operators.quality import IMPUTE_DEFAULTS
-from hirewise.operators.store import assert_store_keys
 from hirewise.plans import reports
 from hirewise.plans.folder import assemble_folder, folder_load
 from hirewise.plans.jobs import write_silver_hires
@@ -77,7 +76,6 @@ def build(
         spark, landing_root, manifest, store_dir, os.path.join(lake_dir, "_load_log"),
         prepared=(records, bad_utf8),
     )
-    assert_store_keys(spark, store_dir)
     hires = read_table(spark, store_dir, "hired_employees")
     silver = with_hire_time(hires)
     silver_path = os.path.join(lake_dir, "silver", "hired_employees.parquet")
