@@ -35,14 +35,16 @@ def declare_tables(spark: SparkSession, store_dir: str) -> DataFrame:
     """Create any missing store table with its fixed schema; existing tables are untouched.
 
     Returns one row per declared column: table_name, position, column_name,
-    data_type and is_key, as read back from the tables themselves.
+    data_type and is_key, as stored. A stored table with other columns is an error.
     """
     rows = []
     for spec in TABLES.values():
         path = table_path(store_dir, spec.name)
         if not _exists(spark, path):
             spark.createDataFrame([], spec.schema).write.mode("errorifexists").parquet(path)
-        actual = read_table(spark, store_dir, spec.name).schema
+        actual = spark.read.parquet(path).schema
+        if [(f.name, f.dataType) for f in actual] != [(f.name, f.dataType) for f in spec.schema]:
+            raise ValueError(f"{path} has other columns than declared: {actual.simpleString()}")
         for i, f in enumerate(actual.fields, start=1):
             rows.append((spec.name, i, f.name, f.dataType.simpleString(), f.name == spec.key))
     return spark.createDataFrame(
@@ -63,8 +65,14 @@ def table_preview(df: DataFrame, n: int = 5, key: str = "id") -> DataFrame:
 
 
 def lookup_by_keys(df: DataFrame, keys: DataFrame, key: str = "id") -> DataFrame:
-    """Stored rows whose key is among ``keys``; repeated keys give one row, misses none."""
-    return df.join(keys.select(F.col(keys.columns[0]).alias(key)), key, "left_semi")
+    """Stored rows whose key is among ``keys``; repeated keys give one row, misses none.
+
+    Only the range of the keys is scanned, so Parquet skips row groups outside it.
+    """
+    wanted = keys.select(F.col(keys.columns[0]).alias(key))
+    low, high = wanted.agg(F.min(key), F.max(key)).first()
+    held = df.where(F.lit(False) if low is None else F.col(key).between(low, high))
+    return held.join(wanted, key, "left_semi")
 
 
 def lookup_by_id(spark: SparkSession, df: DataFrame, ids: list[int], key: str = "id") -> DataFrame:

@@ -256,7 +256,9 @@ def dimension_rows_without_hires(
     hires: DataFrame, departments: DataFrame, jobs: DataFrame, year: int = 2021
 ) -> DataFrame:
     """Departments and jobs with no valid hire in the year (the rows the mean leaves out)."""
-    h = counted_hires(hires, year)
+    ensure_checkpoint_dir(hires.sparkSession)
+    # No more rows than departments times jobs; the hires are read once.
+    h = counted_hires(hires, year).select("department_id", "job_id").distinct().checkpoint(eager=True)
     used_d = h.select(F.col("department_id").alias("id")).where(F.col("id").isNotNull())
     used_j = h.select(F.col("job_id").alias("id")).where(F.col("id").isNotNull())
     d = departments.join(used_d.distinct(), "id", "left_anti").select(

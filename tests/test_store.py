@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +67,9 @@ def test_preview_and_lookup(spark):
     df = spark.createDataFrame([(i, str(i), "d", 1, 1) for i in (9, 3, 7, 1, 5, 2)], HIRE)
     assert [r.id for r in store.table_preview(df, 3).collect()] == [1, 2, 3]
     assert sorted(r.id for r in store.lookup_by_id(spark, df, [3, 3, 4, 9]).collect()) == [3, 9]
+
+
+def test_declaring_over_a_table_with_other_columns_fails(spark, scratch):
+    spark.createDataFrame([(1, 2.0)], "code bigint, price double").write.parquet(os.path.join(scratch, "jobs.parquet"))
+    with pytest.raises(ValueError, match="other columns"):
+        store.declare_tables(spark, scratch)
