@@ -1,9 +1,9 @@
 """Find benchmark passages in training documents, also where they were edited or paraphrased.
 
-For every stretch of a test item, its word n-gram that is rarest in the corpus
-becomes a seed. A document that holds a seed is aligned with the item around
+A document that shares any word n-gram with a test item is aligned with it around
 that place by the Smith-Waterman algorithm, which tolerates changed, missing and
-added words, and the share of the item that aligns is its score.
+added words, and the share of the item that aligns is its score. Places that hold
+too few of the item's words to reach the wanted score are passed over.
 
 Benchmarks are small beside a corpus: they are sent to all tasks in blocks of a
 fixed size, so texts are read where they lie and never shuffled.
@@ -12,7 +12,6 @@ fixed size, so texts are read where they lie and never shuffled.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,19 +31,32 @@ def folded_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_FOLD).split()
 
 
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers of the runs that begin at ``starts``, one run after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class Benchmark:
-    """Test items as arrays of word numbers, with their n-grams."""
+    """Test items as arrays of word numbers, with the items that hold each n-gram."""
 
     def __init__(self, items: list[tuple[int, bytes]], gram_words: int):
         self.gram_words = gram_words
         self.vocabulary: dict[bytes, int] = {}
-        self.items = {}
+        kept = {}
         for item, text in items:
             words = folded_words(text)
             numbers = [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words]
             if len(words) >= gram_words:
-                self.items[item] = np.array(numbers, dtype=np.int64)
-        self.grams = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(self.all_grams, self.items.values())]))
+                kept[item] = np.array(numbers, dtype=np.int64)
+        self.items = list(kept)
+        self.sizes = np.array([len(n) for n in kept.values()], dtype=np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.words = np.concatenate([np.zeros(0, np.int64), *kept.values()])
+        grams = np.concatenate([np.zeros(0, np.uint64), *map(self.all_grams, kept.values())])
+        order = np.argsort(grams, kind="stable")
+        self.grams, first = np.unique(grams[order], return_index=True)
+        self.first = np.append(first, len(grams))  # where each gram's items begin in holders
+        self.holders = np.repeat(np.arange(len(kept), dtype=np.int32), self.sizes - gram_words + 1)[order]
 
     def numbers(self, text: bytes | None) -> np.ndarray:
         """A text's words as numbers; -1 for a word that no item has."""
@@ -59,26 +71,27 @@ class Benchmark:
             value ^= value >> np.uint64(29)
         return value
 
-    def found(self, numbers: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places in ``numbers`` where one of the sorted grams ``wanted`` begins, and those grams."""
+    def found(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``numbers`` where a gram of any item begins, and those grams, sorted by gram."""
         known = np.concatenate(([0], np.cumsum(numbers >= 0)))
         starts = np.nonzero(known[self.gram_words :] - known[: -self.gram_words] == self.gram_words)[0]
-        if not len(starts) or not len(wanted):
-            return starts[:0], wanted[:0]
+        if not len(starts) or not len(self.grams):
+            return starts[:0], self.grams[:0]
         grams = self.all_grams(numbers)[starts]
-        hit = wanted[np.minimum(np.searchsorted(wanted, grams), len(wanted) - 1)] == grams
-        return starts[hit], grams[hit]
-
-    def seeds(self, documents: dict[int, int], stretch: int) -> dict[int, list[tuple[int, int]]]:
-        """For each run of ``stretch`` grams of an item, the gram in the fewest documents: gram to (item, place)."""
-        chosen = defaultdict(set)
-        for item, numbers in self.items.items():
-            grams = self.all_grams(numbers).tolist()
-            rarity = [(documents.get(g, 0), i) for i, g in enumerate(grams)]
-            for i in range(max(1, len(grams) - stretch + 1)):
-                place = min(rarity[i : i + stretch])[1]
-                chosen[grams[place]].add((item, place))
-        return {g: sorted(places) for g, places in chosen.items()}
+        hit = self.grams[np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)] == grams
+        order = np.argsort(grams[hit], kind="stable")
+        return starts[hit][order], grams[hit][order]
+
+    def sharing(self, numbers: np.ndarray, grams: np.ndarray, min_score: float) -> np.ndarray:
+        """Items that have one of ``grams`` and, in a text of ``numbers``, enough of their words for ``min_score``."""
+        at = np.searchsorted(self.grams, np.unique(grams))
+        items = np.unique(self.holders[_runs(self.first[at], self.first[at + 1] - self.first[at])])
+        if not len(items):
+            return items
+        sizes, distinct = self.sizes[items], np.unique(numbers)
+        words = self.words[_runs(self.starts[items], sizes)]
+        held = distinct[np.minimum(np.searchsorted(distinct, words), len(distinct) - 1)] == words
+        return items[np.add.reduceat(held, np.cumsum(sizes) - sizes, dtype=np.int64) >= min_score * sizes]
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -98,11 +111,11 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def _passages(places: list[tuple[int, int]], item_words: int, text_words: int) -> Iterator[tuple[int, int]]:
-    """Stretches of a text around seeds found at (place in text, place in item), overlapping ones joined."""
+def _passages(offsets: np.ndarray, item_words: int, text_words: int) -> Iterator[tuple[int, int]]:
+    """Stretches of a text where an item may begin at one of ``offsets``, overlapping ones joined."""
     slack = item_words // 2
     start = end = -1
-    for at in sorted(p - i for p, i in places):
+    for at in np.unique(offsets).tolist():
         low, high = max(0, at - slack), min(text_words, at + item_words + slack)
         if low > end:
             if end >= 0:
@@ -112,49 +125,42 @@ def _passages(places: list[tuple[int, int]], item_words: int, text_words: int) -
     yield start, end
 
 
-def _matches(bench: Benchmark, seeds: dict, wanted: np.ndarray, numbers: np.ndarray, known: dict) -> Iterator[tuple]:
-    """Best alignment of each item with a text: item, score, first word, one past the last word."""
-    hits = defaultdict(list)
-    for place, gram in zip(*(a.tolist() for a in bench.found(numbers, wanted)), strict=True):
-        for item, at in seeds[gram]:
-            hits[item].append((place, at))
-    for item, places in hits.items():
-        words, best = bench.items[item], (0.0, 0, 0)
-        for low, high in _passages(places, len(words), len(numbers)):
+def _matches(bench: Benchmark, numbers: np.ndarray, min_score: float, known: dict) -> Iterator[tuple]:
+    """Best alignment of each item with a text, from ``min_score``: item, score, first word, one past the last word."""
+    places, grams = bench.found(numbers)
+    for item in bench.sharing(numbers, grams, min_score).tolist() if len(grams) else ():
+        words = bench.words[bench.starts[item] :][: bench.sizes[item]]
+        own = bench.all_grams(words)
+        first = np.searchsorted(grams, own)
+        times = np.searchsorted(grams, own, side="right") - first
+        offsets = places[_runs(first, times)] - np.repeat(np.arange(len(own)), times)
+        best = (0.0, 0, 0)
+        for low, high in _passages(offsets, len(words), len(numbers)):
             passage = numbers[low:high]
             if (found := known.get(memo := (item, passage.tobytes()))) is None:
-                score, item_end, end = align(words, passage)
-                _, _, length = align(words[:item_end][::-1], passage[:end][::-1])
+                found = (0.0, 0, 0)
+                # Each word that aligns adds 1 to the score at most.
+                if np.isin(words, passage).sum() >= min_score * len(words):
+                    score, item_end, end = align(words, passage)
+                    _, _, length = align(words[:item_end][::-1], passage[:end][::-1])
+                    found = (score / len(words), end - length, end)
                 if len(known) < 10_000:
-                    known[memo] = (score / len(words), end - length, end)
-                found = (score / len(words), end - length, end)
+                    known[memo] = found
             best = max(best, (found[0], low + found[1], low + found[2]))
-        yield item, *best
+        if best[0] >= min_score:
+            yield bench.items[item], *best
 
 
-def _scan(docs: DataFrame, bench: Benchmark, stretch: int, min_score: float) -> DataFrame:
+def _scan(docs: DataFrame, bench: Benchmark, min_score: float) -> DataFrame:
     """Alignments with one block of test items."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                total.update(np.unique(bench.found(bench.numbers(text), bench.grams)[1]).tolist())
-        yield pd.DataFrame({"gram": np.array(list(total), dtype=np.uint64).view(np.int64), "docs": list(total.values())})
-
-    counts = docs.select("text").mapInPandas(count, "gram bigint, docs bigint").groupBy("gram").agg(F.sum("docs"))
-    documents = {gram % (1 << 64): n for gram, n in counts.collect()}  # no more rows than the block has grams
-    seeds = bench.seeds(documents, stretch)
-    wanted = np.array(sorted(seeds), dtype=np.uint64)
-
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict = {}  # a passage that many documents share is aligned once
         for batch in batches:
             rows = [
                 (i, *match)
                 for i, text in zip(batch["id"], batch["text"], strict=True)
-                for match in _matches(bench, seeds, wanted, bench.numbers(text), known)
-                if match[1] >= min_score
+                for match in _matches(bench, bench.numbers(text), min_score, known)
             ]
             yield pd.DataFrame(rows, columns=["id", "item", "score", "first_word", "end_word"])
 
@@ -169,7 +175,6 @@ def benchmark_matches(
     text: str = "text",
     item: str = "item_id",
     gram_words: int = 4,
-    stretch: int = 6,
     min_score: float = 0.5,
     block_bytes: int = 32_000_000,
 ) -> DataFrame:
@@ -181,9 +186,9 @@ def benchmark_matches(
     begins and ends among the document's words). Punctuation and the case of A-Z
     are ignored.
 
-    An item is found where ``stretch`` + ``gram_words`` - 1 of its words in a row
-    are unchanged, or fewer if they hold a seed. Items under ``gram_words`` words
-    are too short to identify a leak and match nothing, as do NULL texts.
+    An item is found where it scores ``min_score`` and ``gram_words`` of its words
+    in a row are unchanged. Items under ``gram_words`` words are too short to
+    identify a leak and match nothing, as do NULL texts.
     Repeated items each match; repeated documents each give rows. Items with a
     NULL id are left out.
     """
@@ -198,7 +203,7 @@ def benchmark_matches(
     found = None
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        part = _scan(texts, Benchmark([(r[0], bytes(r[1])) for r in own], gram_words), stretch, min_score)
+        part = _scan(texts, Benchmark([(r[0], bytes(r[1])) for r in own], gram_words), min_score)
         found = part if found is None else found.union(part)
     return found.withColumnsRenamed({"id": key, "item": item})
 

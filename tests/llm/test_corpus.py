@@ -193,6 +193,17 @@ def test_leaks_are_found_exact_and_edited(spark):
     assert decontaminate.benchmark_matches(docs, bench.limit(0)).count() == 0
 
 
+def test_leaks_are_found_where_every_stretch_was_edited(spark):
+    items = [prose(i, 45, 5000) for i in range(80, 90)]
+    edited = [" ".join("changed" if i % 9 == 8 else w for i, w in enumerate(item.split())) for item in items]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    # An exact copy elsewhere must not hide the edited ones.
+    docs = documents(spark, [f"{prose(i)} {text} {prose(i + 50)}" for i, text in enumerate([*edited, items[0]])])
+    found = {(r["doc_id"], r["item_id"]): r["score"] for r in decontaminate.benchmark_matches(docs, bench).collect()}
+    assert set(found) == {(i, i) for i in range(10)} | {(10, 0)}
+    assert found[10, 0] == 1 and found[0, 0] == pytest.approx(36 / 45, abs=0.03)
+
+
 def test_toxic_texts_score_higher_than_clean_ones(spark):
     # Made-up texts: word salad, with mild insults and invented toxic words in the toxic ones.
     marks = ["idiot", "scum", "zorgfoo", "zorgbar", "zorgbaz"]
