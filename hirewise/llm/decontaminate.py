@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 
 from hirewise.llm.tables import saved
 
-# A-Z to lower case; every other ASCII character that is not a digit or letter to a space.
-_FOLD = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
+# Every ASCII character that is neither a digit nor a letter to a space.
+_SPACES = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd constant that spreads word numbers over 64 bits
 
 
 def folded_words(text: bytes | None) -> list[bytes]:
-    """The words of a UTF-8 text, without ASCII punctuation and the case of A-Z."""
-    return (text or b"").translate(_FOLD).split()
+    """The words of a UTF-8 text, without ASCII punctuation and without case in any script."""
+    return (text or b"").decode("utf-8", "replace").casefold().encode().translate(_SPACES).split()
 
 
 def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -183,8 +183,8 @@ def benchmark_matches(
     Returns one row per document and item found in it: ``key``, ``item``,
     ``score`` (words that align less those that differ, over the item's words;
     1 for an exact copy), ``first_word`` and ``end_word`` (where the best passage
-    begins and ends among the document's words). Punctuation and the case of A-Z
-    are ignored.
+    begins and ends among the document's words). ASCII punctuation and
+    case, by Unicode's rules, are ignored.
 
     An item is found where it scores ``min_score`` and ``gram_words`` of its words
     in a row are unchanged. Items under ``gram_words`` words are too short to

@@ -204,6 +204,13 @@ def test_leaks_are_found_where_every_stretch_was_edited(spark):
     assert found[10, 0] == 1 and found[0, 0] == pytest.approx(36 / 45, abs=0.03)
 
 
+def test_leaks_are_found_in_capitals_of_any_script(spark):
+    items = ["El niño pequeño comió jamón en el salón", "Größere Straßen führen über schöne Brücken", "Ο δρόμος προς τους μεγάλους ουρανούς"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = decontaminate.benchmark_matches(documents(spark, [t.upper() for t in items]), bench).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["score"]) for r in found) == [(0, 0, 1), (1, 1, 1), (2, 2, 1)]
+
+
 def test_toxic_texts_score_higher_than_clean_ones(spark):
     # Made-up texts: word salad, with mild insults and invented toxic words in the toxic ones.
     marks = ["idiot", "scum", "zorgfoo", "zorgbar", "zorgbaz"]
