@@ -2,8 +2,9 @@
 
 On every page the container that holds the most running text casts votes for
 its path: the tags and classes that lead to it, with numbers generalised. The
-votes of a host add up in Spark, and the winning path is then read from all its
-pages. A page whose own best container misleads, such as a short article beside
+votes of a host add up in Spark. From the winning path each page is read outwards,
+as far as the containers around it add text of the article and not the page's
+frame, so headings and leads beside the longest box are kept. A page whose own best container misleads, such as a short article beside
 a long comment thread, thus follows the rest of its host.
 """
 
@@ -40,19 +41,26 @@ BESIDE = re.compile(
     r"|subscribe|signup|popup|modal|login)(?:$|[\s_-])",
     re.I,
 )
+# Of these, the frame of a page: containers that hold it are larger than the article.
+FRAME = re.compile(
+    r"(?:^|\s)(?:(?:site|page|main|global|top)[_-])?(?:header|footer|nav|navbar|navigation|menu|sidebar)(?:$|\s)", re.I
+)
 
 
 def _value(match: re.Match) -> str:
     return match[1] or match[2] or match[3] or ""
 
 
-def text_blocks(page: str) -> Iterator[tuple[str, bool, str]]:
-    """The page's blocks of text in order: path of the container, whether it is beside the article, text."""
-    stack = [("", "", False)]  # tag, path, beside
+def text_blocks(page: str) -> Iterator[tuple[str, int, str]]:
+    """The page's blocks of text in order: path of the container, place, text.
+
+    The place is 0 for text that may be the article's, 1 beside it, 2 in the page's frame.
+    """
+    stack = [("", "", 0)]  # tag, path, place
     parts: list[str] = []
     end = 0
 
-    def block() -> tuple[str, bool, str] | None:
+    def block() -> tuple[str, int, str] | None:
         text = " ".join(entities.unescape("".join(parts)).split())
         parts.clear()
         return (stack[-1][1], stack[-1][2], text) if text else None
@@ -78,8 +86,9 @@ def text_blocks(page: str) -> Iterator[tuple[str, bool, str]]:
                 kind = CLASS.search(match[3])
                 names = sorted(re.sub(r"\d+", "#", _value(kind)).split()) if kind else []
                 header = tag == "header" and not any(t == "article" for t, _, _ in stack)
-                beside = stack[-1][2] or tag in ASIDES or header or (tag not in ("html", "body") and bool(BESIDE.search(labels)))
-                stack.append((tag, "/".join([stack[-1][1], ".".join([tag, *names])]), beside))
+                beside = tag in ASIDES or header or (tag not in ("html", "body") and bool(BESIDE.search(labels)))
+                place = beside + (beside and (header or tag in ("nav", "footer") or bool(FRAME.search(labels))))
+                stack.append((tag, "/".join([stack[-1][1], ".".join([tag, *names])]), stack[-1][2] or place))
         elif tag in BLOCKS:
             if found := block():
                 yield found
@@ -90,7 +99,7 @@ def text_blocks(page: str) -> Iterator[tuple[str, bool, str]]:
         yield found
 
 
-def container_scores(blocks: list[tuple[str, bool, str]]) -> Counter:
+def container_scores(blocks: list[tuple[str, int, str]]) -> Counter:
     """Running text per container path; a container gets half of what the ones inside it hold."""
     scores: Counter = Counter()
     for path, beside, text in blocks:
@@ -101,14 +110,31 @@ def container_scores(blocks: list[tuple[str, bool, str]]) -> Counter:
     return scores
 
 
+def _inside(where: str, top: str) -> bool:
+    return where == top or where.startswith(f"{top}/")
+
+
+def whole_article(blocks: list[tuple[str, int, str]], path: str) -> str:
+    """The outermost container around ``path`` that adds text of the article and none of the page's frame."""
+    parts = path.split("/")
+    articles = [i for i, part in enumerate(parts) if part.split(".")[0] == "article"]
+    widest = path = "/".join(parts[: articles[0] + 1]) if articles else path
+    while outer := path.rpartition("/")[0]:
+        added = {beside for where, beside, _ in blocks if _inside(where, outer) and not _inside(where, path)}
+        if 2 in added:
+            break
+        widest, path = outer if 0 in added else widest, outer
+    return widest
+
+
 def main_text(page: str | None, path: str | None) -> str:
-    """Blocks inside the containers at ``path``, one a line; of the page's best container if it has none."""
+    """The article around the containers at ``path``, one block a line; around the page's best one if it has none."""
     blocks = list(text_blocks(page or ""))
-    inside = lambda where, top: where == top or where.startswith(f"{top}/")
-    if path is None or not any(inside(where, path) and not beside for where, beside, _ in blocks):
+    if path is None or not any(_inside(where, path) and not beside for where, beside, _ in blocks):
         scores = container_scores(blocks)
         path = max(scores, key=lambda p: (scores[p], p)) if scores else ""
-    return "\n".join(text for where, beside, text in blocks if not beside and inside(where, path))
+    path = whole_article(blocks, path)
+    return "\n".join(text for where, beside, text in blocks if not beside and _inside(where, path))
 
 
 def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,8 +154,8 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
     and reader comments are left out. Character references are decoded, white
     space in a block becomes one space, and blocks are joined by line feeds.
-    ``path`` is the host's winning container path; a page without it is read by
-    its own best container.
+    ``path`` is the host's winning container path, around which each page's article
+    is read; a page without it is read by its own best container.
 
     A page without text, or NULL, has an empty text. Pages without a host share
     one vote. Repeated rows come back repeated. No pages give no rows.

@@ -305,6 +305,18 @@ def test_main_text_follows_the_host(spark):
     assert (got[5], got[6], got[7]) == ("", "", "just text")
 
 
+@pytest.mark.parametrize("article", [
+    "<article><h1>Title</h1><p>{lead}</p><div class='share'>Share</div><div class='body'><p>{story}</p></div></article>",
+    "<div class='post'><h1>Title</h1><section class='lead'><p>{lead}</p></section><section class='story'><p>{story}</p></section>"
+    "<div class='comments'><p>Nice</p></div></div>",
+])
+def test_main_text_keeps_heading_and_lead_beside_the_longest_box(article):
+    lead, story = "lead " * 50 + "end", "story " * 300 + "end"
+    page = f"<html><body><nav>Menu</nav>{article.format(lead=lead, story=story)}<div>Unmarked</div><footer>End</footer></body></html>"
+    scores = html_text.container_scores(list(html_text.text_blocks(page)))
+    assert html_text.main_text(page, max(scores, key=scores.get)) == f"Title\n{lead}\n{story}"
+
+
 def test_edit_fingerprints_compare_with_the_next_document(spark, odd_texts):
     texts = odd_texts + [prose(i, 300) for i in range(20, 40)]
     got = {r["doc_id"]: r for r in edit_fingerprint.compare_with_next(documents(spark, texts)).collect()}
