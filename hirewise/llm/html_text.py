@@ -14,6 +14,7 @@ import html as entities
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -45,25 +46,80 @@ BESIDE = re.compile(
 FRAME = re.compile(
     r"(?:^|\s)(?:(?:site|page|main|global|top)[_-])?(?:header|footer|nav|navbar|navigation|menu|sidebar)(?:$|\s)", re.I
 )
+# Reader comments can be most of a page's text and still are not its article.
+REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|replies|discussion|disqus)(?:$|[\s_-])", re.I)
+# Names that say what a layout has or lacks, not what the container is: has-sidebar, comments-open.
+LAYOUT = re.compile(
+    r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S*|\S+[_-](?:open|closed|enabled|disabled)(?=\s|$)", re.I
+)
+WRAPS = 0.8  # a container with this share of the page's running text is a wrapper, whatever its name
 
 
 def _value(match: re.Match) -> str:
     return match[1] or match[2] or match[3] or ""
 
 
-def text_blocks(page: str) -> Iterator[tuple[str, int, str]]:
-    """The page's blocks of text in order: path of the container, place, text.
-
-    The place is 0 for text that may be the article's, 1 beside it, 2 in the page's frame.
-    """
-    stack = [("", "", 0)]  # tag, path, place
+@dataclass
+class Box:
+    """An open or closed container of a page."""
+
+    parent: int
+    tag: str = ""
+    path: str = ""
+    place: int = 0  # by its element: 0 for text that may be the article's, 1 beside it, 2 in the page's frame
+    named: int = 0  # the same by its class, id and role
+    replies: bool = False
+    size: int = 0  # characters of running text inside
+    mains: int = 0  # main elements inside
+    articles: int = 0  # article elements inside
+
+    def wraps(self, page: Box) -> bool:
+        """Whether it holds the page's article, so that its name speaks of the layout only."""
+        alone = page.articles == self.articles == 1 and self.tag != "article"
+        return self.mains > 0 or not self.replies and (alone or self.size > WRAPS * page.size)
+
+
+def _box(boxes: list[Box], at: int, tag: str, attributes: str) -> Box:
+    """The container that a tag opens inside the one numbered ``at``."""
+    labels = LAYOUT.sub("", " ".join(_value(m) for m in LABELS.finditer(attributes)))
+    kind = CLASS.search(attributes)
+    names = sorted(re.sub(r"\d+", "#", _value(kind)).split()) if kind else []
+    path = "/".join([boxes[at].path, ".".join([tag, *names])])
+    header = tag == "header" and not any(p.split(".")[0] == "article" for p in path.split("/"))
+    place = 2 if header or tag in ("nav", "footer") else int(tag in ASIDES)
+    named = 0 if tag in ("html", "body") or not BESIDE.search(labels) else 2 if FRAME.search(labels) else 1
+    return Box(at, tag, path, place, named, bool(named and REPLIES.search(labels)), 0, int(tag == "main"), int(tag == "article"))
+
+
+def _places(boxes: list[Box], blocks: list[tuple[int, str]]) -> list[int]:
+    """The place of each container's text, by its own element and name and those around it."""
+    apart = [False]
+    for box in boxes[1:]:
+        apart.append(apart[box.parent] or box.place > 0 or box.replies and not box.mains)
+    for at, text in blocks:
+        boxes[at].size += 0 if apart[at] else len(text)
+    for i in range(len(boxes) - 1, 0, -1):  # a container comes after the one around it
+        box, outer = boxes[i], boxes[boxes[i].parent]
+        outer.size += box.size
+        outer.mains += box.mains
+        outer.articles += 0 if apart[i] else box.articles
+    places = [0]
+    for box in boxes[1:]:
+        places.append(places[box.parent] or box.place or (0 if box.wraps(boxes[0]) else box.named))
+    return places
+
+
+def text_blocks(page: str) -> list[tuple[str, int, str]]:
+    """The page's blocks of text in order: path of the container, place (see :class:`Box`), text."""
+    boxes, at = [Box(-1)], 0
+    blocks: list[tuple[int, str]] = []
     parts: list[str] = []
     end = 0
 
-    def block() -> tuple[str, int, str] | None:
-        text = " ".join(entities.unescape("".join(parts)).split())
+    def close_block() -> None:
+        if text := " ".join(entities.unescape("".join(parts)).split()):
+            blocks.append((at, text))
         parts.clear()
-        return (stack[-1][1], stack[-1][2], text) if text else None
 
     while match := TAG.search(page, end):
         parts.append(page[end : match.start()])
@@ -75,28 +131,23 @@ def text_blocks(page: str) -> Iterator[tuple[str, int, str]]:
                 end = close.end() if close else len(page)
             continue
         if tag in CONTAINERS:
-            if found := block():
-                yield found
+            close_block()
             if match[1]:
-                if any(tag == open_tag for open_tag, _, _ in stack):
-                    while stack.pop()[0] != tag:
-                        pass
+                opened = at
+                while opened and boxes[opened].tag != tag:
+                    opened = boxes[opened].parent
+                at = boxes[opened].parent if opened else at
             else:
-                labels = " ".join(_value(m) for m in LABELS.finditer(match[3]))
-                kind = CLASS.search(match[3])
-                names = sorted(re.sub(r"\d+", "#", _value(kind)).split()) if kind else []
-                header = tag == "header" and not any(t == "article" for t, _, _ in stack)
-                beside = tag in ASIDES or header or (tag not in ("html", "body") and bool(BESIDE.search(labels)))
-                place = beside + (beside and (header or tag in ("nav", "footer") or bool(FRAME.search(labels))))
-                stack.append((tag, "/".join([stack[-1][1], ".".join([tag, *names])]), stack[-1][2] or place))
+                boxes.append(_box(boxes, at, tag, match[3]))
+                at = len(boxes) - 1
         elif tag in BLOCKS:
-            if found := block():
-                yield found
+            close_block()
         elif tag == "br":
             parts.append(" ")
     parts.append(page[end:])
-    if found := block():
-        yield found
+    close_block()
+    places = _places(boxes, blocks)
+    return [(boxes[i].path, places[i], text) for i, text in blocks]
 
 
 def container_scores(blocks: list[tuple[str, int, str]]) -> Counter:
@@ -129,7 +180,7 @@ def whole_article(blocks: list[tuple[str, int, str]], path: str) -> str:
 
 def main_text(page: str | None, path: str | None) -> str:
     """The article around the containers at ``path``, one block a line; around the page's best one if it has none."""
-    blocks = list(text_blocks(page or ""))
+    blocks = text_blocks(page or "")
     if path is None or not any(_inside(where, path) and not beside for where, beside, _ in blocks):
         scores = container_scores(blocks)
         path = max(scores, key=lambda p: (scores[p], p)) if scores else ""
@@ -141,7 +192,7 @@ def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         votes: Counter = Counter()
         for host, page in zip(batch["host"], batch["html"], strict=True):
-            scores = container_scores(list(text_blocks(page or "")))
+            scores = container_scores(text_blocks(page or ""))
             whole = sum(scores.values())
             for path, score in scores.items():
                 votes[host, path] += score / whole

@@ -313,10 +313,20 @@ def test_main_text_follows_the_host(spark):
 def test_main_text_keeps_heading_and_lead_beside_the_longest_box(article):
     lead, story = "lead " * 50 + "end", "story " * 300 + "end"
     page = f"<html><body><nav>Menu</nav>{article.format(lead=lead, story=story)}<div>Unmarked</div><footer>End</footer></body></html>"
-    scores = html_text.container_scores(list(html_text.text_blocks(page)))
+    scores = html_text.container_scores(html_text.text_blocks(page))
     assert html_text.main_text(page, max(scores, key=scores.get)) == f"Title\n{lead}\n{story}"
 
 
+@pytest.mark.parametrize("wrapper", ["site has-sidebar", "no-sidebar", "layout-with-sidebar", "content fixed-header", "post comments-open"])
+def test_wrappers_named_after_the_layout_keep_their_text(wrapper):
+    story = "story " * 60 + "end"
+    page = (
+        f"<body><nav>Menu</nav><div class='{wrapper}'><div class='text'><p>{story}</p></div><div class='sidebar'>More</div>"
+        f"<div class='comments'><p>{'reply ' * 200}</p></div></div></body>"
+    )
+    assert html_text.main_text(page, None) == story
+
+
 def test_edit_fingerprints_compare_with_the_next_document(spark, odd_texts):
     texts = odd_texts + [prose(i, 300) for i in range(20, 40)]
     got = {r["doc_id"]: r for r in edit_fingerprint.compare_with_next(documents(spark, texts)).collect()}
