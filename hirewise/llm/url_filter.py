@@ -44,20 +44,41 @@ def plain_address(url: Column) -> Column:
     return F.concat(host, F.rtrim(url_path(url), F.lit("/")), F.rtrim(query, F.lit("?&")))
 
 
-def link_target(html: Column, url: Column) -> Column:
-    """The page's redirect or else canonical link as a full address; NULL if it has none."""
-    found = [
-        F.nullif(F.regexp_extract(F.regexp_extract(html, tag, 0), part, 1), F.lit(""))
-        for tag, part in ((REFRESH, REFRESH_URL), (CANONICAL, HREF))
-    ]
-    link = F.replace(F.coalesce(*found), F.lit("&amp;"), F.lit("&"))
+def _without_dots(path: Column) -> Column:
+    """A path that begins with ``/`` or is empty, with its ``.`` and ``..`` steps taken."""
+    steps = F.aggregate(
+        F.split(path, "/"),
+        F.array().cast("array<string>"),
+        lambda kept, step: F.when(step == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1))))
+        .when(step == ".", kept).otherwise(F.concat(kept, F.array(step))),
+    )
+    return F.concat(F.array_join(steps, "/"), F.when(path.rlike(r"/\.\.?$"), "/").otherwise(""))
+
+
+def full_address(link: Column, url: Column) -> Column:
+    """What ``link`` on the page ``url`` leads to; NULL if that is no other page."""
+    path = F.regexp_extract(link, r"^[^?#]*", 0)
+    folder = F.concat(F.lit("/"), F.regexp_extract(url_path(url), r"^/(.*/)", 1))
+    whole = F.when(path == "", url_path(url)).when(path.startswith("/"), path).otherwise(F.concat(folder, path))
     return (
-        F.when(link.contains("://"), link)
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
         .when(link.startswith("//"), F.concat(F.lit("http:"), link))
-        .when(link.startswith("/"), F.concat(F.lit("http://"), url_host(url), link))
+        .when(link.rlike(r"^(?:#|[A-Za-z][A-Za-z0-9+.-]*:)") | ~url.contains("://"), None)
+        .otherwise(F.concat(F.lit("http://"), url_host(url), _without_dots(whole), F.regexp_extract(link, r"[?#].*", 0)))
     )
 
 
+def link_targets(html: Column, url: Column) -> Column:
+    """All redirects and canonical links of a page as full addresses."""
+
+    def values(tag: str, part: str) -> Column:
+        return F.transform(F.regexp_extract_all(html, F.lit(tag), F.lit(0)), lambda t: F.regexp_extract(t, part, 1))
+
+    found = F.concat(values(REFRESH, REFRESH_URL), values(CANONICAL, HREF))
+    links = F.transform(F.filter(found, lambda link: link != ""), lambda link: F.replace(link, F.lit("&amp;"), F.lit("&")))
+    return F.array_compact(F.transform(links, lambda link: full_address(link, url)))
+
+
 def fitting_rule(url: Column, rules: list[tuple[str, str, str]]) -> Column:
     """The longest rule (verdict, host, path) that fits, as a struct (``rule``, ``verdict``); else NULL.
 
@@ -87,23 +108,22 @@ def judge_urls(
     A NULL address, or one without ``://``, has no host, no path and no other
     names, and is allowed. Repeated rows come back repeated. No pages give no rows.
     """
-    read = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), link_target(F.col(html), F.col(url)).alias("link"))
+    read = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), link_targets(F.col(html), F.col(url)).alias("links"))
     named = saved(
         read.select(
-            "id", "url", "link",
+            "id", "url", "links",
             fitting_rule(F.col("url"), rules).alias("fit"),
             F.when(F.col("url").contains("://"), F.xxhash64(plain_address(F.col("url")))).alias("name"),
-            F.when(F.col("link").isNotNull(), F.xxhash64(plain_address(F.col("link")))).alias("target"),
         ),
         "addresses",
     )
-    links = named.where("name <> target").select(F.col("name").alias("a"), F.col("target").alias("b"))
-    roots = connected_components(links)
-    linked = named.where("target IS NOT NULL").select(
-        F.col("target").alias("name"), fitting_rule(F.col("link"), rules)["verdict"].alias("verdict")
+    linked = named.select(F.col("name").alias("source"), F.explode("links").alias("link")).select(
+        "source", F.xxhash64(plain_address(F.col("link"))).alias("name"),
+        fitting_rule(F.col("link"), rules)["verdict"].alias("verdict"),
     )
+    roots = connected_components(linked.where("source <> name").select(F.col("source").alias("a"), F.col("name").alias("b")))
     said = (
-        named.select("name", F.col("fit.verdict").alias("verdict")).union(linked).where("name IS NOT NULL")
+        named.select("name", F.col("fit.verdict").alias("verdict")).union(linked.drop("source")).where("name IS NOT NULL")
         .groupBy("name").agg(*[F.max(F.coalesce(F.col("verdict") == v, F.lit(False))).alias(v) for v in ("allow", "block")])
     )
     rooted = saved(

@@ -290,6 +290,25 @@ def test_blocks_reach_aliases_and_allows_come_first(spark):
     assert url_filter.judge_urls(table.limit(0), rules).count() == 0
 
 
+def test_every_redirect_and_relative_link_is_followed(spark):
+    canonical, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    pages = [
+        (1, "http://a.org/x/1", refresh.format("http://free.org/") + canonical.format("http://bad.net/1")),
+        (2, "http://b.org/x/old.html", refresh.format("next.html")),
+        (3, "http://b.org/x/next.html", canonical.format("http://bad.net/2")),
+        (4, "http://c.org/x/page?id=4", canonical.format("?id=3")),
+        (5, "http://c.org/x/page?id=3", canonical.format("http://bad.net/3")),
+        (6, "http://d.org/x/y/z", canonical.format("../../w/./v")),
+        (7, "http://d.org/w/v", canonical.format("http://bad.net/4")),
+        (8, "http://e.org/x", canonical.format("#top") + refresh.format("mailto:a@bad.net")),
+        (9, "http://f.org", canonical.format("g?to=http://free.org/")),
+        (10, "http://f.org/g?to=http://free.org/", canonical.format("http://bad.net/5")),
+    ]
+    table = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    got = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(table, [("block", "net", "/")]).collect()}
+    assert [i for i in got if got[i] == "allow"] == [8]
+
+
 def test_main_text_follows_the_host(spark):
     page = (
         "<html><body><nav>Menu</nav><header>Site</header><div class='post-{}'><h1>A &amp; B</h1><p>{}<br>next  line<p>Last</div>"
