@@ -29,7 +29,7 @@ from hirewise.llm.tables import saved
 SLOTS = 256
 CLASSES = 64  # characters are told apart by 6 hashed bits
 STRIDE = 64  # steps between looks for texts that have ended
-BANDS, BAND_BYTES = 16, 4
+BANDS, BAND_BYTES = 40, 4  # at 12 differing bits about 1 pair in 10,000 agrees on no band
 
 
 class Walk:
@@ -108,7 +108,7 @@ def edit_groups(prints: DataFrame, min_likeness: float = 0.9) -> DataFrame:
     """Group equal and nearly equal fingerprints.
 
     ``prints`` has (``id``, ``fingerprint``). Fingerprints meet if they agree on
-    one of 16 samples of 32 bits, and are linked if their likeness is
+    one of 40 samples of 32 bits, and are linked if their likeness is
     ``min_likeness`` or more. Returns (``fingerprint``, ``group_id``: the smallest
     id reachable over links), one row per fingerprint.
     """
@@ -116,7 +116,9 @@ def edit_groups(prints: DataFrame, min_likeness: float = 0.9) -> DataFrame:
         prints.groupBy("fingerprint").agg(F.count("*").alias("n"), F.min("id").alias("first")), "distinct"
     )
     rng = np.random.default_rng(3)
-    samples = [sorted(rng.choice(SLOTS // 8, BAND_BYTES, replace=False).tolist()) for _ in range(BANDS)]
+    # Each shuffle of the bytes is cut into samples, so all bytes are used equally often.
+    rounds = BANDS * BAND_BYTES * 8 // SLOTS
+    samples = np.concatenate([rng.permutation(SLOTS // 8).reshape(-1, BAND_BYTES) for _ in range(rounds)]).tolist()
     bands = F.array(*[
         F.xxhash64(F.lit(i), *[F.substring("fp", byte + 1, 1) for byte in sample]) for i, sample in enumerate(samples)
     ])

@@ -23,6 +23,8 @@ def near_links(
     reaches the same fingerprints as following all near pairs.
     """
     filed = prints.select("fp", "n", F.explode(keys).alias("key"))
+    if same:  # keys that only one fingerprint has lead nowhere; found first, so that fingerprints are not shuffled for them
+        filed = filed.join(saved(filed.groupBy("key").count().where("count > 1").select("key"), "keys"), "key", "left_semi")
     # Saved, so that the join can split a key that many fingerprints share.
     common = saved(
         filed.groupBy("key").agg(F.max(F.struct("n", "fp")).alias("common"), F.count("*").alias("size"))
@@ -37,7 +39,7 @@ def near_links(
 
     probes = tied.select(F.col("fp").alias("a"), F.col("hub").alias("hub_a"), F.explode(looked_up).alias("key"))
     table = tied.select(F.col("fp").alias("b"), F.col("hub").alias("hub_b"), F.explode(keys).alias("key"))
-    if same:  # keys that only one fingerprint has lead nowhere
+    if same:
         probes, table = (side.join(common.select("key"), "key", "left_semi") for side in (probes, table))
     apart = (F.col("a") < F.col("b")) & (F.col("hub_a") != F.col("hub_b")) & near("a", "b")
     pairs = probes.join(table, (probes["key"] == table["key"]) & apart).select("a", "b")

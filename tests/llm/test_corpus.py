@@ -360,6 +360,18 @@ def test_edit_fingerprints_compare_with_the_next_document(spark, odd_texts):
     assert edit_fingerprint.compare_with_next(documents(spark, [])).count() == 0
 
 
+def test_pairs_at_the_likeness_threshold_group(spark):
+    rng = np.random.default_rng(6)
+    prints = rng.integers(0, 256, (600, 32), dtype=np.uint8)
+    flips = np.zeros((600, 256), np.uint8)
+    for row in flips:
+        row[rng.choice(256, 12, replace=False)] = 1
+    rows = [(i, p.tobytes().hex()) for i, p in enumerate(np.concatenate((prints, prints ^ np.packbits(flips, axis=1))))]
+    found = edit_fingerprint.edit_groups(spark.createDataFrame(rows, "id bigint, fingerprint string")).collect()
+    groups = {r["fingerprint"]: r["group_id"] for r in found}
+    assert [groups[f] for _, f in rows] == [*range(600)] * 2
+
+
 def test_few_edits_change_few_bits_and_copies_group(spark):
     text = prose(70, 500, 3000)
     changed = text.replace("w1", "w", 3)
