@@ -51,13 +51,14 @@ def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             ).assign(toxic=toxic)
 
 
-def telling_terms(labelled: DataFrame, most: int = 256) -> list[tuple[str, bool]]:
+def telling_terms(labelled: DataFrame) -> list[tuple[str, bool]]:
     """The terms that mark toxic texts in ``labelled`` (``text``, ``toxic``), best first.
 
     Returns (term, whether it is a word beginning). A term counts once for each
     different pair of neighbours, so a text that was copied many times does not
     turn its ordinary words into signs of toxicity. A term is taken if chance
-    would hardly give even one such term among all words.
+    would hardly give even one such term among all words. All such terms are
+    returned: a bounded ``labelled`` bounds their number.
     """
     rows = labelled.mapInPandas(_contexts, "term string, before string, after string, toxic int")
     context = F.xxhash64("before", "after").alias("context")
@@ -77,7 +78,7 @@ def telling_terms(labelled: DataFrame, most: int = 256) -> list[tuple[str, bool]
     evidence = F.col("bad") * F.log(share / rate) + F.when(clean > 0, clean * F.log((1 - share) / (1 - rate))).otherwise(0)
     terms = words.withColumn("start", F.lit(False)).unionByName(grown.withColumn("start", F.lit(True)))
     telling = terms.where((F.col("bad") > 0) & (share >= max(0.85, 2 * rate))).withColumn("evidence", evidence)
-    best = telling.where(F.col("evidence") >= surprise).orderBy(F.desc("evidence"), "term", "start").limit(most)
+    best = telling.where(F.col("evidence") >= surprise).orderBy(F.desc("evidence"), "term", "start")
     return [(r["term"], r["start"]) for r in best.collect()]
 
 

@@ -232,6 +232,15 @@ def test_toxic_texts_score_higher_than_clean_ones(spark):
     assert toxicity.score_toxicity(documents(spark, texts), labelled.limit(0)).count() == 400
 
 
+def test_every_telling_term_is_learned(spark):
+    # Made-up texts: invented words stand for toxic ones, each in 30 toxic texts.
+    marks = [f"{i}zorg" for i in range(1000, 1300)]
+    toxic = [" ".join(f"{m} {w}" for m, w in zip(marks[i % 10 :: 10], prose(i, 30, 3000).split())) for i in range(300)]
+    rows = [(t, 1) for t in toxic] + [(prose(i, 60, 3000), 0) for i in range(1000, 1600)]
+    learned = toxicity.telling_terms(spark.createDataFrame(rows, "text string, toxic int"))
+    assert {(m, False) for m in marks} <= set(learned)
+
+
 def test_language_of_unseen_texts(spark):
     sounds = {"aa": ["ba", "na", "lo"], "bb": ["sch", "ein", "ung"], "cc": ["que", "eau", "oi"]}
     rng = random.Random(5)
