@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +11,19 @@ from hirewise.llm import (
     decontaminate,
     edit_fingerprint,
     html_text,
+    importance,
     language_id,
     line_dedup,
     mixing,
     sharding,
     simhash,
+    token_files,
     toxicity,
     url_filter,
+    vector_codes,
 )
 from hirewise.llm.tables import read_table, saved
+from hirewise.session import new_work_dir
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,3 +116,26 @@ def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     compared = saved(edit_fingerprint.compare_with_next(read_table(spark, folder, "documents")), "edits")
     groups = edit_fingerprint.edit_groups(compared.select(F.col("doc_id").alias("id"), "fingerprint"))
     return compared.join(groups, "fingerprint").select(*compared.columns, "group_id")
+
+
+def tokenised_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Place, number and checksum of every document's token ids, read back from the files they were written to.
+
+    ``tokenizer`` is a tokenizer file, by default the 49,000-word one in ``TOKENIZER_DIR``.
+    """
+    path = new_work_dir(spark, "tokens")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_files(read_table(spark, folder, "documents"), path, tokenizer, end_id=1)
+    return token_files.read_documents(spark, path, with_ids=False).withColumnRenamed("key", "doc_id")
+
+
+def benchmark_like_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the longer documents, drawn in favour of those worded like the benchmark."""
+    return importance.draw_like_target(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def vector_compression(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen-byte codes of all usable vectors, with their error alone and by label."""
+    codes, books = vector_codes.compress_vectors(read_table(spark, folder, "embeddings"))
+    totals = vector_codes.with_label_error(saved(codes, "codes"))
+    return totals.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.books_digest(books)).alias("codebooks_sha256"))
