@@ -37,29 +37,64 @@ BLOCKS = "part int, first long, n_tokens long, keys array<long>, sizes array<lon
 
 
 class Words:
-    """Ids of texts by a tokenizer that never joins characters across spaces, with a memory for frequent words."""
+    """Ids of texts by a tokenizer, with a memory for words.
+
+    The tokenizer must cut texts at every space, tab and line end, and between a
+    letter and a punctuation mark. Words it has not met are encoded together.
+    """
+
+    BETWEEN = "\0"  # stands between words that are encoded together
+    MARKS = frozenset(".,;:!?")
 
     def __init__(self, path: str, most: int = 500_000, longest: int = 40):
         self.tokenizer = Tokenizer.from_file(path)
+        self.width = id_width(self.tokenizer.get_vocab_size())
         self.most, self.longest = most, longest
         self.known: dict[str, bytes] = {}
 
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=self.width)
+
+    def _learn(self, words: set[str]) -> None:
+        known = self.known
+        marked = [w for w in words if w[-1:] in self.MARKS and w[-2:-1].isalpha()]
+        plain = words.difference(marked).union([w[:-1] for w in marked], self.MARKS) - known.keys()
+        between = self._encode(self.BETWEEN)
+        alone = [w for w in plain if self.BETWEEN in w] if len(between) == 1 else list(plain)
+        for word in alone:
+            known[word] = self._encode(word).tobytes()
+        together = list(plain.difference(alone))
+        if together:
+            ids = self._encode(f" {self.BETWEEN} ".join(together))
+            ends = np.flatnonzero(ids == between).tolist() + [len(ids)]
+            packed, size, begin = ids.tobytes(), ids.itemsize, 0
+            for word, end in zip(together, ends, strict=True):
+                known[word] = packed[begin * size : end * size]
+                begin = end + 1
+        for word in marked:
+            known[word] = known[word[:-1]] + known[word[-1]]
+
     def ids(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers, without special tokens."""
+        """The ids of each text as little-endian numbers of ``width``, without special tokens."""
         split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
         known = self.known
-        unknown = list(set().union(*split) - known.keys())
-        for word, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        out = [b"".join([known[w] for w in words]) for words in split]
+        unknown = set().union(*split) - known.keys()
+        self._learn(unknown)
+        out = [b"".join(map(known.__getitem__, words)) for words in split]
         if len(known) > self.most:
             known.clear()
-        for word in unknown if known else ():
-            if len(word) > self.longest:
-                del known[word]
+        else:
+            for word in unknown:
+                if len(word) > self.longest:
+                    del known[word]
         return out
 
 
+def id_width(vocabulary: int) -> str:
+    """The type that ids are kept in between steps: two bytes where they fit."""
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
+
+
 @cache
 def _words(path: str) -> Words:
     """One tokenizer for all tasks of a process."""
@@ -68,27 +103,27 @@ def _words(path: str) -> Words:
 
 
 def token_ids(docs: DataFrame, text: str, tokenizer: str, end_id: int) -> DataFrame:
-    """``docs`` with ``text`` replaced by ``ids`` (little-endian 32-bit numbers) and their number ``n_tokens``."""
+    """``docs`` with ``text`` replaced by ``ids`` (little-endian numbers of :func:`id_width`) and their number ``n_tokens``."""
 
     @F.pandas_udf("ids binary, n_tokens long")
     def encoded(texts: pd.Series) -> pd.DataFrame:
-        end = np.array([end_id], dtype="<u4").tobytes()
         words, texts = _words(tokenizer), texts.tolist()
+        end = np.array([end_id], dtype=words.width).tobytes()
         ids = [i + end for n in range(0, len(texts), 500) for i in words.ids(texts[n : n + 500])]
-        return pd.DataFrame({"ids": ids, "n_tokens": [len(i) // 4 for i in ids]})
+        return pd.DataFrame({"ids": ids, "n_tokens": [len(i) // len(end) for i in ids]})
 
     others = [c for c in docs.columns if c != text]
     return docs.select(*others, encoded(F.coalesce(text, F.lit(""))).alias("e")).select(*others, "e.*")
 
 
-def id_counts(tokens: DataFrame) -> dict[int, int]:
+def id_counts(tokens: DataFrame, width: str) -> dict[int, int]:
     """How often each id occurs. Every task adds up its own rows, and the result has one entry an id."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch["ids"]:
-                found = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
+                found = np.bincount(np.frombuffer(ids, width), minlength=len(total))
                 found[: len(total)] += total
                 total = found
         held = np.flatnonzero(total)
@@ -191,9 +226,8 @@ def write_token_files(
 ) -> None:
     """Write the ids of all documents to the new folder ``path``, by rising key.
 
-    ``tokenizer`` is a tokenizer file that every executor can read. Its splitting
-    must not join characters across spaces, tabs or line ends. ``end_id`` follows
-    every document.
+    ``tokenizer`` is a tokenizer file that every executor can read; see :class:`Words` for
+    where it must cut texts. ``end_id`` follows every document.
 
     A NULL or empty text has the end id only. Rows that repeat a key all stay, the
     shorter first; a NULL key comes before all others. No documents give tables
@@ -201,7 +235,8 @@ def write_token_files(
     """
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     tokens = saved(token_ids(rows, "text", tokenizer, end_id).withColumn("row", F.monotonically_increasing_id()), "ids")
-    counts = id_counts(tokens)
+    width = id_width(Tokenizer.from_file(tokenizer).get_vocab_size())
+    counts = id_counts(tokens, width)
     ids = np.array(sorted(counts), dtype=np.int64)
     lengths = code_lengths(np.array([counts[i] for i in ids.tolist()], dtype=np.int64))
     spark = docs.sparkSession
@@ -212,8 +247,8 @@ def write_token_files(
         code, first, held, size = Code(ids, lengths), 0, [], 0
 
         def block() -> pd.DataFrame:
-            stream, marks = code.encode(np.frombuffer(b"".join(h[1] for h in held), "<u4"))
-            keys, sizes = [h[0] for h in held], [len(h[1]) // 4 for h in held]
+            stream, marks = code.encode(np.frombuffer(b"".join(h[2] for h in held), width))
+            keys, sizes = [h[0] for h in held], [h[1] for h in held]
             return pd.DataFrame({
                 "part": [part], "first": [first], "n_tokens": [size], "keys": [keys], "sizes": [sizes],
                 "stream": [stream], "marks": [marks.tobytes()],
@@ -221,9 +256,10 @@ def write_token_files(
 
         for batch in batches:
             keys = batch["key"].astype(object).where(batch["key"].notna(), None)
-            for part, key_, ids_ in zip(batch["part"].tolist(), keys.tolist(), batch["ids"].tolist(), strict=True):
-                held.append((None if key_ is None else int(key_), ids_))
-                size += len(ids_) // 4
+            rows = zip(batch["part"].tolist(), keys.tolist(), batch["n_tokens"].tolist(), batch["ids"].tolist(), strict=True)
+            for part, key_, n, ids_ in rows:
+                held.append((None if key_ is None else int(key_), n, ids_))
+                size += n
                 if size >= BLOCK_TOKENS:
                     yield block()
                     first, held, size = first + size, [], 0
@@ -232,7 +268,7 @@ def write_token_files(
 
     order = ["key", "n_tokens", "row"]
     ordered = tokens.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered = ordered.select("key", "ids", F.spark_partition_id().alias("part"))
+    ordered = ordered.select("key", "n_tokens", "ids", F.spark_partition_id().alias("part"))
     ordered.mapInPandas(pack, BLOCKS).write.parquet(f"{path}/blocks")
 
     sizes = spark.read.schema(BLOCKS).parquet(f"{path}/blocks").groupBy("part").agg(F.sum("n_tokens").alias("n")).toPandas()

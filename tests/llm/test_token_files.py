@@ -20,6 +20,7 @@ def tokenizer():
 ODD = [
     None, "", "  \n\t ", "One two,three\x1cfour!\x85five  six", "ΟΔΟΣ ΟΔΟΣ. été ́x 🎉🎉 don't I'LL 12345",
     "line\r\nbreaks\rhere", "word " * 3_000, "x" * 5_000, "日本語" * 200, "a<|endoftext|>b <|endoftext|>",
+    "\0 a\0b \0", "stop. Stop, don't. x'. wait... no!? ½. é: 3. ...", ". , ;",
 ]
 
 
@@ -28,7 +29,7 @@ def test_words_give_the_ids_of_whole_texts(tokenizer):
     plain = Tokenizer.from_file(tokenizer)
     words = token_files.Words(tokenizer, most=20, longest=4)
     for _ in range(2):
-        got = [np.frombuffer(i, "<u4").tolist() for i in words.ids(texts)]
+        got = [np.frombuffer(i, words.width).tolist() for i in words.ids(texts)]
         assert got == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
