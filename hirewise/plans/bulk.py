@@ -17,7 +17,7 @@ QUARANTINE_SCHEMA = "file_id bigint, line_no bigint, reason string, content bina
 
 
 def plan_bulk_upload(spark: SparkSession, files: DataFrame, lines: DataFrame, store_dir: str):
-    """The tables a bulk upload of ``files`` adds to, and one status row per file; nothing is written.
+    """The tables a bulk upload of ``files`` adds to, and the statuses of the files; nothing is written.
 
     Besides the store tables these are ``quarantine`` and ``counts``.
     """
@@ -50,7 +50,7 @@ def plan_bulk_upload(spark: SparkSession, files: DataFrame, lines: DataFrame, st
         F.lit(None).cast("bigint").alias("line_no"),
         "rows_added",
     )
-    return new_rows, status
+    return new_rows, lambda _: status
 
 
 def bulk_upload(spark: SparkSession, files: DataFrame, lines: DataFrame, store_dir: str, log_dir: str) -> DataFrame:

@@ -163,7 +163,7 @@ def plan_folder_load(
     store_dir: str,
     all_files: DataFrame | None = None,
 ):
-    """Rows each table gains and one status row per file of ``manifest``; nothing is written.
+    """Rows each table gains and the statuses of the files of ``manifest`` (see :func:`run_load`); nothing is written.
 
     A drop's place in the order is that of its earliest file in ``all_files``,
     some of which may have been loaded before.
@@ -237,7 +237,6 @@ def plan_folder_load(
         strict_bigint(field("fields", 5)).alias("job_id"),
         "file_id",
     )
-    added = loaded.groupBy("file_id").agg(F.count("*").alias("rows_added"))
     wanted = F.when(F.col("table") == "hired_employees", F.lit("5 fields")).otherwise(F.lit("at least 2 fields"))
     fault = (
         F.when(F.col("wrong_width"), F.format_string("line %d has %d fields, not %s", "line_no", F.size("fields"), wanted))
@@ -245,15 +244,15 @@ def plan_folder_load(
         .otherwise(F.format_string("line %d: id %d is taken already", "line_no", "id"))
     )
     # One row per file: its first bad record.
-    faults = read.join(settled.select("file_id", F.col("cut").alias("line_no")), ["file_id", "line_no"]).select(
+    faults = read.join(F.broadcast(settled.select("file_id", F.col("cut").alias("line_no"))), ["file_id", "line_no"]).select(
         "file_id", fault.alias("fault")
     )
-    status = (
-        m.join(settled, "file_id", "left")
-        .join(faults, "file_id", "left")
-        .join(added, "file_id", "left")
-        .join(bad_utf8.withColumn("bad", F.lit(True)), "file_id", "left")
-        .select(
+
+    def status(added: DataFrame) -> DataFrame:
+        unreadable = bad_utf8.withColumn("bad", F.lit(True))
+        known = m.join(settled, "file_id", "left").join(faults, "file_id", "left")
+        known = known.join(added, "file_id", "left").join(unreadable, "file_id", "left")
+        return known.select(
             "file_id",
             F.when(F.col("table").isNull(), F.lit("skipped"))
             .when(F.col("bad"), F.lit("rejected"))
@@ -270,7 +269,7 @@ def plan_folder_load(
             .alias("line_no"),
             F.coalesce("rows_added", F.lit(0)).cast("bigint").alias("rows_added"),
         )
-    )
+
     return new_rows, status
 
 
@@ -338,12 +337,19 @@ def folder_load(
     store_dir: str,
     log_dir: str,
     prepared: tuple[DataFrame, DataFrame] | None = None,
+    stage_only: bool = False,
 ) -> DataFrame:
     """Load every drop under the landing root into the store; returns all file statuses.
 
     Rerunning after a stop continues from the durable log and gives the same
     tables as one uninterrupted run. ``prepared`` may pass in the already
-    assembled ``(records, bad_utf8_files)`` of the landing folder.
+    assembled ``(records, bad_utf8_files)`` of the landing folder. ``stage_only``
+    judges the files and leaves the storing to the next load.
+
+    If another writer takes ids that the load is about to store, it fails
+    before it stores anything and lists them (see
+    :func:`hirewise.plans.load_log.clashing_ids`). Run again, it judges the files
+    against the store as it then is.
     """
 
     require_folder(spark, landing_root)
@@ -365,7 +371,7 @@ def folder_load(
         records = quoted_records(lines).checkpoint(eager=True)
         return plan_folder_load(spark, records, bad_utf8, pending, store_dir, manifest)
 
-    return run_load(spark, manifest, store_dir, log_dir, plan)
+    return run_load(spark, manifest, store_dir, log_dir, plan, stage_only)
 
 
 def load_plain_folder(spark: SparkSession, landing_root: str, store_dir: str, log_dir: str) -> DataFrame:
