@@ -16,29 +16,29 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirewise.llm.components import connected_components
-from hirewise.llm.linking import near_links
+from hirewise.llm.linking import near_groups
 from hirewise.llm.tables import saved
 
 SLOTS = 256
 CLASSES = 64  # characters are told apart by 6 hashed bits
 STRIDE = 64  # steps between looks for texts that have ended
+STRETCH = 1 << 14  # steps whose coins are made at once
 BANDS, BAND_BYTES = 40, 4  # at 12 differing bits about 1 pair in 10,000 agrees on no band
 
 
 class Walk:
-    """The coins and places that all walks share, made as far as the longest text needs."""
+    """The coins and places that all walks share."""
 
     def __init__(self, seed: int = 11):
         self.rng = np.random.default_rng(seed)
         self.slot_bits = self.rng.integers(0, 2, (SLOTS, CLASSES), dtype=np.uint8)
-        self.coins = np.zeros((0, CLASSES), np.uint8)
         self.places: dict[int, list[int]] = {}
         # A slot keeps the last of its places that a walk reaches. The next place after step j lies beyond
         # step m with chance j / m, so at every length all steps are equally likely to be kept.
@@ -48,11 +48,14 @@ class Walk:
                 self.places.setdefault(step, []).append(slot)
                 step = int((step + 1) / (1 - self.rng.random()))
 
+    @staticmethod
+    @lru_cache(maxsize=4)
+    def _stretch(i: int) -> np.ndarray:
+        return np.random.default_rng([i * STRETCH, 5]).integers(0, 2, (STRETCH, CLASSES), dtype=np.uint8)
+
     def coins_from(self, step: int) -> np.ndarray:
-        while len(self.coins) < step + STRIDE:
-            more = np.random.default_rng([len(self.coins), 5]).integers(0, 2, (1 << 14, CLASSES), dtype=np.uint8)
-            self.coins = np.concatenate((self.coins, more))
-        return self.coins[step : step + STRIDE]
+        """The coins of the next ``STRIDE`` steps. Stretches are made anew as needed, so long texts take no more memory."""
+        return self._stretch(step // STRETCH)[step % STRETCH :][:STRIDE]
 
     def fingerprints(self, texts: list[str]) -> np.ndarray:
         """32 bytes for each text. All texts are walked side by side."""
@@ -97,10 +100,15 @@ def edit_fingerprint(text: Column) -> Column:
     return fingerprints(F.coalesce(text, F.lit("")))
 
 
+def _as_numbers(fingerprint: Column) -> Column:
+    """A fingerprint in hexadecimal digits as an array of numbers of seven bytes each."""
+    return F.array(*[
+        F.conv(F.substring(fingerprint, i, 14), 16, 10).cast("bigint") for i in range(1, SLOTS // 4 + 1, 14)
+    ])
+
+
 def _bits_apart(a: str, b: str) -> Column:
-    """Differing bits of two binary fingerprints, seven bytes at a time."""
-    number = lambda c, i: F.conv(F.hex(F.substring(c, i, 7)), 16, 10).cast("bigint")
-    parts = [F.bit_count(number(a, i).bitwiseXOR(number(b, i))) for i in range(1, SLOTS // 8 + 1, 7)]
+    parts = [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(-(-SLOTS // 56))]
     return sum(parts[1:], parts[0])
 
 
@@ -112,24 +120,19 @@ def edit_groups(prints: DataFrame, min_likeness: float = 0.9) -> DataFrame:
     ``min_likeness`` or more. Returns (``fingerprint``, ``group_id``: the smallest
     id reachable over links), one row per fingerprint.
     """
-    distinct = saved(
-        prints.groupBy("fingerprint").agg(F.count("*").alias("n"), F.min("id").alias("first")), "distinct"
-    )
+    node = F.xxhash64("fingerprint").alias("node")
+    distinct = saved(prints.groupBy("fingerprint").agg(F.min("id").alias("first")).select("*", node), "distinct")
     rng = np.random.default_rng(3)
     # Each shuffle of the bytes is cut into samples, so all bytes are used equally often.
     rounds = BANDS * BAND_BYTES * 8 // SLOTS
     samples = np.concatenate([rng.permutation(SLOTS // 8).reshape(-1, BAND_BYTES) for _ in range(rounds)]).tolist()
-    bands = F.array(*[
-        F.xxhash64(F.lit(i), *[F.substring("fp", byte + 1, 1) for byte in sample]) for i, sample in enumerate(samples)
-    ])
+    byte = lambda i: F.shiftright(F.col("fp")[i // 7], 8 * (min(6, SLOTS // 8 - 1 - i // 7 * 7) - i % 7)).bitwiseAND(F.lit(255))
+    bands = F.array(*[F.xxhash64(F.lit(i), *map(byte, sample)) for i, sample in enumerate(samples)])
     most = int((1 - min_likeness) * SLOTS / 2)
-    near = lambda a, b: _bits_apart(a, b) <= most
-    links = near_links(distinct.select(F.unhex("fingerprint").alias("fp"), "n"), bands, bands, near, same=True)
-    roots = connected_components(links.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b")))
+    numbers = distinct.select("node", _as_numbers(F.col("fingerprint")).alias("fp"))
+    roots = near_groups(numbers, bands, lambda a, b: _bits_apart(a, b) <= most)
     rooted = saved(
-        distinct.withColumn("node", F.xxhash64(F.unhex("fingerprint"))).join(roots, "node", "left")
-        .select("fingerprint", "first", F.coalesce("root", "node").alias("root")),
-        "rooted",
+        distinct.join(roots, "node", "left").select("fingerprint", "first", F.coalesce("root", "node").alias("root")), "rooted"
     )
     groups = saved(rooted.groupBy("root").agg(F.min("first").alias("group_id")), "smallest")
     return rooted.join(groups, "root").select("fingerprint", "group_id")

@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from hirewise.llm.tables import saved
 from hirewise.llm.url_filter import url_host
 
-# A comment, a declaration, or a tag with its attributes.
-TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""", re.S)
+# A comment, a declaration, or a tag with its attributes. Only a quoted attribute value can hold a ">".
+TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>""", re.S)
 LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Elements whose content is not markup.
@@ -52,6 +53,7 @@ REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|replies|discussion|disqus)(?:$|[
 LAYOUT = re.compile(
     r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S*|\S+[_-](?:open|closed|enabled|disabled)(?=\s|$)", re.I
 )
+DEEPEST = 256  # containers nested deeper count as side by side, as in browsers; unclosed tags nest without end
 WRAPS = 0.8  # a container with this share of the page's running text is a wrapper, whatever its name
 
 
@@ -72,6 +74,7 @@ class Box:
     size: int = 0  # characters of running text inside
     mains: int = 0  # main elements inside
     articles: int = 0  # article elements inside
+    depth: int = 0
 
     def wraps(self, page: Box) -> bool:
         """Whether it holds the page's article, so that its name speaks of the layout only."""
@@ -81,6 +84,7 @@ class Box:
 
 def _box(boxes: list[Box], at: int, tag: str, attributes: str) -> Box:
     """The container that a tag opens inside the one numbered ``at``."""
+    at = boxes[at].parent if boxes[at].depth == DEEPEST else at
     labels = LAYOUT.sub("", " ".join(_value(m) for m in LABELS.finditer(attributes)))
     kind = CLASS.search(attributes)
     names = sorted(re.sub(r"\d+", "#", _value(kind)).split()) if kind else []
@@ -88,7 +92,7 @@ def _box(boxes: list[Box], at: int, tag: str, attributes: str) -> Box:
     header = tag == "header" and not any(p.split(".")[0] == "article" for p in path.split("/"))
     place = 2 if header or tag in ("nav", "footer") else int(tag in ASIDES)
     named = 0 if tag in ("html", "body") or not BESIDE.search(labels) else 2 if FRAME.search(labels) else 1
-    return Box(at, tag, path, place, named, bool(named and REPLIES.search(labels)), 0, int(tag == "main"), int(tag == "article"))
+    return Box(at, tag, path, place, named, bool(named and REPLIES.search(labels)), 0, int(tag == "main"), int(tag == "article"), boxes[at].depth + 1)
 
 
 def _places(boxes: list[Box], blocks: list[tuple[int, str]]) -> list[int]:
@@ -169,13 +173,19 @@ def whole_article(blocks: list[tuple[str, int, str]], path: str) -> str:
     """The outermost container around ``path`` that adds text of the article and none of the page's frame."""
     parts = path.split("/")
     articles = [i for i, part in enumerate(parts) if part.split(".")[0] == "article"]
-    widest = path = "/".join(parts[: articles[0] + 1]) if articles else path
-    while outer := path.rpartition("/")[0]:
-        added = {beside for where, beside, _ in blocks if _inside(where, outer) and not _inside(where, path)}
-        if 2 in added:
+    parts = parts[: articles[0] + 1] if articles else parts
+    # The places of the text that each container around the path adds to the one inside it.
+    added: dict[int, set[int]] = {}
+    for where, beside in {(where, beside) for where, beside, _ in blocks}:
+        shared = takewhile(lambda pair: pair[0] == pair[1], zip(where.split("/"), parts, strict=False))
+        added.setdefault(sum(1 for _ in shared), set()).add(beside)
+    widest = len(parts)
+    for size in range(len(parts) - 1, 1, -1):
+        places = added.get(size, ())
+        if 2 in places:
             break
-        widest, path = outer if 0 in added else widest, outer
-    return widest
+        widest = size if 0 in places else widest
+    return "/".join(parts[:widest])
 
 
 def main_text(page: str | None, path: str | None) -> str:

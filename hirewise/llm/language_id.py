@@ -9,19 +9,21 @@ sample, then applied to every byte of every text inside the tasks.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 CHUNK = 128  # bytes read in one go; longer texts are read in several, so memory stays bounded
 WIDE = 1024  # chunks read side by side
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter of any script; fractions, circled digits and Roman numerals are none."""
+    return any(map(str.isalpha, text))
+
+
 class Direction:
     """One layer of minimal gated units; each byte value has its own input weights."""
 
@@ -182,7 +184,7 @@ def identify_languages(
     text if no labelled one has a letter. Repeated rows come back repeated. No
     documents give no rows.
     """
-    sample = [(k, t.encode().lower()) for k, t in language_sample(labelled, key, text, lang, most) if LETTER.search(t)]
+    sample = [(k, t.encode().lower()) for k, t in language_sample(labelled, key, text, lang, most) if has_letter(t)]
     languages = sorted({k for k, _ in sample})
     tagger = ByteTagger(languages)
     if len(languages) > 1:
@@ -191,7 +193,7 @@ def identify_languages(
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         out = pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0}, index=texts.index)
-        read = texts[texts.map(lambda t: bool(t and LETTER.search(t)))]
+        read = texts[texts.map(lambda t: bool(t) and has_letter(t))]
         if len(read) and languages:
             chances = tagger.pooled([t.encode().lower() for t in read])
             out.loc[read.index, "lang_pred"] = np.array(languages, dtype=object)[chances.argmax(axis=1)]

@@ -7,24 +7,23 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirewise.llm.components import connected_components
 from hirewise.llm.tables import saved
 
 
 def near_links(
-    prints: DataFrame, keys: Column, looked_up: Column, near: Callable[[str, str], Column], same: bool = False
+    prints: DataFrame, keys: Column, looked_up: Column, near: Callable[[str, str], Column]
 ) -> DataFrame:
     """Links (``a``, ``b``) that join all of ``prints`` (``fp``, ``n``) that meet under a key and are ``near``.
 
     ``fp`` is unique and ``n`` its number of documents. ``keys`` is the array of
     keys a fingerprint is filed under and ``looked_up`` that of the keys it looks
-    for; ``same`` says that they are one. Where many fingerprints share a key,
+    for. Where many fingerprints share a key,
     those near the most common one are tied to it first, and pairs tied to the
     same one are not listed, as they are linked already. So following the links
     reaches the same fingerprints as following all near pairs.
     """
     filed = prints.select("fp", "n", F.explode(keys).alias("key"))
-    if same:  # keys that only one fingerprint has lead nowhere; found first, so that fingerprints are not shuffled for them
-        filed = filed.join(saved(filed.groupBy("key").count().where("count > 1").select("key"), "keys"), "key", "left_semi")
     # Saved, so that the join can split a key that many fingerprints share.
     common = saved(
         filed.groupBy("key").agg(F.max(F.struct("n", "fp")).alias("common"), F.count("*").alias("size"))
@@ -39,8 +38,40 @@ def near_links(
 
     probes = tied.select(F.col("fp").alias("a"), F.col("hub").alias("hub_a"), F.explode(looked_up).alias("key"))
     table = tied.select(F.col("fp").alias("b"), F.col("hub").alias("hub_b"), F.explode(keys).alias("key"))
-    if same:
-        probes, table = (side.join(common.select("key"), "key", "left_semi") for side in (probes, table))
     apart = (F.col("a") < F.col("b")) & (F.col("hub_a") != F.col("hub_b")) & near("a", "b")
     pairs = probes.join(table, (probes["key"] == table["key"]) & apart).select("a", "b")
     return pairs.union(tied.where("fp <> hub").select("fp", "hub"))
+
+
+def near_groups(prints: DataFrame, keys: Column, near: Callable[[str, str], Column]) -> DataFrame:
+    """Group ``prints`` (``node``: bigint, ``fp``) that are ``near`` each other and share one of their ``keys``.
+
+    Returns (``node``, ``root``) for every row that is near another. First only
+    keys and nodes are shuffled, to find the few keys that several rows share.
+    Under each of these all rows are compared with one of them. Rows that are
+    still outside the largest group of their key are then compared with all of
+    the key, and only links between groups are kept. So a crowd around one
+    fingerprint costs no more than its size.
+    """
+    filed = prints.select("node", F.explode(keys).alias("key"))
+    shared = filed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last")
+    shared = saved(shared.select("key", "hub"), "keys")
+    met = filed.join(shared, "key")
+    fps = saved(prints.join(met.select("node").distinct(), "node", "left_semi"), "met")
+    # From here on only rows that share a key with another are read.
+    entries = saved(fps.select("node", "fp", F.explode(keys).alias("key")).join(shared, "key"), "entries")
+    hubs = fps.select(F.col("node").alias("hub"), F.col("fp").alias("hub_fp"))
+    ties = entries.where("node <> hub").select("node", "fp", "hub").distinct().join(hubs, "hub").where(near("fp", "hub_fp"))
+    first = connected_components(ties.select(F.col("node").alias("a"), F.col("hub").alias("b")))
+
+    grouped = entries.join(first, "node", "left").select("key", "node", "fp", F.coalesce("root", "node").alias("root"))
+    grouped = saved(grouped, "grouped")
+    sizes = grouped.groupBy("key", "root").count()
+    largest = sizes.groupBy("key").agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("groups"))
+    split = saved(largest.where("groups > 1").select("key", "main"), "split")
+    outside = grouped.join(split, "key").where("root <> main").select("key", F.col("fp").alias("fp_a"), F.col("root").alias("a"))
+    others = grouped.join(split, "key", "left_semi").select("key", F.col("fp").alias("fp_b"), F.col("root").alias("b"))
+    links = outside.join(others, "key").where((F.col("a") != F.col("b")) & near("fp_a", "fp_b")).select("a", "b").distinct()
+    merged = connected_components(links).select(F.col("node").alias("root"), F.col("root").alias("merged"))
+    nodes = grouped.select("node", "root").distinct().join(merged, "root", "left")
+    return nodes.select("node", F.coalesce("merged", "root").alias("root"))

@@ -255,6 +255,11 @@ def test_language_of_unseen_texts(spark):
     assert {r["lang_pred"] for r in language_id.identify_languages(asked, labelled.limit(0)).collect()} == {"und"}
 
 
+def test_only_letters_have_a_language():
+    assert not any(map(language_id.has_letter, ["", "12 _ %", "½ ² ① Ⅷ ٣", "🎉"]))
+    assert all(map(language_id.has_letter, ["1a", "é", "日", "½ ß"]))
+
+
 def test_recurrent_gradients_match_differences():
     tagger = language_id.ByteTagger(["x", "y"], size=3)
     layer, read = tagger.forth, np.array([[1, 2], [3, 1], [2, 2]], np.uint8)
