@@ -48,30 +48,28 @@ def near_groups(prints: DataFrame, keys: Column, near: Callable[[str, str], Colu
 
     Returns (``node``, ``root``) for every row that is near another. First only
     keys and nodes are shuffled, to find the few keys that several rows share.
-    Under each of these all rows are compared with one of them. Rows that are
-    still outside the largest group of their key are then compared with all of
-    the key, and only links between groups are kept. So a crowd around one
-    fingerprint costs no more than its size.
+    Two rows alone under a key are compared at once. Of more, all are compared
+    with one of them. Rows that are still outside the largest group of their key
+    are then compared with all of the key, and only links between groups are
+    kept. So a crowd around one fingerprint costs no more than its size.
     """
     filed = prints.select("node", F.explode(keys).alias("key"))
-    shared = filed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last")
-    shared = saved(shared.select("key", "hub"), "keys")
-    met = filed.join(shared, "key")
-    fps = saved(prints.join(met.select("node").distinct(), "node", "left_semi"), "met")
-    # From here on only rows that share a key with another are read.
-    entries = saved(fps.select("node", "fp", F.explode(keys).alias("key")).join(shared, "key"), "entries")
-    hubs = fps.select(F.col("node").alias("hub"), F.col("fp").alias("hub_fp"))
-    ties = entries.where("node <> hub").select("node", "fp", "hub").distinct().join(hubs, "hub").where(near("fp", "hub_fp"))
-    first = connected_components(ties.select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    shared = filed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("node"), F.count("*").alias("size"))
+    shared = saved(shared.where("size > 1"), "keys")
+    crowds = saved(filed.join(shared.where("size > 2").select("key", "hub"), "key"), "crowds")
+    pairs = shared.where("size = 2").select("node", "hub").union(crowds.select("node", "hub")).where("node <> hub").distinct()
+    hubs = prints.select(F.col("node").alias("hub"), F.col("fp").alias("hub_fp"))
+    ties = pairs.join(prints, "node").join(hubs, "hub").where(near("fp", "hub_fp"))
+    tied = connected_components(ties.select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
-    grouped = entries.join(first, "node", "left").select("key", "node", "fp", F.coalesce("root", "node").alias("root"))
-    grouped = saved(grouped, "grouped")
-    sizes = grouped.groupBy("key", "root").count()
+    rooted = crowds.select("key", "node").join(tied, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = saved(rooted.join(prints, "node"), "rooted")
+    sizes = rooted.groupBy("key", "root").count()
     largest = sizes.groupBy("key").agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("groups"))
     split = saved(largest.where("groups > 1").select("key", "main"), "split")
-    outside = grouped.join(split, "key").where("root <> main").select("key", F.col("fp").alias("fp_a"), F.col("root").alias("a"))
-    others = grouped.join(split, "key", "left_semi").select("key", F.col("fp").alias("fp_b"), F.col("root").alias("b"))
+    outside = rooted.join(split, "key").where("root <> main").select("key", F.col("fp").alias("fp_a"), F.col("root").alias("a"))
+    others = rooted.join(split, "key", "left_semi").select("key", F.col("fp").alias("fp_b"), F.col("root").alias("b"))
     links = outside.join(others, "key").where((F.col("a") != F.col("b")) & near("fp_a", "fp_b")).select("a", "b").distinct()
-    merged = connected_components(links).select(F.col("node").alias("root"), F.col("root").alias("merged"))
-    nodes = grouped.select("node", "root").distinct().join(merged, "root", "left")
-    return nodes.select("node", F.coalesce("merged", "root").alias("root"))
+    merged = saved(connected_components(links).select(F.col("node").alias("root"), F.col("root").alias("merged")), "merged")
+    alone = merged.join(tied, "root", "left_anti").select(F.col("root").alias("node"), F.col("merged").alias("root"))
+    return tied.join(merged, "root", "left").select("node", F.coalesce("merged", "root").alias("root")).union(alone)
