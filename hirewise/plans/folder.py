@@ -336,15 +336,13 @@ def folder_load(
     manifest: DataFrame,
     store_dir: str,
     log_dir: str,
-    prepared: tuple[DataFrame, DataFrame] | None = None,
     stage_only: bool = False,
 ) -> DataFrame:
     """Load every drop under the landing root into the store; returns all file statuses.
 
     Rerunning after a stop continues from the durable log and gives the same
-    tables as one uninterrupted run. ``prepared`` may pass in the already
-    assembled ``(records, bad_utf8_files)`` of the landing folder. ``stage_only``
-    judges the files and leaves the storing to the next load.
+    tables as one uninterrupted run. ``stage_only`` judges the files and leaves
+    the storing to the next load.
 
     If another writer takes ids that the load is about to store, it fails
     before it stores anything and lists them (see
@@ -356,12 +354,6 @@ def folder_load(
     ensure_checkpoint_dir(spark)
 
     def plan(pending: DataFrame):
-        if prepared is not None:
-            records, bad_utf8 = prepared
-            keep = pending.select("file_id")
-            records = records.join(keep, "file_id", "left_semi")
-            bad_utf8 = bad_utf8.join(keep, "file_id", "left_semi")
-            return plan_folder_load(spark, records, bad_utf8, pending, store_dir, manifest)
         lines = (
             read_folder_lines(spark, landing_root, manifest, line_sep="\n")
             .join(pending.select("file_id"), "file_id", "left_semi")
@@ -405,10 +397,3 @@ def quoted_csv_source(spark: SparkSession, landing_root: str, manifest: DataFram
     """
     return quoted_records(read_folder_lines(spark, landing_root, manifest))
 
-
-def assemble_folder(spark: SparkSession, landing_root: str, manifest: DataFrame):
-    """All lines of the landing folder, its quoted records and the files with invalid UTF-8, checkpointed."""
-    ensure_checkpoint_dir(spark)
-    lines = read_folder_lines(spark, landing_root, manifest, line_sep="\n").checkpoint(eager=True)
-    bad_utf8 = lines.where(~F.col("valid_utf8")).select("file_id").distinct()
-    return lines, quoted_records(lines).checkpoint(eager=True), bad_utf8

@@ -64,11 +64,15 @@ def is_staged(spark: SparkSession, stage: str) -> bool:
     return path_exists(spark, os.path.join(stage, "status", "_SUCCESS"))
 
 
+def runs_in(spark: SparkSession, log_dir: str, state: str = COMMITTED) -> list[str]:
+    """The folders of all runs in one state, oldest first."""
+    root = os.path.join(log_dir, "staged")
+    return [f for f in (os.path.join(root, run) for run in list_dirs(spark, root)) if is_marked(spark, f, state)]
+
+
 def staged_rows(spark: SparkSession, log_dir: str, name: str, schema: str, state: str = COMMITTED) -> DataFrame:
     """A table that loads keep beside the store, over all runs in one state."""
-    root = os.path.join(log_dir, "staged")
-    stages = [os.path.join(root, run) for run in list_dirs(spark, root)]
-    paths = [os.path.join(s, name) for s in stages if is_marked(spark, s, state)]
+    paths = [os.path.join(run, name) for run in runs_in(spark, log_dir, state)]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
