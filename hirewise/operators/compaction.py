@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from hirewise.sources.tables import TABLES, read_table, table_path
+from hirewise.sources.tables import TABLES, append_rows, read_table, table_path
 
 
 def _table_bytes(spark: SparkSession, path: str) -> int:
@@ -23,4 +23,4 @@ def compact_store(spark: SparkSession, store_dir: str, target_dir: str, file_byt
     for table, spec in TABLES.items():
         files = -(-_table_bytes(spark, table_path(store_dir, table)) // file_bytes)
         rows = read_table(spark, store_dir, table).repartitionByRange(max(files, 1), F.col(spec.key))
-        rows.sortWithinPartitions(spec.key).write.parquet(table_path(target_dir, table))
+        append_rows(rows.sortWithinPartitions(spec.key), target_dir, table, mode="errorifexists")

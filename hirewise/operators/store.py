@@ -8,13 +8,16 @@ meant for one writer at a time.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirewise.operators.numbering import with_row_number
 from hirewise.operators.quality import key_violations
 from hirewise.session import ensure_checkpoint_dir
-from hirewise.sources.tables import TABLES, read_table, stored_keys, table_path
+from hirewise.sources.tables import TABLES, append_rows, read_table, stored_keys, table_path
 
 
 class AppendRejected(Exception):
@@ -64,15 +67,20 @@ def table_preview(df: DataFrame, n: int = 5, key: str = "id") -> DataFrame:
     return df.orderBy(key).limit(n)
 
 
-def lookup_by_keys(df: DataFrame, keys: DataFrame, key: str = "id") -> DataFrame:
+def lookup_by_keys(df: DataFrame, keys: DataFrame, key: str = "id", few: int = 100) -> DataFrame:
     """Stored rows whose key is among ``keys``; repeated keys give one row, misses none.
 
-    Only the range of the keys is scanned, so Parquet skips row groups outside it.
+    Up to ``few`` keys are looked for one by one, so that Parquet skips every row
+    group whose range or Bloom filter excludes them all. Of more keys, only the
+    range is scanned.
     """
-    wanted = keys.select(F.col(keys.columns[0]).alias(key))
+    wanted = keys.select(F.col(keys.columns[0]).alias(key)).where(F.col(key).isNotNull())
+    first = [r[0] for r in wanted.distinct().limit(few + 1).collect()]
+    if len(first) <= few:
+        # Parquet gets a long IN list as a range only, but equalities one by one.
+        return df.where(reduce(or_, [F.col(key) == k for k in first], F.lit(False)))
     low, high = wanted.agg(F.min(key), F.max(key)).first()
-    held = df.where(F.lit(False) if low is None else F.col(key).between(low, high))
-    return held.join(wanted, key, "left_semi")
+    return df.where(F.col(key).between(low, high)).join(wanted, key, "left_semi")
 
 
 def lookup_by_id(spark: SparkSession, df: DataFrame, ids: list[int], key: str = "id") -> DataFrame:
@@ -104,7 +112,7 @@ def append_strict(spark: SparkSession, store_dir: str, table: str, batch: DataFr
     if sample:
         raise AppendRejected(table, offending, sample)
     n = batch.count()
-    batch.write.mode("append").parquet(table_path(store_dir, table))
+    append_rows(batch, store_dir, table)
     return n
 
 
@@ -136,7 +144,7 @@ def insert_if_absent(
         *[F.col(f.name).cast(f.dataType) for f in spec.schema.fields]
     )
     new_rows = new_rows.checkpoint(eager=True)
-    new_rows.write.mode("append").parquet(table_path(store_dir, table))
+    append_rows(new_rows, store_dir, table)
     return new_rows
 
 
@@ -161,7 +169,7 @@ def append_generated_ids(
     extra = [c for c in out.columns if c not in spec.columns]
     out = out.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields], *extra)
     out = out.checkpoint(eager=True)
-    out.select(*spec.columns).write.mode("append").parquet(table_path(store_dir, table))
+    append_rows(out.select(*spec.columns), store_dir, table)
     return out
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hirewise.functions.dates import with_hire_time
 from hirewise.operators import quality, store
-from hirewise.plans import feed_checks, history, reports
+from hirewise.plans import dimensions, feed_checks, history, reports
 from hirewise.session import new_work_dir
 from hirewise.sources.landing import read_landing_feed, route_by_file_name
 from hirewise.sources.tables import read_table
@@ -247,3 +247,15 @@ def hire_year_shift(spark: SparkSession, d: str) -> DataFrame:
 def landing_drop_summary(spark: SparkSession, d: str) -> DataFrame:
     files, lines = read_landing_feed(spark, d)
     return feed_checks.landing_drop_summary(files, lines)
+
+
+# Repairs -------------------------------------------------------------------
+
+
+def infer_departments(spark: SparkSession, d: str) -> DataFrame:
+    return dimensions.infer_departments(read_table(spark, d, "hired_employees"))
+
+
+def merge_dimension_copies(spark: SparkSession, d: str) -> DataFrame:
+    """Merged dimensions in a new work folder; every hire with the ids that remain."""
+    return dimensions.merge_dimension_copies(spark, d, new_work_dir(spark, "merged"))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirewise.session import ensure_checkpoint_dir
-from hirewise.sources.tables import TABLES, stored_keys, table_path
+from hirewise.sources.tables import TABLES, append_rows, stored_keys
 
 _log = logging.getLogger(__name__)
 
@@ -137,7 +137,7 @@ def commit(spark: SparkSession, stage: str, store_dir: str, log_dir: str) -> Non
     missing = _new_rows(spark, stage, store_dir)
     mark(spark, stage, APPENDING)
     for t, rows in missing.items():
-        rows.write.mode("append").parquet(table_path(store_dir, t))
+        append_rows(rows, store_dir, t)
     spark.read.parquet(os.path.join(stage, "status")).write.mode("append").parquet(
         os.path.join(log_dir, "status.parquet")
     )

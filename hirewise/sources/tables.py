@@ -75,6 +75,16 @@ def read_table(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
     return spark.read.schema(spec.schema).parquet(table_path(store_dir, table))
 
 
+def append_rows(rows: DataFrame, store_dir: str, table: str, mode: str = "append") -> None:
+    """Write rows to a store table, with a Bloom filter on the key in every row group.
+
+    Files of a store overlap in their range of ids. The filters let a lookup
+    skip those that do not hold the id.
+    """
+    writer = rows.write.mode(mode).option(f"parquet.bloom.filter.enabled#{TABLES[table].key}", "true")
+    writer.parquet(table_path(store_dir, table))
+
+
 def stored_keys(spark: SparkSession, tables_dir: str, name: str, ids: DataFrame) -> DataFrame:
     """The rows' ``id`` of a stored table that are among ``ids``, as often as they are stored.
 

@@ -73,3 +73,21 @@ def test_declaring_over_a_table_with_other_columns_fails(spark, scratch):
     spark.createDataFrame([(1, 2.0)], "code bigint, price double").write.parquet(os.path.join(scratch, "jobs.parquet"))
     with pytest.raises(ValueError, match="other columns"):
         store.declare_tables(spark, scratch)
+
+
+def test_lookup_of_scattered_ids_skips_row_groups_within_their_range(spark, scratch):
+    from hirewise.operators.store import lookup_by_id
+    from hirewise.sources.tables import append_rows, read_table
+
+    rows = spark.range(0, 600_000, 2, 1).selectExpr("id", "'x' AS name", "'' AS datetime", "1L AS department_id", "1L AS job_id")
+    append_rows(rows, scratch, "hired_employees")
+
+    def look_up(ids):
+        found = lookup_by_id(spark, read_table(spark, scratch, "hired_employees"), ids)
+        got = sorted(r["id"] for r in found.collect())
+        return got, found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    assert look_up([101, 400_001, 101]) == ([], 0)
+    got, scanned = look_up([100, 100, 400_001, 900_000])
+    assert got == [100] and scanned > 0
+    assert lookup_by_id(spark, read_table(spark, scratch, "hired_employees"), list(range(0, 3_000, 3))).count() == 500
