@@ -44,12 +44,14 @@ def _compose(has_const, value, parity) -> Column:
     return lambda start: F.when(has_const, value).otherwise(start != parity)
 
 
-def quoted_records(lines: DataFrame) -> DataFrame:
+def quoted_records(lines: DataFrame, keep_cr: bool = False) -> DataFrame:
     """Records of valid UTF-8 files under standard CSV quoting.
 
     ``lines`` are LF-split lines (file_id, split, line_no, text, valid_utf8).
     Returns file_id, line_no (the record's first line) and fields; blank
-    records are dropped.
+    records are dropped. A line break inside quotes is read as a line feed;
+    ``keep_cr`` leaves a CR LF there as it is, given ``cr`` (whether the line
+    ended with a CR).
 
     Whether a line starts a record depends on the quote state left by all
     lines before it. Each line's effect on the state is constant, identity or
@@ -60,7 +62,8 @@ def quoted_records(lines: DataFrame) -> DataFrame:
     that is still open, across split boundaries. No window holds a whole file.
     """
     bad_files = lines.where(~F.col("valid_utf8")).select("file_id").distinct()
-    good = lines.join(bad_files, "file_id", "left_anti").select("file_id", "split", "line_no", "text")
+    cr = F.col("cr") if keep_cr else F.lit(False)
+    good = lines.join(bad_files, "file_id", "left_anti").select("file_id", "split", "line_no", "text", cr.alias("cr"))
     from_out, from_in = line_effect(F.col("text"))
     good = good.withColumn("from_out", from_out).withColumn("from_in", from_in)
     # Only a line that can end inside quotes when it starts outside can make a
@@ -75,7 +78,7 @@ def quoted_records(lines: DataFrame) -> DataFrame:
     in_split = Window.partitionBy("file_id", "split").orderBy("line_no")
     upto = in_split.rowsBetween(Window.unboundedPreceding, 0)
     s = good.select(
-        "file_id", "split", "line_no", "text",
+        "file_id", "split", "line_no", "text", "cr",
         (from_out == from_in).alias("is_const"),
         from_out.alias("const_value"),
         (from_out & ~from_in).cast("int").alias("neg"),
@@ -137,12 +140,17 @@ def quoted_records(lines: DataFrame) -> DataFrame:
     s = s.join(carried, ["file_id", "split"]).withColumn(
         "record_line", F.coalesce("start_in_split", "carried_start")
     )
-    records = s.groupBy("file_id", "record_line").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))), lambda x: x["text"]),
-            "\n",
-        ).alias("text"),
-    ).unionByName(simple)
+    if keep_cr:
+        s = s.withColumn("text", F.when(F.col("cr") & F.col("inside_after"), F.concat("text", F.lit("\r"))).otherwise(F.col("text")))
+
+    def joined(order: str) -> Column:
+        parts = F.array_sort(F.collect_list(F.struct(order, "text")))
+        return F.array_join(F.transform(parts, lambda x: x["text"]), "\n").alias("text")
+
+    # A record's lines are joined where their split was read, then its splits, so
+    # a quote that is never closed does not bring the lines of a file together.
+    in_splits = s.groupBy("file_id", "split", "record_line").agg(joined("line_no"))
+    records = in_splits.groupBy("file_id", "record_line").agg(joined("split")).unionByName(simple)
     # Records without a quote split at every comma on the JVM; only quoted
     # records need the quoting rules.
     quoted = F.col("text").contains('"')
@@ -337,12 +345,14 @@ def folder_load(
     store_dir: str,
     log_dir: str,
     stage_only: bool = False,
+    keep_cr: bool = False,
 ) -> DataFrame:
     """Load every drop under the landing root into the store; returns all file statuses.
 
     Rerunning after a stop continues from the durable log and gives the same
     tables as one uninterrupted run. ``stage_only`` judges the files and leaves
-    the storing to the next load.
+    the storing to the next load. ``keep_cr`` keeps a CR LF inside quotes, which
+    is otherwise read as a line feed.
 
     If another writer takes ids that the load is about to store, it fails
     before it stores anything and lists them (see
@@ -360,13 +370,15 @@ def folder_load(
             .checkpoint(eager=True)
         )
         bad_utf8 = lines.where(~F.col("valid_utf8")).select("file_id").distinct()
-        records = quoted_records(lines).checkpoint(eager=True)
+        records = quoted_records(lines, keep_cr).checkpoint(eager=True)
         return plan_folder_load(spark, records, bad_utf8, pending, store_dir, manifest)
 
     return run_load(spark, manifest, store_dir, log_dir, plan, stage_only)
 
 
-def load_plain_folder(spark: SparkSession, landing_root: str, store_dir: str, log_dir: str) -> DataFrame:
+def load_plain_folder(
+    spark: SparkSession, landing_root: str, store_dir: str, log_dir: str, keep_cr: bool = False
+) -> DataFrame:
     """Load all CSV files below a folder by the rules of :func:`folder_load`, without a manifest.
 
     Each folder that holds files is one drop; drops are loaded by name, in byte
@@ -375,7 +387,7 @@ def load_plain_folder(spark: SparkSession, landing_root: str, store_dir: str, lo
     """
     require_folder(spark, landing_root)
     found = list_landing_files(spark, landing_root)
-    status = folder_load(spark, landing_root, found, store_dir, log_dir)
+    status = folder_load(spark, landing_root, found, store_dir, log_dir, keep_cr=keep_cr)
     return found.join(status, "file_id").select(
         F.col("drop_name").alias("folder"), "file_name", "status", "reason", "line_no", "rows_added"
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hirewise.functions.dates import with_hire_time
 from hirewise.operators import quality, store
-from hirewise.plans import dimensions, feed_checks, history, reports
+from hirewise.plans import dimensions, feed_checks, handover, history, reports
 from hirewise.session import new_work_dir
 from hirewise.sources.landing import read_landing_feed, route_by_file_name
 from hirewise.sources.tables import read_table
@@ -259,3 +259,8 @@ def infer_departments(spark: SparkSession, d: str) -> DataFrame:
 def merge_dimension_copies(spark: SparkSession, d: str) -> DataFrame:
     """Merged dimensions in a new work folder; every hire with the ids that remain."""
     return dimensions.merge_dimension_copies(spark, d, new_work_dir(spark, "merged"))
+
+
+def store_handover(spark: SparkSession, d: str) -> DataFrame:
+    """The store written as CSV files and loaded back, in a new work folder; the hires that arrive."""
+    return handover.hand_over(spark, d, new_work_dir(spark, "handover"))

@@ -170,8 +170,8 @@ def number_lines(scan: DataFrame, root: str, manifest: DataFrame, line_sep: str
     file.
 
     Returns file_id, split (the start offset of the file split holding the
-    line), line_no, ``raw`` bytes, ``valid_utf8``, ``text`` and the manifest
-    columns. Zero-byte files have no lines.
+    line), line_no, ``raw`` bytes, ``cr`` (whether a trailing CR was removed),
+    ``valid_utf8``, ``text`` and the manifest columns. Zero-byte files have no lines.
     """
     scanned = scan.select(
         F.col("value").cast("binary").alias("content"), "path", "block", F.monotonically_increasing_id().alias("mono")
@@ -199,10 +199,12 @@ def number_lines(scan: DataFrame, root: str, manifest: DataFrame, line_sep: str
     raw = F.col("content")
     if line_sep is not None:
         raw = strip_trailing_cr(raw)
+    cut = F.length(raw) < F.length("content")
     raw = strip_bom(raw, F.col("line_no") == 1)
     text = as_text("raw")
     return (
         out.withColumn("raw", raw)
+        .withColumn("cr", cut)
         .withColumn("text", text)
         .withColumn("valid_utf8", F.is_valid_utf8(text))
         .drop("content")
