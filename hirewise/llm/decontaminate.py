@@ -1,9 +1,11 @@
 """Find benchmark passages in training documents, also where they were edited or paraphrased.
 
-A document that shares any word n-gram with a test item is aligned with it around
-that place by the Smith-Waterman algorithm, which tolerates changed, missing and
-added words, and the share of the item that aligns is its score. Places that hold
-too few of the item's words to reach the wanted score are passed over.
+Word n-grams of the test items are counted over the whole corpus. Where a document
+shares n-grams with an item, it is aligned with it by the Smith-Waterman algorithm,
+which tolerates changed, missing and added words, and the share of the item that
+aligns is its score. The place of the rarest shared n-gram comes first, as it is the
+likeliest copy. Other places follow only while they hold enough of the item's words
+to score higher, so no match is lost to a stock phrase or to an edited n-gram.
 
 Benchmarks are small beside a corpus: they are sent to all tasks in blocks of a
 fixed size, so texts are read where they lie and never shuffled.
@@ -43,11 +45,14 @@ class Benchmark:
         self.gram_words = gram_words
         self.vocabulary: dict[bytes, int] = {}
         kept = {}
+        self.short: dict[bytes, list[int]] = {}  # items without a gram, by all their words
         for item, text in items:
             words = folded_words(text)
             numbers = [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words]
             if len(words) >= gram_words:
                 kept[item] = np.array(numbers, dtype=np.int64)
+            elif words:
+                self.short.setdefault(np.array(numbers, dtype=np.int64).tobytes(), []).append(item)
         self.items = list(kept)
         self.sizes = np.array([len(n) for n in kept.values()], dtype=np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
@@ -56,6 +61,7 @@ class Benchmark:
         order = np.argsort(grams, kind="stable")
         self.grams, first = np.unique(grams[order], return_index=True)
         self.first = np.append(first, len(grams))  # where each gram's items begin in holders
+        self.documents = np.zeros(len(self.grams), dtype=np.int64)  # how many documents hold each gram
         self.holders = np.repeat(np.arange(len(kept), dtype=np.int32), self.sizes - gram_words + 1)[order]
 
     def numbers(self, text: bytes | None) -> np.ndarray:
@@ -111,22 +117,25 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def _passages(offsets: np.ndarray, item_words: int, text_words: int) -> Iterator[tuple[int, int]]:
-    """Stretches of a text where an item may begin at one of ``offsets``, overlapping ones joined."""
-    slack = item_words // 2
-    start = end = -1
-    for at in np.unique(offsets).tolist():
-        low, high = max(0, at - slack), min(text_words, at + item_words + slack)
-        if low > end:
-            if end >= 0:
-                yield start, end
-            start = low
-        end = max(end, high)
-    yield start, end
+def _passages(offsets: np.ndarray, documents: np.ndarray, item_words: int, text_words: int) -> Iterator[tuple[int, int]]:
+    """Stretches of a text where an item may begin at one of ``offsets``, overlapping ones joined.
+
+    ``documents`` tells how many documents hold the gram behind each offset; the
+    stretch with the rarest gram comes first.
+    """
+    order, slack = np.argsort(offsets, kind="stable"), item_words // 2
+    low = np.maximum(offsets[order] - slack, 0)
+    high = np.minimum(offsets[order] + item_words + slack, text_words)
+    first = np.flatnonzero(np.append(True, low[1:] > high[:-1]))
+    last = np.append(first[1:], len(low)) - 1
+    for i in np.argsort(np.minimum.reduceat(documents[order], first), kind="stable"):
+        yield int(low[first[i]]), int(high[last[i]])
 
 
 def _matches(bench: Benchmark, numbers: np.ndarray, min_score: float, known: dict) -> Iterator[tuple]:
     """Best alignment of each item with a text, from ``min_score``: item, score, first word, one past the last word."""
+    for item in bench.short.get(numbers.tobytes(), ()):
+        yield item, 1.0, 0, len(numbers)
     places, grams = bench.found(numbers)
     for item in bench.sharing(numbers, grams, min_score).tolist() if len(grams) else ():
         words = bench.words[bench.starts[item] :][: bench.sizes[item]]
@@ -134,23 +143,45 @@ def _matches(bench: Benchmark, numbers: np.ndarray, min_score: float, known: dic
         first = np.searchsorted(grams, own)
         times = np.searchsorted(grams, own, side="right") - first
         offsets = places[_runs(first, times)] - np.repeat(np.arange(len(own)), times)
+        documents = np.repeat(bench.documents[np.searchsorted(bench.grams, own)], times)
         best = (0.0, 0, 0)
-        for low, high in _passages(offsets, len(words), len(numbers)):
+        for low, high in _passages(offsets, documents, len(words), len(numbers)):
+            if best[0] == 1:
+                break
             passage = numbers[low:high]
             if (found := known.get(memo := (item, passage.tobytes()))) is None:
                 found = (0.0, 0, 0)
                 # Each word that aligns adds 1 to the score at most.
-                if np.isin(words, passage).sum() >= min_score * len(words):
+                most = np.isin(words, passage).sum() / len(words)
+                if min_score <= most <= best[0]:
+                    continue
+                if most >= min_score:
                     score, item_end, end = align(words, passage)
                     _, _, length = align(words[:item_end][::-1], passage[:end][::-1])
                     found = (score / len(words), end - length, end)
                 if len(known) < 10_000:
                     known[memo] = found
-            best = max(best, (found[0], low + found[1], low + found[2]))
+            if found[0] > best[0]:
+                best = (found[0], low + found[1], low + found[2])
         if best[0] >= min_score:
             yield bench.items[item], *best
 
 
+def _count_documents(docs: DataFrame, bench: Benchmark) -> None:
+    """Fill in how many documents hold each gram of one block of test items."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = np.zeros(len(bench.grams), dtype=np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                held[np.searchsorted(bench.grams, np.unique(bench.found(bench.numbers(text))[1]))] += 1
+        yield pd.DataFrame({"gram": np.flatnonzero(held), "n": held[held > 0]})
+
+    # At most a row for each gram of the block.
+    found = docs.select("text").mapInPandas(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+    bench.documents[found["gram"].to_numpy()] = found["n"].to_numpy()
+
+
 def _scan(docs: DataFrame, bench: Benchmark, min_score: float) -> DataFrame:
     """Alignments with one block of test items."""
 
@@ -187,8 +218,10 @@ def benchmark_matches(
     case, by Unicode's rules, are ignored.
 
     An item is found where it scores ``min_score`` and ``gram_words`` of its words
-    in a row are unchanged. Items under ``gram_words`` words are too short to
-    identify a leak and match nothing, as do NULL texts.
+    in a row are unchanged. An item under ``gram_words`` words is found only where it
+    is all that a document says, as such words occur anywhere. NULL texts and
+    items without a word match nothing. If an item scores alike at several places of
+    a document, the one with the rarest n-gram is given.
     Repeated items each match; repeated documents each give rows. Items with a
     NULL id are left out.
     """
@@ -203,7 +236,9 @@ def benchmark_matches(
     found = None
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        part = _scan(texts, Benchmark([(r[0], bytes(r[1])) for r in own], gram_words), min_score)
+        bench = Benchmark([(r[0], bytes(r[1])) for r in own], gram_words)
+        _count_documents(texts, bench)
+        part = _scan(texts, bench, min_score)
         found = part if found is None else found.union(part)
     return found.withColumnsRenamed({"id": key, "item": item})
 
