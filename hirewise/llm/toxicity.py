@@ -156,19 +156,41 @@ def label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.
 
 
 def fit_linear(terms: list[list[int]], labels: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
-    """Logistic regression on which terms a text holds; the last coefficient is the intercept."""
-    x = np.zeros((len(terms), size + 1))
-    x[:, -1] = 1
-    for row, held in zip(x, terms, strict=True):
-        row[list(held)] = 1
+    """Logistic regression on which terms a text holds; the last coefficient is the intercept.
+
+    Memory grows with the terms that the texts hold, not with texts times terms.
+    """
+    text = np.repeat(np.arange(len(terms)), [len(held) + 1 for held in terms])
+    term = np.array([t for held in terms for t in (*held, size)], dtype=np.int64)
     beta, ridge = np.zeros(size + 1), np.full(size + 1, 0.5)
     ridge[-1] = 1e-3
+
+    def by_text(values: np.ndarray) -> np.ndarray:
+        return np.bincount(text, values[term], len(terms))
+
+    def by_term(values: np.ndarray) -> np.ndarray:
+        return np.bincount(term, values[text], size + 1)
+
     for _ in range(30):  # Newton's method
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        slope = x.T @ (weights * (labels - p)) - ridge * beta
-        curve = (x * (weights * p * (1 - p))[:, None]).T @ x + np.diag(ridge)
-        step = np.linalg.solve(curve, slope)
+        p = 1 / (1 + np.exp(-np.clip(by_text(beta), -30, 30)))
+        spread = weights * p * (1 - p)
+        # Each step solves its linear equations by conjugate gradients.
+        left = by_term(weights * (labels - p)) - ridge * beta
+        scale = by_term(spread) + ridge
+        step, way, size_left = np.zeros(size + 1), left / scale, left @ (left / scale)
+        enough = 1e-20 * size_left
+        for _ in range(10 * len(step)):
+            if size_left <= enough:
+                break
+            bent = by_term(spread * by_text(way)) + ridge * way
+            length = size_left / (way @ bent)
+            step += length * way
+            left = left - length * bent
+            before, size_left = size_left, left @ (left / scale)
+            way = left / scale + size_left / before * way
         beta += step * min(1, 4 / max(np.abs(step).max(), 1e-9))
+        if np.abs(step).max() < 1e-9:
+            break
     return beta
 
 
@@ -196,7 +218,8 @@ def score_toxicity(
         labelled.where("text IS NOT NULL AND toxic IS NOT NULL").select("text", F.col("toxic").cast("int"))
         .orderBy(F.xxhash64("text"), "toxic").limit(max_labelled)
     )
-    voters = Voters.build(telling_terms(saved(sample, "labelled").repartition(F.xxhash64("text"))))
+    tasks = docs.sparkSession.sparkContext.defaultParallelism
+    voters = Voters.build(telling_terms(saved(sample, "labelled").repartition(tasks)))
 
     @F.pandas_udf("array<int>")
     def found(texts: pd.Series) -> pd.Series:
