@@ -5,6 +5,10 @@ probability for each language; a document's probabilities are their mean. Its
 units are minimal gated units, which have one gate for both forgetting and
 resetting. It is trained in numpy by backpropagation through time on a bounded
 sample, then applied to every byte of every text inside the tasks.
+
+Long texts are labelled in chunks that are read together with the bytes around
+them. So memory stays bounded, and a text in several languages gives each its
+share, where a network that reads on without end clings to the first one.
 """
 
 from __future__ import annotations
@@ -15,7 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-CHUNK = 128  # bytes read in one go; longer texts are read in several, so memory stays bounded
+CHUNK = 128  # bytes labelled in one go
+AROUND = 24  # bytes read before and after a chunk, so that its first and last bytes are seen in context
 WIDE = 1024  # chunks read side by side
 
 
@@ -134,22 +139,26 @@ class ByteTagger:
     def pooled(self, texts: list[bytes]) -> np.ndarray:
         """Mean language probabilities over all bytes of each text."""
         sizes = np.array([len(t) for t in texts])
+        joined = np.frombuffer(b"".join(texts), np.uint8)
         chunks = np.maximum(-(-sizes // CHUNK), 1)
-        read = np.full((chunks.sum(), CHUNK), 32, np.uint8)
-        first = np.concatenate(([0], np.cumsum(chunks)))
-        for at, text in zip(first.tolist(), texts, strict=False):
-            read.reshape(-1)[at * CHUNK : at * CHUNK + len(text)] = np.frombuffer(text, np.uint8)
+        first = np.cumsum(chunks) - chunks
         own = np.repeat(np.arange(len(texts)), chunks)
-        filled = np.minimum(sizes[own] - (np.arange(len(own)) - first[own]) * CHUNK, CHUNK)
+        start = (np.arange(len(own)) - first[own]) * CHUNK
+        stop = np.minimum(start + CHUNK, sizes[own])
+        low, high = np.maximum(start - AROUND, 0), np.minimum(stop + AROUND, sizes[own])
+        begins = (np.cumsum(sizes) - sizes)[own]  # where each chunk's text begins in joined
         sums = np.zeros((len(own), len(self.languages)))
-        order = np.argsort(filled, kind="stable")  # chunks of like length side by side
-        for i in range(0, len(order), WIDE):
-            part = order[i : i + WIDE]
-            longest = max(1, int(filled[part].max()))
-            chances = self.label(np.ascontiguousarray(read[part, :longest].T))[0]
-            chances *= (np.arange(longest)[:, None] < filled[part])[:, :, None]
-            sums[part] = chances.sum(axis=0)
-        totals = np.add.reduceat(sums, first[:-1], axis=0)
+        # Only chunks of one length are read side by side, so none is padded and a
+        # text's result does not depend on its neighbours.
+        for length in np.unique(high - low):
+            alike = np.flatnonzero(high - low == length)
+            for i in range(0, len(alike), WIDE):
+                part = alike[i : i + WIDE]
+                at = low[part] + np.arange(length)[:, None]
+                chances = self.label(joined[begins[part] + at])[0]
+                chances *= ((at >= start[part]) & (at < stop[part]))[:, :, None]
+                sums[part] = chances.sum(axis=0)
+        totals = np.add.reduceat(sums, first, axis=0)
         return totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
 
 
