@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +26,17 @@ def plan_bulk_upload(spark: SparkSession, files: DataFrame, lines: DataFrame, st
     bad = bad_line_reasons(files, lines).select("file_id", "line_no", "reason", "content").checkpoint(eager=True)
     new_rows = {"quarantine": bad}
     order = ["arrived_at", "file_id", "line_no"]
+    known = []  # lines whose id is stored, or was on an earlier line
     for table in ("departments", "jobs"):
         name = TABLES[table].columns[1]
-        firsts = dimension_batch(files, lines, table).groupBy("id").agg(
-            F.min_by(F.struct("file_id", name), F.struct(*order)).alias("first")
+        batch = dimension_batch(files, lines, table)
+        firsts = batch.groupBy("id").agg(
+            F.min_by(F.struct("file_id", "line_no", name), F.struct(*order)).alias("first")
         ).checkpoint(eager=True)
         taken = stored_keys(spark, store_dir, table, firsts.select("id"))
-        new_rows[table] = firsts.join(taken, "id", "left_anti").select("id", "first.*")
+        entering = firsts.join(taken, "id", "left_anti").select("id", "first.*")
+        new_rows[table] = entering.drop("line_no")
+        known.append(batch.join(entering, ["file_id", "line_no"], "left_anti").select("file_id"))
     top = read_table(spark, store_dir, "hired_employees").agg(F.max("id")).first()[0] or 0
     hires = with_row_number(hire_batch(files, lines).where("id IS NOT NULL").drop("id"), order, "place")
     new_rows["hired_employees"] = hires.withColumn("id", F.lit(top) + F.col("place")).select(
@@ -39,9 +45,10 @@ def plan_bulk_upload(spark: SparkSession, files: DataFrame, lines: DataFrame, st
 
     counts = files.select("file_id")
     entered = [new_rows[t].select("file_id") for t in TABLES]
-    for name, rows in (("lines", lines), ("quarantined", bad), ("rows_added", entered[0].union(entered[1]).union(entered[2]))):
+    counted = {"lines": lines, "quarantined": bad, "rows_added": reduce(DataFrame.union, entered), "already_stored": reduce(DataFrame.union, known)}
+    for name, rows in counted.items():
         counts = counts.join(rows.groupBy("file_id").agg(F.count("*").alias(name)), "file_id", "left")
-    counts = counts.fillna(0).withColumn("already_stored", F.expr("lines - rows_added - quarantined")).checkpoint(eager=True)
+    counts = counts.fillna(0).checkpoint(eager=True)
     new_rows["counts"] = counts
     status = counts.select(
         "file_id",

@@ -2,19 +2,20 @@
 
 They read the feed as tables (``landing_files``, ``landing_lines``) and the
 store tables; nothing is written except where a quarantine table is asked for.
-Each check joins by key: the files table is one row per file, the store sides
-are reduced by aggregate before any join.
+Each check joins by key: the files table is one row per file, and of the stored
+hires only those that the feed names are kept before any aggregate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirewise.functions.integers import is_strict_bigint, strict_bigint
 from hirewise.functions.lines import field
-from hirewise.sources.landing import feed_lines
-from hirewise.sources.tables import TABLES
+from hirewise.session import ensure_checkpoint_dir
+from hirewise.sources.landing import feed_lines, target_table
+from hirewise.sources.tables import TABLES, stored_keys
 
 
 def _min_fields(table_col="table"):
@@ -47,9 +48,11 @@ def bad_line_reasons(files: DataFrame, lines: DataFrame) -> DataFrame:
 def upload_duplicate_hires(hires: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
     """Incoming hire lines repeating a stored hire's name, datetime and both keys.
 
-    Stored hires are first reduced to one row per content (smallest id and
-    count); NULL stored values match nothing, so such rows never join.
+    Of the stored hires only those with an incoming content are reduced to one
+    row per content (smallest id and count), so a large store is not shuffled
+    for a small feed. NULL stored values match nothing.
     """
+    ensure_checkpoint_dir(hires.sparkSession)
     fl = feed_lines(files, lines).where(
         (F.col("table") == "hired_employees")
         & F.col("valid_utf8")
@@ -64,23 +67,26 @@ def upload_duplicate_hires(hires: DataFrame, files: DataFrame, lines: DataFrame)
         field("fields", 3).alias("datetime"),
         strict_bigint(field("fields", 4)).alias("department_id"),
         strict_bigint(field("fields", 5)).alias("job_id"),
-    )
+    ).checkpoint()
     keys = ["name", "datetime", "department_id", "job_id"]
-    stored = hires.groupBy(*keys).agg(
+    stored = hires.join(incoming.select(*keys), keys, "left_semi").groupBy(*keys).agg(
         F.min("id").alias("stored_id"), F.count("*").alias("matches")
     )
     return incoming.join(stored, keys, "inner").select("file_id", "line_no", "stored_id", "matches")
 
 
-def incoming_ids_already_stored(hires: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
+def incoming_ids_already_stored(
+    spark: SparkSession, store_dir: str, files: DataFrame, lines: DataFrame
+) -> DataFrame:
     """Hire lines whose first field is an integer id already in the store."""
+    ensure_checkpoint_dir(spark)
     fl = feed_lines(files, lines).where(F.col("table") == "hired_employees")
     head = F.substring_index(F.col("content").cast("string"), ",", 1)
     head = F.regexp_replace(head, "^\\x{FEFF}", "")
     incoming = fl.select("file_id", "line_no", strict_bigint(head).alias("id")).where(
         F.col("id").isNotNull()
-    )
-    stored = hires.select("id")
+    ).checkpoint()
+    stored = stored_keys(spark, store_dir, "hired_employees", incoming.select("id"))
     return incoming.join(stored, "id", "left_semi").select("file_id", "line_no", "id")
 
 
@@ -186,8 +192,6 @@ def landing_drop_summary(files: DataFrame, lines: DataFrame) -> DataFrame:
     Lines are counted per file first (one row per file), then rolled up per
     drop, so a file holding a large share of the lines is reduced in parallel.
     """
-    from hirewise.sources.landing import target_table
-
     per_file = lines.groupBy("file_id").agg(F.count("*").alias("n_lines"))
     f = files.join(per_file, "file_id", "left")
     return f.groupBy("drop_id", "drop_name").agg(

@@ -215,7 +215,7 @@ def upload_duplicate_hires(spark: SparkSession, d: str) -> DataFrame:
 
 def incoming_ids_already_stored(spark: SparkSession, d: str) -> DataFrame:
     files, lines = read_landing_feed(spark, d)
-    return feed_checks.incoming_ids_already_stored(read_table(spark, d, "hired_employees"), files, lines)
+    return feed_checks.incoming_ids_already_stored(spark, d, files, lines)
 
 
 def ignored_dimension_updates(spark: SparkSession, d: str) -> DataFrame:

@@ -32,3 +32,14 @@ def rows(spark, store_dir, table):
     from hirewise.sources.tables import read_table
 
     return sorted(tuple(r) for r in read_table(spark, store_dir, table).collect())
+
+
+def feed(spark, files):
+    """Landing tables of (file_id, name, lines); files arrive a minute apart."""
+    start = dt.datetime(2021, 1, 1)
+    manifest = [(i, 1, "drop", name, start + dt.timedelta(minutes=n)) for n, (i, name, _) in enumerate(files)]
+    lines = [(i, n, bytearray(line)) for i, _, own in files for n, line in enumerate(own, 1)]
+    return (
+        spark.createDataFrame(manifest, "file_id bigint, drop_id bigint, drop_name string, file_name string, arrived_at timestamp"),
+        spark.createDataFrame(lines, "file_id bigint, line_no bigint, content binary"),
+    )

@@ -11,23 +11,11 @@ from hirewise.plans.folder import folder_load, load_plain_folder, load_status_su
 from hirewise.plans.history import dimension_history
 from hirewise.plans.reports import hires_by_quarter_drift, hiring_trend
 from hirewise.sources.tables import TABLES, table_path
-from tests.landing_helpers import make_landing, make_store, rows
+from tests.landing_helpers import feed, make_landing, make_store, rows
 
-LINES = "file_id bigint, line_no bigint, content binary"
 HIRES = TABLES["hired_employees"].schema
 
 
-def feed(spark, files):
-    """Landing tables of (file_id, name, lines); files arrive a minute apart."""
-    start = dt.datetime(2021, 1, 1)
-    manifest = [(i, 1, "drop", name, start + dt.timedelta(minutes=n)) for n, (i, name, _) in enumerate(files)]
-    lines = [(i, n, bytearray(line)) for i, _, own in files for n, line in enumerate(own, 1)]
-    return (
-        spark.createDataFrame(manifest, "file_id bigint, drop_id bigint, drop_name string, file_name string, arrived_at timestamp"),
-        spark.createDataFrame(lines, LINES),
-    )
-
-
 @pytest.mark.parametrize("scheme, end", [("", ""), ("file:", "/"), ("file://", "")])
 def test_plain_folder_is_loaded_by_name_and_says_what_was_wrong(spark, scratch, scheme, end):
     root = os.path.join(scratch, "in +%41")
