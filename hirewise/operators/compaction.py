@@ -5,12 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from hirewise.sources.tables import TABLES, append_rows, read_table, table_path
-
-
-def _table_bytes(spark: SparkSession, path: str) -> int:
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
+from hirewise.sources.tables import TABLES, append_rows, folder_bytes, read_table, table_path
 
 
 def compact_store(spark: SparkSession, store_dir: str, target_dir: str, file_bytes: int = 256 << 20) -> None:
@@ -21,6 +16,6 @@ def compact_store(spark: SparkSession, store_dir: str, target_dir: str, file_byt
     returns, and after a stop it is run again with another folder.
     """
     for table, spec in TABLES.items():
-        files = -(-_table_bytes(spark, table_path(store_dir, table)) // file_bytes)
+        files = -(-folder_bytes(spark, table_path(store_dir, table)) // file_bytes)
         rows = read_table(spark, store_dir, table).repartitionByRange(max(files, 1), F.col(spec.key))
         append_rows(rows.sortWithinPartitions(spec.key), target_dir, table, mode="errorifexists")
