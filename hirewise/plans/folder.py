@@ -24,6 +24,7 @@ between files, not the number of drops.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,9 +40,10 @@ from hirewise.sources.tables import TABLES, read_table
 _log = logging.getLogger(__name__)
 
 
-def _compose(has_const, value, parity) -> Column:
+def _compose(effect: str) -> Callable[[Column], Column]:
     """Apply a composed line effect to a start state: constant, or start XOR parity."""
-    return lambda start: F.when(has_const, value).otherwise(start != parity)
+    const, value, parity = (F.col(f"{effect}.{part}") for part in ("const", "value", "parity"))
+    return lambda start: F.when(const, value).otherwise(start != parity)
 
 
 def quoted_records(lines: DataFrame, keep_cr: bool = False) -> DataFrame:
@@ -63,22 +65,20 @@ def quoted_records(lines: DataFrame, keep_cr: bool = False) -> DataFrame:
     """
     bad_files = lines.where(~F.col("valid_utf8")).select("file_id").distinct()
     cr = F.col("cr") if keep_cr else F.lit(False)
-    good = lines.join(bad_files, "file_id", "left_anti").select("file_id", "split", "line_no", "text", cr.alias("cr"))
+    columns = ["file_id", "split", "line_no", "text", cr.alias("cr")]
+    good = lines.join(F.broadcast(bad_files), "file_id", "left_anti").select(*columns)
     from_out, from_in = line_effect(F.col("text"))
-    good = good.withColumn("from_out", from_out).withColumn("from_in", from_in)
     # Only a line that can end inside quotes when it starts outside can make a
     # record span lines. Files without such a line take each line as one
     # record; only the others go through the state composition below.
-    spanning = good.groupBy("file_id").agg(F.bool_or("from_out").alias("_s")).where(F.col("_s"))
+    spanning = F.broadcast(good.where(from_out).select("file_id").distinct())
     simple = good.join(spanning, "file_id", "left_anti").select(
         "file_id", F.col("line_no").alias("record_line"), "text"
     )
-    good = good.join(spanning.select("file_id"), "file_id", "left_semi")
-    from_out, from_in = F.col("from_out"), F.col("from_in")
     in_split = Window.partitionBy("file_id", "split").orderBy("line_no")
     upto = in_split.rowsBetween(Window.unboundedPreceding, 0)
-    s = good.select(
-        "file_id", "split", "line_no", "text", "cr",
+    s = good.join(spanning, "file_id", "left_semi").select(
+        "*",
         (from_out == from_in).alias("is_const"),
         from_out.alias("const_value"),
         (from_out & ~from_in).cast("int").alias("neg"),
@@ -88,57 +88,52 @@ def quoted_records(lines: DataFrame, keep_cr: bool = False) -> DataFrame:
         F.last(F.when(F.col("is_const"), F.struct("const_value", "negs")), ignorenulls=True).over(upto),
     )
     # Effect of the split's lines up to this one: constant c, or start XOR p.
-    s = s.select(
-        "*",
-        F.col("last_const").isNotNull().alias("g_const"),
-        ((F.col("last_const.const_value")) != ((F.col("negs") - F.col("last_const.negs")) % 2 == 1)).alias("g_value"),
-        (F.col("negs") % 2 == 1).alias("g_parity"),
+    effect = F.struct(
+        F.col("last_const").isNotNull().alias("const"),
+        ((F.col("last_const.const_value")) != ((F.col("negs") - F.col("last_const.negs")) % 2 == 1)).alias("value"),
+        (F.col("negs") % 2 == 1).alias("parity"),
     )
-    # One row per split: the effect of all its lines.
-    per_split = (
-        s.groupBy("file_id", "split")
-        .agg(F.max_by(F.struct("g_const", "g_value", "g_parity"), "line_no").alias("g"))
-        .select("file_id", "split", "g.*")
+    s = s.select("file_id", "split", "line_no", "text", "cr", effect.alias("g"))
+    s = s.withColumn("before", F.lag("g").over(in_split))
+
+    def starts(split_start: Column) -> Column:
+        """Whether the line starts a record, given the state that enters its split."""
+        return ~F.when(F.col("before").isNull(), split_start).otherwise(_compose("before")(split_start))
+
+    # One row per split: the effect of all its lines, and where its last record
+    # starts if the split is entered outside or inside quotes.
+    per_split = s.groupBy("file_id", "split").agg(
+        F.max_by("g", "line_no").alias("g"),
+        F.max(F.when(starts(F.lit(False)), F.col("line_no"))).alias("last_if_out"),
+        F.max(F.when(starts(F.lit(True)), F.col("line_no"))).alias("last_if_in"),
+    )
+    in_file = Window.partitionBy("file_id").orderBy("split")
+    across = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    per_split = per_split.withColumn(
+        "n", F.sum(F.col("g.parity").cast("int")).over(in_file.rowsBetween(Window.unboundedPreceding, 0))
     )
-    across = Window.partitionBy("file_id").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     per_split = per_split.select(
-        "file_id", "split",
-        F.sum(F.col("g_parity").cast("int")).over(across).alias("negs_before"),
-        F.last(
-            F.when(F.col("g_const"), F.struct(
-                F.col("g_value").alias("v"),
-                F.sum(F.col("g_parity").cast("int")).over(
-                    Window.partitionBy("file_id").orderBy("split").rowsBetween(Window.unboundedPreceding, 0)
-                ).alias("n"),
-            )),
-            ignorenulls=True,
-        ).over(across).alias("const_before"),
+        "*",
+        F.lag("n", 1, 0).over(in_file).alias("negs_before"),
+        F.last(F.when(F.col("g.const"), F.struct("g.value", "n")), ignorenulls=True).over(across).alias("const_before"),
     )
     # State entering each split: the last constant split's value flipped by
     # the parity of the identity/negation splits after it (outside at file start).
     start = (
-        F.coalesce(F.col("const_before.v"), F.lit(False))
-        != ((F.coalesce(F.col("negs_before"), F.lit(0)) - F.coalesce(F.col("const_before.n"), F.lit(0))) % 2 == 1)
+        F.coalesce(F.col("const_before.value"), F.lit(False))
+        != ((F.col("negs_before") - F.coalesce(F.col("const_before.n"), F.lit(0))) % 2 == 1)
     )
-    per_split = per_split.select("file_id", "split", start.alias("split_start"))
-    s = s.join(per_split, ["file_id", "split"])
-    after = _compose(F.col("g_const"), F.col("g_value"), F.col("g_parity"))(F.col("split_start"))
-    s = s.withColumn("inside_after", after)
-    s = s.withColumn(
-        "starts", ~F.coalesce(F.lag("inside_after").over(in_split), F.col("split_start"))
+    per_split = per_split.withColumn("split_start", start)
+    last_start = F.when(F.col("split_start"), F.col("last_if_in")).otherwise(F.col("last_if_out"))
+    per_split = per_split.select(
+        "file_id", "split", "split_start", F.max(last_start).over(across).alias("carried_start")
     )
+    s = s.join(F.broadcast(per_split), ["file_id", "split"])
+    s = s.withColumn("inside_after", _compose("g")(F.col("split_start"))).withColumn("starts", starts(F.col("split_start")))
     # Record start line: the last start at or before the line, looking into
     # earlier splits when the split opens inside a record.
-    s = s.withColumn("start_in_split", F.max(F.when(F.col("starts"), F.col("line_no"))).over(upto))
-    split_last_start = s.groupBy("file_id", "split").agg(
-        F.max(F.when(F.col("starts"), F.col("line_no"))).alias("last_start")
-    )
-    carried = split_last_start.select(
-        "file_id", "split",
-        F.max("last_start").over(across).alias("carried_start"),
-    )
-    s = s.join(carried, ["file_id", "split"]).withColumn(
-        "record_line", F.coalesce("start_in_split", "carried_start")
+    s = s.withColumn(
+        "record_line", F.coalesce(F.max(F.when(F.col("starts"), F.col("line_no"))).over(upto), F.col("carried_start"))
     )
     if keep_cr:
         s = s.withColumn("text", F.when(F.col("cr") & F.col("inside_after"), F.concat("text", F.lit("\r"))).otherwise(F.col("text")))
@@ -147,10 +142,13 @@ def quoted_records(lines: DataFrame, keep_cr: bool = False) -> DataFrame:
         parts = F.array_sort(F.collect_list(F.struct(order, "text")))
         return F.array_join(F.transform(parts, lambda x: x["text"]), "\n").alias("text")
 
-    # A record's lines are joined where their split was read, then its splits, so
-    # a quote that is never closed does not bring the lines of a file together.
-    in_splits = s.groupBy("file_id", "split", "record_line").agg(joined("line_no"))
-    records = in_splits.groupBy("file_id", "record_line").agg(joined("split")).unionByName(simple)
+    # Most records are one line and need no grouping. The lines of the others are
+    # joined where their split was read, then their splits, so a quote that is
+    # never closed does not bring the lines of a file together.
+    alone = F.col("starts") & ~F.col("inside_after")
+    in_splits = s.where(~alone).groupBy("file_id", "split", "record_line").agg(joined("line_no"))
+    records = in_splits.groupBy("file_id", "record_line").agg(joined("split"))
+    records = records.unionByName(s.where(alone).select("file_id", "record_line", "text")).unionByName(simple)
     # Records without a quote split at every comma on the JVM; only quoted
     # records need the quoting rules.
     quoted = F.col("text").contains('"')
@@ -181,64 +179,46 @@ def plan_folder_load(
         "file_id", "drop_id", "arrived_at", target_table("file_name").alias("table")
     )
     drops = (manifest if all_files is None else all_files).groupBy("drop_id").agg(F.min("arrived_at").alias("drop_at"))
-    m = m.join(drops, "drop_id").withColumn("ford", F.struct("drop_at", "drop_id"))
-    routed = m.where(F.col("table").isNotNull()).join(bad_utf8, "file_id", "left_anti")
-    rec = records.join(routed.select("file_id", "table", "ford"), "file_id")
+    # One row per file, so the records are never moved to meet it.
+    m = m.join(drops, "drop_id").withColumn("ford", F.struct("drop_at", "drop_id")).checkpoint(eager=True)
+    routed = m.where(F.col("table").isNotNull()).join(bad_utf8, "file_id", "left_anti").select("file_id", "table", "ford")
     n = F.size("fields")
-    rid = strict_bigint(field("fields", 1))
-    shape_bad = F.when(F.col("table") == "hired_employees", n != 5).otherwise(n < 2)
-    rec = rec.withColumn("id", rid).withColumn("wrong_width", shape_bad).withColumn("shape_bad", shape_bad | rid.isNull())
-    read = rec
-    first_in_file = rec.where(F.col("id").isNotNull()).groupBy("file_id", "id").agg(
-        F.min("line_no").alias("first_line")
+    read = records.join(F.broadcast(routed.select("file_id", "table")), "file_id")
+    read = read.withColumn("id", strict_bigint(field("fields", 1))).withColumn(
+        "wrong_width", F.when(F.col("table") == "hired_employees", n != 5).otherwise(n < 2)
     )
-    # Store ids that the incoming records mention: the store's id column is
-    # semi-joined with the (much smaller) set of incoming ids, never deduplicated whole.
-    incoming = rec.where(F.col("id").isNotNull()).select("table", "id").distinct()
+    rec = read.select("file_id", "table", "line_no", "id", (F.col("wrong_width") | F.col("id").isNull()).alias("shape_bad"))
+    rec = rec.checkpoint(eager=True)
+    # Only an id that is stored or that several records hold can make a record of good shape bad.
+    incoming = rec.where(~F.col("shape_bad")).select("file_id", "table", "line_no", "id")
+    held = incoming.groupBy("table", "id").agg(F.count("*").alias("holders"))
     stored = None
     for t in TABLES:
         s_ids = read_table(spark, store_dir, t).select(F.lit(t).alias("table"), "id")
         stored = s_ids if stored is None else stored.unionByName(s_ids)
-    hits = stored.join(incoming, ["table", "id"], "left_semi").distinct().withColumn(
-        "in_store", F.lit(True)
-    )
-    rec = (
-        rec.join(first_in_file, ["file_id", "id"], "left")
-        .join(hits, ["table", "id"], "left")
-        .withColumn(
-            "local_bad",
-            F.col("shape_bad")
-            | (F.col("line_no") > F.col("first_line"))
-            | F.coalesce("in_store", F.lit(False)),
-        )
-    )
-    local_cut = rec.groupBy("file_id").agg(
-        F.min(F.when(F.col("local_bad"), F.col("line_no"))).alias("local_cut")
-    )
-    files = routed.select("file_id", "table", "ford").join(local_cut, "file_id", "left")
-    cand = (
-        rec.join(local_cut, "file_id")
-        .where(F.col("local_cut").isNull() | (F.col("line_no") < F.col("local_cut")))
-        .select("file_id", "table", "ford", "line_no", "id")
+    hits = stored.join(held, ["table", "id"], "left_semi").distinct().withColumn("in_store", F.lit(True))
+    contested = (
+        held.join(hits, ["table", "id"], "left")
+        .where((F.col("holders") > 1) | F.col("in_store"))
+        .join(incoming, ["table", "id"])
+        .select("file_id", "table", "line_no", "id", F.coalesce("in_store", F.lit(False)).alias("in_store"))
         .checkpoint(eager=True)
     )
-    settled = _settle(spark, files, cand)
-    loaded = cand.join(settled, "file_id").where(
-        F.col("cut").isNull() | (F.col("line_no") < F.col("cut"))
-    ).select("file_id", "line_no")
-    full = (
-        records.join(loaded, ["file_id", "line_no"], "left_semi")
-        .join(m.select("file_id", "table"), "file_id")
-        .checkpoint(eager=True)
+    first_in_file = contested.groupBy("file_id", "id").agg(F.min("line_no").alias("first_line"))
+    taken = contested.join(first_in_file, ["file_id", "id"]).where(F.col("in_store") | (F.col("line_no") > F.col("first_line")))
+    bad = rec.where(F.col("shape_bad")).select("file_id", "line_no").unionByName(taken.select("file_id", "line_no"))
+    files = routed.join(bad.groupBy("file_id").agg(F.min("line_no").alias("local_cut")), "file_id", "left").checkpoint(eager=True)
+    cand = contested.join(F.broadcast(files.select("file_id", "ford", "local_cut")), "file_id").where(
+        ~F.col("in_store") & (F.col("local_cut").isNull() | (F.col("line_no") < F.col("local_cut")))
     )
+    settled = _settle(spark, files, cand.select("file_id", "table", "ford", "line_no", "id"))
+    full = read.join(F.broadcast(settled), "file_id").where(F.col("cut").isNull() | (F.col("line_no") < F.col("cut")))
     new_rows = {}
     for t in ("departments", "jobs"):
         name_col = TABLES[t].columns[1]
-        new_rows[t] = full.where(F.col("table") == t).select(
-            strict_bigint(field("fields", 1)).alias("id"), field("fields", 2).alias(name_col), "file_id"
-        )
+        new_rows[t] = full.where(F.col("table") == t).select("id", field("fields", 2).alias(name_col), "file_id")
     new_rows["hired_employees"] = full.where(F.col("table") == "hired_employees").select(
-        strict_bigint(field("fields", 1)).alias("id"),
+        "id",
         field("fields", 2).alias("name"),
         field("fields", 3).alias("datetime"),
         strict_bigint(field("fields", 4)).alias("department_id"),
@@ -296,6 +276,7 @@ def _settle(spark: SparkSession, files: DataFrame, cand: DataFrame) -> DataFrame
     loaded prefixes settle later files before their own files are done. Only
     ids that several files hold can conflict, so the waves read no others.
     """
+    cand = cand.checkpoint(eager=True)
     shared = cand.groupBy("table", "id").count().where("count > 1")  # a file holds a candidate's id once
     contested = cand.join(shared, ["table", "id"], "left_semi").checkpoint(eager=True)
     bounds = files.select(
@@ -306,7 +287,7 @@ def _settle(spark: SparkSession, files: DataFrame, cand: DataFrame) -> DataFrame
     waves = 0
     while not bounds.where(F.col("lo") < F.col("hi")).isEmpty():
         waves += 1
-        c = contested.join(bounds, "file_id")
+        c = contested.join(F.broadcast(bounds), "file_id")
         zone_rows = (F.col("line_no") >= F.col("lo")) & (F.col("line_no") < F.col("hi"))
         per_id = c.groupBy("table", "id").agg(
             F.min(F.when(F.col("line_no") < F.col("lo"), F.col("ford"))).alias("first_loader"),
@@ -366,7 +347,8 @@ def folder_load(
     def plan(pending: DataFrame):
         lines = (
             read_folder_lines(spark, landing_root, manifest, line_sep="\n")
-            .join(pending.select("file_id"), "file_id", "left_semi")
+            .join(F.broadcast(pending.select("file_id")), "file_id", "left_semi")
+            .select("file_id", "split", "line_no", "text", "cr", "valid_utf8")
             .checkpoint(eager=True)
         )
         bad_utf8 = lines.where(~F.col("valid_utf8")).select("file_id").distinct()

@@ -118,7 +118,8 @@ def _new_rows(spark: SparkSession, stage: str, store_dir: str) -> dict[str, Data
             continue
         staged = spark.read.parquet(staged_path).select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
         held = stored_keys(spark, store_dir, t, staged.select("id")).checkpoint(eager=True)
-        missing[t] = staged.join(held, "id", "left_anti").select(*spec.columns)
+        # A run that begins holds none of the stored ids, or it is abandoned below.
+        missing[t] = staged.join(held, "id", "left_anti").select(*spec.columns) if resumed else staged
         ids = held.unionByName((missing[t] if resumed else staged).select("id"))
         clashes = clashes.union(ids.groupBy("id").count().where("count > 1").select(F.lit(t), "id"))
     path = os.path.join(stage, "clashes")

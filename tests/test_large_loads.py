@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from hirewise.plans.folder import quoted_records
 from hirewise.plans.load_log import runs_in
 from hirewise.streaming.landing import run_landing_stream
 from tests.landing_helpers import make_landing, make_store, rows
@@ -19,3 +20,13 @@ def test_small_arrivals_are_loaded_together(spark, scratch, rules):
         assert status.count() == 4
         assert rows(spark, st, "jobs") == [(1, "J1"), (2, "J2"), (3, "J3")]
         assert len(runs_in(spark, log)) == loads
+
+
+def test_lines_are_not_moved_to_meet_tables_of_files(spark):
+    lines = spark.createDataFrame(
+        [(1, 0, 1, '1,"a', True), (1, 9, 2, 'b"', True), (2, 0, 1, "2,c", True), (3, 0, 1, "3,d", False)],
+        "file_id bigint, split bigint, line_no bigint, text string, valid_utf8 boolean",
+    ).checkpoint()
+    records = quoted_records(lines)
+    assert sorted(map(tuple, records.collect())) == [(1, 1, ["1", "a\nb"]), (2, 1, ["2", "c"])]
+    assert "SortMergeJoin" not in records._jdf.queryExecution().executedPlan().toString()
