@@ -6,6 +6,7 @@ import pytest
 
 from hirewise.plans.folder import quoted_records
 from hirewise.plans.load_log import runs_in
+from hirewise.sources.landing import list_landing_files
 from hirewise.streaming.landing import run_landing_stream
 from tests.landing_helpers import make_landing, make_store, rows
 
@@ -30,3 +31,18 @@ def test_lines_are_not_moved_to_meet_tables_of_files(spark):
     records = quoted_records(lines)
     assert sorted(map(tuple, records.collect())) == [(1, 1, ["1", "a\nb"]), (2, 1, ["2", "c"])]
     assert "SortMergeJoin" not in records._jdf.queryExecution().executedPlan().toString()
+
+
+def test_listing_asks_little_for_each_file(spark, scratch, monkeypatch):
+    def calls(folder: str, n: int) -> int:
+        root = os.path.join(scratch, folder)
+        make_landing(spark, root, [(i, i, f"{i} +%.csv", b"") for i in range(n)] + [(n, n, "_hidden", b"-")])
+        client, asked = spark.sparkContext._gateway._gateway_client, []
+        send = client.send_command
+        monkeypatch.setattr(client, "send_command", lambda *a, **k: asked.append(1) or send(*a, **k))
+        found = list_landing_files(spark, root)
+        monkeypatch.undo()
+        assert sorted(r["file_name"] for r in found.collect()) == sorted(f"{i} +%.csv" for i in range(n))
+        return len(asked)
+
+    assert calls("many", 60) - calls("few", 10) <= 3 * 50
