@@ -19,11 +19,14 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -33,6 +36,8 @@ from hirewise.llm.tables import saved
 MOST_BITS = 20  # longest code word
 MARK_EVERY = 128
 BLOCK_TOKENS = 1 << 17
+GROUP_CHARS = 1 << 22  # of texts whose words are looked up at once
+ENCODED_WORDS = 1 << 14  # words that are encoded at once
 BLOCKS = "part int, first long, n_tokens long, keys array<long>, sizes array<long>, stream binary, marks binary"
 
 
@@ -41,53 +46,85 @@ class Words:
 
     The tokenizer must cut texts at every space, tab and line end, and between a
     letter and a punctuation mark. Words it has not met are encoded together.
+    All else is done on whole columns, so that no word is a Python object for long.
     """
 
-    BETWEEN = "\0"  # stands between words that are encoded together
-    MARKS = frozenset(".,;:!?")
+    LETTERS = r"^\p{L}+$"
+    MARKED = r"\p{L}[.,;:!?]$"
 
-    def __init__(self, path: str, most: int = 500_000, longest: int = 40):
+    def __init__(self, path: str, most: int = 1_000_000, longest: int = 40):
         self.tokenizer = Tokenizer.from_file(path)
         self.width = id_width(self.tokenizer.get_vocab_size())
         self.most, self.longest = most, longest
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=self.width)
-
-    def _learn(self, words: set[str]) -> None:
-        known = self.known
-        marked = [w for w in words if w[-1:] in self.MARKS and w[-2:-1].isalpha()]
-        plain = words.difference(marked).union([w[:-1] for w in marked], self.MARKS) - known.keys()
-        between = self._encode(self.BETWEEN)
-        alone = [w for w in plain if self.BETWEEN in w] if len(between) == 1 else list(plain)
-        for word in alone:
-            known[word] = self._encode(word).tobytes()
-        together = list(plain.difference(alone))
-        if together:
-            ids = self._encode(f" {self.BETWEEN} ".join(together))
-            ends = np.flatnonzero(ids == between).tolist() + [len(ids)]
-            packed, size, begin = ids.tobytes(), ids.itemsize, 0
-            for word, end in zip(together, ends, strict=True):
-                known[word] = packed[begin * size : end * size]
-                begin = end + 1
-        for word in marked:
-            known[word] = known[word[:-1]] + known[word[-1]]
-
-    def ids(self, texts: list[str]) -> list[bytes]:
+        self.known = pa.array([], pa.large_string())
+        self.known_ids, self.known_sizes = np.zeros(0, self.width), np.zeros(0, np.int64)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, dtype=self.width) for e in encoded]
+
+    def _encode_words(self, words: pa.Array, between: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words one after another, and how many each has. ``between`` parts words encoded together."""
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        ids, parting = self._encode([between.join(listed), between])
+        parts = ids == parting[0]
+        if len(parting) != 1 or parts.sum() != len(listed) - 1:  # a word holds what should part them
+            own = self._encode(listed)
+            return np.concatenate(own), np.array([len(i) for i in own])
+        return ids[~parts], np.diff(np.flatnonzero(parts), prepend=-1, append=len(ids)) - 1
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of different words one after another, and how many each has."""
+        known, ids, sizes = [self.known], [self.known_ids], [self.known_sizes]
+        at = pc.fill_null(pc.index_in(words, value_set=self.known), -1).to_numpy().copy()
+        letters = pc.match_substring_regex(words, self.LETTERS).to_numpy(zero_copy_only=False)
+        for kind, between in ((letters, ","), (~letters, " \0 ")):
+            missing = np.flatnonzero(kind & (at < 0))
+            for first in range(0, len(missing), ENCODED_WORDS):
+                new = missing[first : first + ENCODED_WORDS]
+                at[new] = sum(map(len, known)) + np.arange(len(new))
+                known.append(words.take(pa.array(new)))
+                for column, part in zip((ids, sizes), self._encode_words(known[-1], between), strict=True):
+                    column.append(part)
+        every, sizes = pa.concat_arrays(known), np.concatenate(sizes)
+        ids = np.concatenate(ids)
+        found = _runs(ids, sizes, at), sizes[at]
+        if len(every) > self.most:  # only the words of these texts are remembered
+            every, (ids, sizes) = words, found
+        short = pc.less_equal(pc.utf8_length(every), self.longest).to_numpy(zero_copy_only=False)
+        self.known, self.known_ids, self.known_sizes = every.filter(pa.array(short)), ids[np.repeat(short, sizes)], sizes[short]
+        return found
+
+    def ids(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text as little-endian numbers of ``width``, without special tokens."""
-        split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        known = self.known
-        unknown = set().union(*split) - known.keys()
-        self._learn(unknown)
-        out = [b"".join(map(known.__getitem__, words)) for words in split]
-        if len(known) > self.most:
-            known.clear()
-        else:
-            for word in unknown:
-                if len(word) > self.longest:
-                    del known[word]
-        return out
+        spaced = pa.array(texts, pa.large_string())
+        for white in "\n\t\r":
+            spaced = pc.replace_substring(spaced, white, " ")
+        split = pc.split_pattern(spaced, " ")
+        coded = split.flatten().dictionary_encode()
+        words, places = coded.dictionary, coded.indices.to_numpy()
+        # A mark after a word is a word of its own; an empty one follows the others.
+        marked = pc.match_substring_regex(words, self.MARKED)
+        stems = pc.if_else(marked, pc.utf8_slice_codeunits(words, 0, -1), words)
+        marks = pc.if_else(marked, pc.utf8_slice_codeunits(words, -1), "")
+        halves = pa.concat_arrays([stems, marks]).dictionary_encode()
+        ids, sizes = self._look_up(halves.dictionary)
+        at = halves.indices.to_numpy().reshape(2, -1).T
+        ids, sizes = _runs(ids, sizes, at.ravel()), sizes[at].sum(axis=1)
+        packed = _runs(ids, sizes, places).tobytes()
+        ends = np.concatenate(([0], np.cumsum(sizes[places])))[split.offsets.to_numpy()] * ids.itemsize
+        return [packed[begin:end] for begin, end in pairwise(ends.tolist())]
+
+
+def _runs(values: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values`` are runs of ``sizes``, one after another. Joins the runs at ``places``."""
+    begins, joined = np.cumsum(sizes) - sizes, [values[:0]]
+    for first in range(0, len(places), 1 << 16):  # so that the row numbers stay few
+        at = places[first : first + (1 << 16)]
+        taken = sizes[at]
+        shift = begins[at] - np.cumsum(taken) + taken
+        joined.append(values[np.repeat(shift, taken) + np.arange(taken.sum())])
+    return np.concatenate(joined)
 
 
 def id_width(vocabulary: int) -> str:
@@ -109,7 +146,9 @@ def token_ids(docs: DataFrame, text: str, tokenizer: str, end_id: int) -> DataFr
     def encoded(texts: pd.Series) -> pd.DataFrame:
         words, texts = _words(tokenizer), texts.tolist()
         end = np.array([end_id], dtype=words.width).tobytes()
-        ids = [i + end for n in range(0, len(texts), 500) for i in words.ids(texts[n : n + 500])]
+        groups = np.cumsum([len(t) for t in texts]) // GROUP_CHARS
+        cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(texts)]
+        ids = [i + end for first, last in pairwise(cuts) for i in words.ids(texts[first:last])]
         return pd.DataFrame({"ids": ids, "n_tokens": [len(i) // len(end) for i in ids]})
 
     others = [c for c in docs.columns if c != text]
@@ -122,10 +161,9 @@ def id_counts(tokens: DataFrame, width: str) -> dict[int, int]:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                found = np.bincount(np.frombuffer(ids, width), minlength=len(total))
-                found[: len(total)] += total
-                total = found
+            found = np.bincount(np.frombuffer(b"".join(batch["ids"]), width), minlength=len(total))
+            found[: len(total)] += total
+            total = found
         held = np.flatnonzero(total)
         yield pd.DataFrame({"id": held, "n": total[held]})
 

@@ -33,6 +33,13 @@ def test_words_give_the_ids_of_whole_texts(tokenizer):
         assert got == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_words_of_the_last_texts_are_not_encoded_again(tokenizer):
+    words, texts = token_files.Words(tokenizer, most=3), ["One two, three four.", "five, six. one"]
+    first = words.ids(texts)
+    words.tokenizer = None
+    assert words.ids(texts) == first
+
+
 def documents(spark, rows):
     return spark.createDataFrame([(k, t, "x", 7, 8) for k, t in rows], "doc_id bigint, text string, ids string, row int, part int")
 
