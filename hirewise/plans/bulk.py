@@ -71,7 +71,7 @@ def bulk_upload(spark: SparkSession, files: DataFrame, lines: DataFrame, store_d
     """
     ensure_checkpoint_dir(spark)
     routed = files.where(target_table("file_name").isNotNull())
-    run_load(spark, routed, store_dir, log_dir, lambda pending: plan_bulk_upload(spark, pending, lines, store_dir))
+    run_load(spark, routed, store_dir, log_dir, lambda pending, _: plan_bulk_upload(spark, pending, lines, store_dir))
     return staged_rows(spark, log_dir, "counts", COUNTS_SCHEMA)
 
 

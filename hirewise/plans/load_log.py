@@ -167,15 +167,16 @@ def run_load(
     manifest: DataFrame,
     store_dir: str,
     log_dir: str,
-    plan: Callable[[DataFrame], tuple[dict[str, DataFrame], Callable[[DataFrame], DataFrame]]],
+    plan: Callable[[DataFrame, str], tuple[dict[str, DataFrame], Callable[[DataFrame], DataFrame]]],
     stage_only: bool = False,
 ) -> DataFrame:
     """Load every manifest file without a committed status; returns all statuses.
 
-    ``plan(pending_manifest)`` returns the rows to add per table, computed
+    ``plan(pending_manifest, run_folder)`` returns the rows to add per table, computed
     against the store as it stands, and a function that gives the status rows
     from the number of rows added (``file_id``, ``rows_added``) per file. A
-    status says in ``reason`` why a file was not loaded whole.
+    status says in ``reason`` why a file was not loaded whole. The plan may keep
+    what it has read in the run's folder.
 
     With ``stage_only`` the judged rows are left in the run's folder, to be looked
     at or stored later, and the store stays as it is: the next load stores them.
@@ -186,7 +187,7 @@ def run_load(
     pending = manifest.join(read_status(spark, log_dir).select("file_id"), "file_id", "left_anti")
     if not pending.isEmpty():
         stage = os.path.join(staged_root, f"run-{len(runs):06d}")
-        new_rows, status = plan(pending)
+        new_rows, status = plan(pending, stage)
         for t, df in new_rows.items():
             df.write.mode("overwrite").parquet(os.path.join(stage, t))
         # Counted from what was written, so no row is worked out twice.

@@ -24,11 +24,10 @@ from hirewise.plans import folder as folder_plans
 from hirewise.plans import upload as upload_plans
 from hirewise.plans.load_log import is_marked, list_dirs, mark, read_status, require_folder, run_load
 from hirewise.session import ensure_checkpoint_dir
-from hirewise.sources.landing import folder_manifest, number_lines, path_below, scan_folder, with_scan_order
+from hirewise.sources.landing import SCAN_SCHEMA, folder_manifest, number_lines, path_below, scan_folder, with_scan_order
 from hirewise.sources.tables import folder_bytes
 
 LINE_ENDS = {"folder": "\n", "upload": None}  # as the batch loaders read files
-INBOX_SCHEMA = "value binary, path string, block bigint, mono bigint"
 LOADED = "_LOADED"  # marks a micro-batch in the inbox
 
 
@@ -56,19 +55,19 @@ def _batch_loader(spark, landing_root, manifest, store_dir, log_dir, rules, max_
 
     def load_waiting(last: bool) -> None:
         folders = _waiting(spark, inbox)
-        scan = spark.read.schema(INBOX_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], INBOX_SCHEMA)
+        scan = spark.read.schema(SCAN_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], SCAN_SCHEMA)
         lines = number_lines(scan, landing_root, manifest, line_sep)
         lines = lines.select("file_id", "split", "line_no", "text", "cr", "valid_utf8").checkpoint(eager=True)
         files = manifest.join(lines.select("file_id"), "file_id", "left_semi").select(*manifest.columns)
         if last:
             files = files.unionByName(_without_lines(spark, landing_root, manifest, log_dir))
 
-        def plan(pending: DataFrame):
+        def plan(pending: DataFrame, stage: str):
             own = lines.join(F.broadcast(pending.select("file_id")), "file_id", "left_semi")
             if rules == "upload":
                 return upload_plans.plan_upload(spark, own, pending, store_dir, max_lines)
             bad = own.where(~F.col("valid_utf8")).select("file_id").distinct()
-            records = folder_plans.quoted_records(own).checkpoint(eager=True)
+            records = folder_plans.keep_records(spark, folder_plans.quoted_records(own), os.path.join(stage, "records"))
             return folder_plans.plan_folder_load(spark, records, bad, pending, store_dir, manifest)
 
         run_load(spark, files, store_dir, log_dir, plan)
